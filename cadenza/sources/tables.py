@@ -21,7 +21,7 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that cut lineage or need a scratch location write there, never to a
     machine-local folder, so the files survive the loss of an executor.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for the session")
     return path.rstrip("/")
