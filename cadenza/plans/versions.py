@@ -9,7 +9,7 @@ from cadenza.operators import versions as version_ops
 from cadenza.operators.quality import valid_rows
 from cadenza.operators.ranking import asc, desc, top_n_per_group
 from cadenza.operators.typed import cast_tracks
-from cadenza.plans.quality import VALID_TRACKS_CTE
+from cadenza.plans.quality import VALID_TRACKS_CTE, lenient_double_sql, lenient_int_sql
 from cadenza.sources.tables import read_table
 
 CURRENT_VALID_COLUMNS = (
@@ -17,6 +17,43 @@ CURRENT_VALID_COLUMNS = (
     "release_date", "release_year", "decade",
 )
 
+# Remaining columns, greatest first, deciding between versions that tie on export time and delivery date.
+LATEST_TIE_BREAK = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in ("name", "popularity", "duration_ms", "explicit", "artists", "id_artists", "release_date",
+              "danceability", "energy", "key", "loudness", "mode", "valence", "tempo", "time_signature")
+)
+
+# Current valid tracks (newest version per id, kept if valid) as DuckDB common table expressions.
+CURRENT_VALID_CTE = f"""
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY exported_at DESC NULLS LAST, year DESC, month DESC,
+                                 day DESC, {LATEST_TIE_BREAK}) AS rn
+    FROM tracks WHERE id IS NOT NULL)
+  WHERE rn = 1),
+current AS (
+  SELECT id, {lenient_int_sql('popularity')} AS popularity, {lenient_int_sql('duration_ms', 'BIGINT')} AS duration_ms,
+         {lenient_double_sql('danceability')} AS danceability, CAST(energy AS DOUBLE) AS energy,
+         CAST(tempo AS DOUBLE) AS tempo,
+         {lenient_int_sql('substring(release_date, 1, 4)')} - {lenient_int_sql('substring(release_date, 1, 4)')} % 10
+           AS decade
+  FROM latest
+  WHERE name IS NOT NULL AND {lenient_int_sql('popularity')} BETWEEN 0 AND 100
+    AND {lenient_int_sql('duration_ms', 'BIGINT')} > 0 AND length(release_date) >= 4)"""
+
+CURRENT_TRACKS_SQL = f"""
+WITH {CURRENT_VALID_CTE.strip()}
+SELECT * EXCLUDE (rn) FROM latest
+"""
+
+CURRENT_VALID_TRACKS_SQL = f"""
+WITH {CURRENT_VALID_CTE.strip()}
+SELECT c.id, l.name, c.popularity, c.duration_ms, c.danceability, c.energy, c.tempo, l.id_artists, l.release_date,
+       {lenient_int_sql('substring(l.release_date, 1, 4)')} AS release_year, c.decade
+FROM current c JOIN latest l USING (id)
+"""
+
 DUPLICATE_TRACK_VERSIONS_SQL = """
 WITH g AS (SELECT *, count(*) AS n FROM tracks WHERE id IS NOT NULL GROUP BY ALL)
 SELECT id, sum(n)::BIGINT AS nb_rows, (sum(n) - count(*))::BIGINT AS nb_repeats,

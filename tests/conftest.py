@@ -74,7 +74,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -83,7 +83,12 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in row)
+    def one(x):
+        if isinstance(x, float):
+            x = round(x, 4)
+        return (x is None, str(type(x)), x if not isinstance(x, tuple) else str(x))
+
+    return tuple(one(x) for x in row)
 
 
 def normalised_rows(rows) -> list:

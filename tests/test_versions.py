@@ -52,3 +52,11 @@ def test_popularity_changes_delta(spark, sf_dir):
 def test_new_ids_sum_to_distinct_ids(spark, sf_dir, duck):
     total = sum(r["nb_new_ids"] for r in versions.new_tracks_per_day(spark, sf_dir).collect())
     assert total == duck.execute("SELECT count(DISTINCT id) FROM tracks").fetchall()[0][0]
+
+
+def test_current_valid_tracks_match_reference_sql(spark, sf_dir, duck):
+    assert_same_rows(versions.current_valid_tracks(spark, sf_dir), duck, versions.CURRENT_VALID_TRACKS_SQL)
+
+
+def test_current_tracks_match_reference_sql(spark, sf_dir, duck):
+    assert_same_rows(versions.current_tracks(spark, sf_dir), duck, versions.CURRENT_TRACKS_SQL)
