@@ -11,17 +11,22 @@ executor resume from the last checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.lists import parse_list
 from cadenza.sources.tables import ensure_checkpoint_dir
 
 
-def credit_sets(tracks: DataFrame) -> DataFrame:
-    """``id, artists``: each track's distinct non-empty credited ids, sorted (binary order)."""
+def artist_set() -> Column:
+    """A track's distinct non-empty credited ids, sorted in binary order; empty for a NULL list."""
     items = F.array_sort(F.array_distinct(F.filter(parse_list("id_artists"), lambda x: x != F.lit(""))))
-    return tracks.select("id", F.coalesce(items, F.array().cast("array<string>")).alias("artists"))
+    return F.coalesce(items, F.array().cast("array<string>"))
+
+
+def credit_sets(tracks: DataFrame) -> DataFrame:
+    """``id, artists``: each track's credit set."""
+    return tracks.select("id", artist_set().alias("artists"))
 
 
 def collaboration_edges(tracks: DataFrame) -> DataFrame:
