@@ -12,7 +12,8 @@ sends all rows of such a key to one task.  :func:`lookup_join` therefore
    runs on (key, salt), so no task receives more than a slice of a hot key.
 
 Results equal ``facts.join(lookup, key, how)`` for 'left', 'inner',
-'left_semi' and 'left_anti'.
+'left_semi' and 'left_anti'.  A streaming fact side cannot be sampled, so
+beyond the broadcast bound it joins the lookup table by a plain shuffle.
 """
 
 from __future__ import annotations
@@ -59,6 +60,8 @@ def lookup_join(
     """Join ``facts`` to ``lookup`` on the column ``key`` present in both."""
     if lookup.count() <= broadcast_max_rows:
         return facts.join(F.broadcast(lookup), key, how)
+    if facts.isStreaming:
+        return facts.join(lookup, key, how)
     hot = hot_keys(facts, key, hot_share, sample_fraction)
     if not hot:
         return facts.join(lookup, key, how)

@@ -151,3 +151,60 @@ def top_tracks_per_decade(spark: SparkSession, tables_dir: str, n: int = 10) ->
     best = typed.groupBy("decade", "id").agg(F.max("popularity").alias("best_popularity"))
     top = top_n_per_group(best, "decade", [desc("best_popularity"), asc("id")], n)
     return top.select("decade", F.col("position").cast("int").alias("position"), "id", "best_popularity")
+
+
+def merged_days(spark: SparkSession, table_root: str) -> set:
+    """Delivery dates already merged into a current-tracks table (folders with a commit marker)."""
+    import os
+
+    local = table_root.removeprefix("file:")
+    if not os.path.isdir(local):
+        return set()
+    return {
+        d.split("=", 1)[1]
+        for d in os.listdir(local)
+        if d.startswith("merged_day=") and os.path.exists(os.path.join(local, d, "_SUCCESS"))
+    }
+
+
+def current_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current-tracks table: the greatest version per id over every merged day."""
+    return version_ops.latest_versions(spark.read.parquet(table_root).drop("merged_day"))
+
+
+def merge_delivery(spark: SparkSession, day_rows: DataFrame, table_root: str, day: str) -> bool:
+    """Upsert one delivery date into the current-tracks table; False when it was merged before.
+
+    Only the day's versions that beat the stored version of their id are
+    written, into the day's own folder; the folder's commit marker records
+    the merge, so a rerun is a no-op and a stopped run resumes at the first
+    unmerged date.
+    """
+    if day in merged_days(spark, table_root):
+        return False
+    incoming = version_ops.latest_versions(day_rows)
+    if merged_days(spark, table_root):
+        stored = current_table(spark, table_root).select(
+            "id", version_ops.version_key().alias("__stored")
+        )
+        incoming = incoming.join(stored, "id", "left").where(
+            F.col("__stored").isNull() | (version_ops.version_key() > F.col("__stored"))
+        ).drop("__stored")
+    incoming.write.mode("overwrite").parquet(f"{table_root}/merged_day={day}")
+    return True
+
+
+MERGE_COLUMNS = ("id", "popularity", "id_artists", "release_date", "exported_at", "year", "month", "day")
+
+
+def merge_delivery_into_current(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Merge every delivery date, ascending, into a current-tracks table and return the table."""
+    from cadenza.functions.dates import delivery_date
+    from cadenza.sources.tables import scratch_path
+
+    root = table_root or scratch_path(spark, "current-tracks")
+    tracks = _tracks(spark, tables_dir).select(*MERGE_COLUMNS).withColumn("__d", delivery_date())
+    days = [r["__d"] for r in tracks.select("__d").distinct().orderBy("__d").collect()]
+    for d in days:
+        merge_delivery(spark, tracks.where(F.col("__d") == F.lit(d)).drop("__d"), root, d.isoformat())
+    return current_table(spark, root).select(*MERGE_COLUMNS)
