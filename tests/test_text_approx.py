@@ -97,3 +97,27 @@ def test_approx_ids_per_day_within_bound(spark, sf_dir, duck):
     for r in approx.approx_distinct_ids_per_day(spark, sf_dir).collect():
         e = exact[r["delivery_date"]]
         assert abs(r["approx_ids"] - e) <= (2 if e < 40 else 0.05 * e)
+
+
+def test_similar_artist_sets_against_brute_force(spark, sf_dir, duck):
+    rows = duck.execute(f"SELECT DISTINCT id, genre FROM ({text.ARTIST_GENRE_TOKENS_SQL})").fetchall()
+    per_artist = defaultdict(set)
+    for i, g in rows:
+        per_artist[i].add(g)
+    sets = defaultdict(int)
+    for gs in per_artist.values():
+        sets["|".join(sorted(gs, key=lambda s: s.encode()))] += 1
+    keys = sorted(sets)
+    true_pairs = set()
+    for x in range(len(keys)):
+        a = set(keys[x].split("|"))
+        for y in range(x + 1, len(keys)):
+            b = set(keys[y].split("|"))
+            if len(a & b) / len(a | b) >= 0.5:
+                true_pairs.add((keys[x], keys[y]))
+    got = text.approx_similar_artists(spark, sf_dir).collect()
+    found = {(r["genre_set_a"], r["genre_set_b"]) for r in got if r["genre_set_a"] != r["genre_set_b"]}
+    assert found <= true_pairs
+    assert len(found) >= 0.9 * len(true_pairs)
+    same = {r["genre_set_a"]: r["artist_pairs"] for r in got if r["genre_set_a"] == r["genre_set_b"]}
+    assert same == {k: n * (n - 1) // 2 for k, n in sets.items() if n >= 2}
