@@ -108,3 +108,64 @@ def collaboration_rank(edges: DataFrame, iterations: int = 20, damping: float =
     arcs.unpersist()
     degrees.unpersist()
     return ranks.select(F.col("v").alias("artist_id"), "degree", "rank")
+
+
+def two_hop_counts(edges: DataFrame, hub_degree: int = 256, **join_options) -> DataFrame:
+    """``artist_id, nb_direct, nb_within_two``: distinct neighbours and distinct artists within two steps.
+
+    Listing every two-step pair would emit d² pairs around a vertex of
+    degree d.  Instead the vertices of degree >= ``hub_degree`` are hubs:
+
+    * two-step pairs through light centres (degree < ``hub_degree``) and
+      direct neighbours are listed - at most ``hub_degree`` pairs per arc;
+    * everything reached through hubs is counted, not listed: with H(v) the
+      hubs adjacent to v, the vertices behind those hubs are exactly the w
+      with H(w) ∩ H(v) non-empty, counted once per distinct hub set;
+    * listed pairs are added only when they are not behind one of v's hubs.
+
+    The count is exact for any ``hub_degree``; the threshold only moves work
+    between listing and counting.
+    """
+    from cadenza.operators.joins import lookup_join
+
+    arcs = both_ways(edges).persist()
+    degree = arcs.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("nb_direct")).persist()
+    hubs = degree.where(F.col("nb_direct") >= hub_degree).select(F.col("v").alias("dst"))
+    light = degree.where(F.col("nb_direct") < hub_degree).select(F.col("v").alias("src"))
+
+    hub_arcs = lookup_join(arcs, hubs, "dst", "left_semi", **join_options)
+    hubsets = hub_arcs.groupBy(F.col("src").alias("v")).agg(F.array_sort(F.collect_set("dst")).alias("hs")).persist()
+
+    # Vertices behind each distinct hub set: sum, over distinct hub sets K of other vertices,
+    # of how many vertices hold K, when K shares a hub with S.
+    held = hubsets.groupBy("hs").agg(F.count(F.lit(1)).alias("c"))
+    s_hubs = held.select(F.col("hs").alias("s"), F.explode("hs").alias("h"))
+    k_hubs = held.select(F.col("hs").alias("k"), "c", F.explode("hs").alias("h"))
+    behind = (
+        s_hubs.join(k_hubs, "h").select("s", "k", "c").distinct().groupBy("s").agg(F.sum("c").alias("behind"))
+    )
+
+    # Listed pairs: direct neighbours and two-step pairs through light centres.
+    from_light = lookup_join(arcs, light, "src", "left_semi", **join_options)
+    wedges = from_light.alias("x").join(from_light.alias("y"), "src").select(
+        F.col("x.dst").alias("v"), F.col("y.dst").alias("w")
+    )
+    listed = wedges.unionByName(arcs.select(F.col("src").alias("v"), F.col("dst").alias("w")))
+    listed = listed.where(F.col("v") != F.col("w")).distinct()
+    hs_v = hubsets.select("v", F.col("hs").alias("hs_v"))
+    hs_w = hubsets.select(F.col("v").alias("w"), F.col("hs").alias("hs_w"))
+    tagged = lookup_join(lookup_join(listed, hs_v, "v", "left", **join_options), hs_w, "w", "left", **join_options)
+    outside = F.coalesce(~F.arrays_overlap("hs_v", "hs_w"), F.lit(True))
+    extra = tagged.where(outside).groupBy("v").agg(F.count(F.lit(1)).alias("extra"))
+
+    per_vertex = degree.join(hubsets, "v", "left").join(behind.withColumnRenamed("s", "hs"), "hs", "left")
+    result = per_vertex.join(extra, "v", "left").select(
+        F.col("v").alias("artist_id"),
+        "nb_direct",
+        (
+            F.coalesce("behind", F.lit(0))
+            - F.when(F.col("hs").isNotNull(), 1).otherwise(0)
+            + F.coalesce("extra", F.lit(0))
+        ).cast("bigint").alias("nb_within_two"),
+    )
+    return result

@@ -38,3 +38,8 @@ def artist_collaboration_components(spark: SparkSession, tables_dir: str) -> Dat
 def artist_collaboration_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank of every artist in the collaboration graph after 20 iterations."""
     return graph_ops.collaboration_rank(_edges(spark, tables_dir))
+
+
+def two_hop_collaborators(spark: SparkSession, tables_dir: str, hub_degree: int = 256) -> DataFrame:
+    """Direct collaborators and artists within two collaboration steps, for every artist in an edge."""
+    return graph_ops.two_hop_counts(_edges(spark, tables_dir), hub_degree=hub_degree)

@@ -52,3 +52,25 @@ def test_rank_matches_power_iteration(spark, sf_dir):
         assert got[v]["degree"] == len(adj[v])
         assert math.isclose(got[v]["rank"], r[v], rel_tol=1e-9)
     assert math.isclose(sum(x["rank"] for x in got.values()), 1.0, rel_tol=1e-9)
+
+
+import pytest
+
+
+@pytest.mark.parametrize("hub_degree", [1000, 3, 2])
+def test_two_hop_matches_brute_force(spark, sf_dir, hub_degree):
+    edges = graph.artist_collaboration_edges(spark, sf_dir).collect()
+    adj = _adjacency(edges)
+    want = {}
+    for v, ns in adj.items():
+        reach = set(ns)
+        for u in ns:
+            reach |= adj[u]
+        reach.discard(v)
+        want[v] = (len(ns), len(reach))
+    got = {
+        r["artist_id"]: (r["nb_direct"], r["nb_within_two"])
+        for r in graph.two_hop_collaborators(spark, sf_dir, hub_degree=hub_degree).collect()
+    }
+    assert got == want
+    assert max(d for d, _ in want.values()) >= 3, "some artists have several collaborators"
