@@ -13,12 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text shape accepted as an integer: optional sign, digits, optional '.digits'.
-INTEGER_SHAPE = r"^[+-]?[0-9]*(\.[0-9]*)?$"
-# Optional sign and digits before any fraction.
-INTEGER_HEAD = r"^([+-]?[0-9]*)"
-# A decimal number in plain or exponent notation.
-DECIMAL_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Characters of a signed integer, and of a number in decimal or exponent notation.
+INTEGER_CHARS = "0123456789+-"
+NUMBER_CHARS = "0123456789+-.eE"
 
 
 def _as_column(c: Column | str) -> Column:
@@ -26,15 +23,23 @@ def _as_column(c: Column | str) -> Column:
 
 
 def lenient_integer(c: Column | str, dtype: str = "int") -> Column:
-    """Read text as an integer of ``dtype`` ('int' or 'bigint'); NULL when unreadable."""
+    """Read text as an integer of ``dtype`` ('int' or 'bigint'); NULL when unreadable.
+
+    Only character translation and ``try_cast`` are used (no regular
+    expressions): text made of digits and signs is cast as it is; text with
+    one dot is cast from the part before the dot, provided the part after it
+    is digits only, and an empty or sign-only part before the dot reads as 0.
+    """
     text = F.trim(_as_column(c))
-    head = F.regexp_extract(text, INTEGER_HEAD, 1)
-    digits = F.when(head.rlike(r"^[+-]?$"), F.lit("0")).otherwise(head)
-    readable = text.rlike(INTEGER_SHAPE) & ~text.rlike(r"^[+-]?$")
-    return F.when(readable, digits.try_cast(dtype))
+    leftover = F.translate(text, INTEGER_CHARS, "")
+    head = F.substring_index(text, ".", 1)
+    fraction = F.substring_index(text, ".", -1)
+    fraction_ok = F.translate(fraction, "0123456789", "") == ""
+    from_fraction = F.when(head.isin("", "+", "-"), F.lit(0).cast(dtype)).otherwise(head.try_cast(dtype))
+    return F.when(leftover == "", text.try_cast(dtype)).when((leftover == ".") & fraction_ok, from_fraction)
 
 
 def lenient_double(c: Column | str) -> Column:
     """Read text as a double when it is a decimal number ('n/a', '' and NULL give NULL)."""
     text = F.trim(_as_column(c))
-    return F.when(text.rlike(DECIMAL_SHAPE), text.try_cast("double"))
+    return F.when(F.translate(text, NUMBER_CHARS, "") == "", text.try_cast("double"))
