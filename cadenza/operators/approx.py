@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Relative standard deviation of the distinct-count sketches: 1%, so a 5% bound holds at five deviations.
@@ -37,9 +37,11 @@ def approx_quantiles(df: DataFrame, group: str, value: str, percents: Sequence[i
 def heavy_hitters(tokens: DataFrame, column: str, share: float = 0.01) -> DataFrame:
     """Values holding at least ``share`` of all rows, with their counts and the total.
 
-    Counts are exact, combined map-side per value; only the per-value totals
-    (one row per distinct value) meet in the final filter.
+    Counts are exact, combined map-side per value.  The per-value counts are
+    kept in memory once; the total is their sum, brought back as one number.
     """
-    counts = tokens.groupBy(column).agg(F.count(F.lit(1)).alias("est_count"))
-    total = counts.withColumn("total", F.sum("est_count").over(Window.partitionBy()))
-    return total.where(F.col("est_count") >= F.col("total") * F.lit(share))
+    counts = tokens.groupBy(column).agg(F.count(F.lit(1)).alias("est_count")).persist()
+    total = counts.agg(F.sum("est_count")).first()[0] or 0
+    return counts.where(F.col("est_count") >= F.lit(total) * F.lit(share)).withColumn(
+        "total", F.lit(total).cast("bigint")
+    )

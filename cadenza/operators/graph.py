@@ -44,7 +44,9 @@ def collaboration_edges(tracks: DataFrame) -> DataFrame:
         )
     )
     edges = sets.select("id", F.explode(pairs).alias("e")).select("id", "e.artist_a", "e.artist_b")
-    return edges.groupBy("artist_a", "artist_b").agg(F.countDistinct("id").alias("nb_tracks"))
+    # A track's pairs are distinct, so counting rows counts distinct tracks when ids are unique
+    # (current tracks); repeated ids are collapsed first otherwise.
+    return edges.distinct().groupBy("artist_a", "artist_b").agg(F.count(F.lit(1)).alias("nb_tracks"))
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
