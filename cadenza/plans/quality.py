@@ -13,7 +13,7 @@ from cadenza.sources.tables import CATALOGUE_TABLES, read_table
 
 
 def lenient_int_sql(expr: str, sql_type: str = "INTEGER") -> str:
-    """DuckDB form of the lenient integer reading, for reference queries."""
+    """DuckDB form of the lenient integer reading, for checking queries against DuckDB."""
     t = f"trim({expr})"
     head = f"regexp_extract({t}, '^[+-]?[0-9]*')"
     return (

@@ -4,11 +4,11 @@ from cadenza.plans import changes
 from tests.conftest import assert_same_rows
 
 
-def test_apply_matches_reference_sql(spark, sf_dir, duck):
+def test_apply_matches_duckdb_sql(spark, sf_dir, duck):
     assert_same_rows(changes.apply_artist_changes(spark, sf_dir), duck, changes.APPLY_ARTIST_CHANGES_SQL)
 
 
-def test_follower_growth_matches_reference_sql(spark, sf_dir, duck):
+def test_follower_growth_matches_duckdb_sql(spark, sf_dir, duck):
     assert_same_rows(changes.artist_follower_growth(spark, sf_dir), duck, changes.ARTIST_FOLLOWER_GROWTH_SQL)
 
 

@@ -7,7 +7,7 @@ from cadenza.plans import graph
 from tests.conftest import assert_same_rows
 
 
-def test_edges_match_reference_sql(spark, sf_dir, duck):
+def test_edges_match_duckdb_sql(spark, sf_dir, duck):
     assert_same_rows(graph.artist_collaboration_edges(spark, sf_dir), duck, graph.ARTIST_COLLABORATION_EDGES_SQL)
 
 

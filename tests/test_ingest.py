@@ -15,7 +15,7 @@ from tests.conftest import assert_same_rows, duck_for
 BOM = "﻿"
 
 
-def reference_parse(rows):
+def python_parse(rows):
     """Line-by-line reading with Python's csv module, following the delivery rules."""
     by_file = defaultdict(list)
     for f, n, line in rows:
@@ -42,10 +42,10 @@ def reference_parse(rows):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_parse_and_quarantine_match_reference(spark, which):
+def test_parse_and_quarantine_match_python_csv(spark, which):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], which)
     rows = [tuple(r) for r in spark.read.parquet(f"{tables}/track_files.parquet").select("file", "line_no", "line").collect()]
-    parsed, bad, skipped = reference_parse(rows)
+    parsed, bad, skipped = python_parse(rows)
     got = {(r["file"], r["line_no"]): tuple(r)[2:] for r in ingest.parse_track_csv(spark, tables).collect()}
     assert got == parsed
     got_bad = {
@@ -64,7 +64,10 @@ def test_quoted_fields_and_both_column_orders(spark):
     values = {c: c + "_v" for c in TRACK_CSV_COLUMNS}
     values["name"] = 'Say "Hi", now'
     values["release_date"] = "1999-01-02"
-    quote = lambda v: '"' + v.replace('"', '""') + '"' if ("," in v or '"' in v) else v
+
+    def quote(v):
+        return '"' + v.replace('"', '""') + '"' if ("," in v or '"' in v) else v
+
     line_a = ",".join(quote(values[c]) for c in TRACK_CSV_COLUMNS)
     line_b = ",".join(quote(values[c]) for c in order_b)
     lines = spark.createDataFrame(

@@ -1,4 +1,4 @@
-"""Validation, typing and splitting against reference SQL over the same tables."""
+"""Validation, typing and splitting against DuckDB SQL over the same tables."""
 
 import pytest
 
@@ -21,7 +21,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, query, sql):
+def test_matches_duckdb_sql(spark, sf_dir, duck, query, sql):
     assert_same_rows(query(spark, sf_dir), duck, sql)
 
 

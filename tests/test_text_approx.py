@@ -11,7 +11,7 @@ def _norm(s):
     return " ".join(unicodedata.normalize("NFKC", s).casefold().split())
 
 
-def test_genre_cooccurrence_matches_reference_sql(spark, sf_dir, duck):
+def test_genre_cooccurrence_matches_duckdb_sql(spark, sf_dir, duck):
     assert_same_rows(text.genre_cooccurrence(spark, sf_dir), duck, text.GENRE_COOCCURRENCE_SQL)
 
 

@@ -15,7 +15,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, query, sql):
+def test_matches_duckdb_sql(spark, sf_dir, duck, query, sql):
     assert_same_rows(query(spark, sf_dir), duck, sql)
 
 
@@ -54,9 +54,9 @@ def test_new_ids_sum_to_distinct_ids(spark, sf_dir, duck):
     assert total == duck.execute("SELECT count(DISTINCT id) FROM tracks").fetchall()[0][0]
 
 
-def test_current_valid_tracks_match_reference_sql(spark, sf_dir, duck):
+def test_current_valid_tracks_match_duckdb_sql(spark, sf_dir, duck):
     assert_same_rows(versions.current_valid_tracks(spark, sf_dir), duck, versions.CURRENT_VALID_TRACKS_SQL)
 
 
-def test_current_tracks_match_reference_sql(spark, sf_dir, duck):
+def test_current_tracks_match_duckdb_sql(spark, sf_dir, duck):
     assert_same_rows(versions.current_tracks(spark, sf_dir), duck, versions.CURRENT_TRACKS_SQL)
