@@ -317,3 +317,28 @@ def publish_marts(spark: SparkSession, tables_dir: str, database: str = "cadenza
     """Publish the four marts as catalog tables and report their row counts."""
     ensure_database(spark, database, f"{shared_dir(spark)}/warehouse/{database}.db")
     return publish(silver_rows(spark, tables_dir), database)
+
+
+GENRE_SHARE_BY_DECADE_SQL = f"""
+WITH {SILVER_CTE}
+SELECT decade, genre, count(*) AS nb_rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY decade) AS share
+FROM genre_rows WHERE decade >= 1920 GROUP BY decade, genre
+"""
+
+
+def genre_share_by_decade(spark: SparkSession, tables_dir: str, min_decade: int = 1920) -> DataFrame:
+    """Per decade, each genre's share of the genre-weighted credit rows, to follow genres rising and falling.
+
+    The per-decade totals come from the per-(decade, genre) counts, so no raw
+    row is gathered by decade; the totals have one row per decade (a
+    four-character year bounds them to under a thousand) and are broadcast.
+    """
+    from cadenza.operators.credits import explode_genres
+
+    rows = explode_genres(silver_rows(spark, tables_dir).where(F.col("decade") >= min_decade))
+    counts = rows.groupBy("decade", "genre").agg(F.count(F.lit(1)).alias("nb_rows"))
+    totals = counts.groupBy("decade").agg(F.sum("nb_rows").alias("__total"))
+    return counts.join(F.broadcast(totals), "decade").select(
+        "decade", "genre", "nb_rows", (F.col("nb_rows") / F.col("__total")).alias("share")
+    )

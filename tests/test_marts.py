@@ -62,3 +62,7 @@ def test_publish_marts_stores_each_mart(spark, sf_dir):
     assert out["dm_audio_by_decade"] == marts.dm_audio_by_decade(spark, sf_dir).count()
     again = {r["mart"]: r["nb_rows"] for r in marts.publish_marts(spark, sf_dir, database="test_marts").collect()}
     assert again == out
+
+
+def test_genre_share_matches_duckdb_sql(spark, sf_dir, duck):
+    assert_same_rows(marts.genre_share_by_decade(spark, sf_dir), duck, marts.GENRE_SHARE_BY_DECADE_SQL)
