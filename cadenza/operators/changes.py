@@ -89,28 +89,53 @@ def apply_changes(artists: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def history(artists: DataFrame, changes: DataFrame) -> DataFrame:
-    """Validity intervals of every artist version (starting rows and each applied insert or update)."""
+    """Validity intervals of every artist version (starting rows and each applied insert or update).
+
+    Each version's field values are the latest setter-or-delete of that
+    field at or before it, and ``valid_to`` is the time of the artist's next
+    event.  Both are computed per (artist, UTC day of the change) with
+    windows, plus a carry from the artist's earlier days taken from one
+    summary row per (artist, day).  An artist with a huge change history is
+    thus spread over one task per day instead of one task in all.
+    """
     events = starting_events(artists).unionByName(change_events(changes.dropDuplicates(["change_id"])))
-    ordered = Window.partitionBy("artist_id").orderBy("key")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    epochs = events.withColumns(
-        {
-            "__epoch": F.sum(F.when(F.col("op") == "D", 1).otherwise(0)).over(running),
-            "valid_to": F.lead("key.changed_at").over(ordered),
-        }
+    events = events.withColumn(
+        "bucket", F.coalesce(F.unix_date(F.to_date(F.col("key.changed_at"))), F.lit(-(2**31)))
     )
-    within = Window.partitionBy("artist_id", "__epoch").orderBy("key").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    is_delete = F.col("op") == "D"
+    for f in FIELDS:
+        events = events.withColumn(f"{f}_set", F.when(is_delete | F.col(f).isNotNull(), F.struct("key", F.col(f).alias("value"))))
+
+    in_bucket = Window.partitionBy("artist_id", "bucket").orderBy("key")
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    events = events.select(
+        "*",
+        *[F.max(f"{f}_set").over(running).alias(f"{f}_run") for f in FIELDS],
+        F.lead("key.changed_at").over(in_bucket).alias("__next_in_bucket"),
+    )
+
+    summary = events.groupBy("artist_id", "bucket").agg(
+        *[F.max(f"{f}_set").alias(f"{f}_sum") for f in FIELDS],
+        F.min("key").alias("__first_key"),
+    )
+    by_bucket = Window.partitionBy("artist_id").orderBy("bucket")
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        "artist_id",
+        "bucket",
+        *[F.max(f"{f}_sum").over(earlier).alias(f"{f}_carry") for f in FIELDS],
+        F.lead("__first_key.changed_at").over(by_bucket).alias("__next_bucket_start"),
     )
-    states = epochs.select(
+    joined = events.join(carry, ["artist_id", "bucket"])
+    versions = joined.select(
         "artist_id",
         "op",
         F.col("key.change_id").alias("change_id"),
         F.col("key.changed_at").alias("valid_from"),
-        "valid_to",
-        *[F.last(f, ignorenulls=True).over(within).alias(f) for f in FIELDS],
+        F.coalesce("__next_in_bucket", "__next_bucket_start").alias("valid_to"),
+        *[F.greatest(f"{f}_run", f"{f}_carry")["value"].alias(f) for f in FIELDS],
     )
-    return states.where(F.col("op") != "D").select(
+    return versions.where(F.col("op") != "D").select(
         "artist_id", "change_id", "valid_from", "valid_to", *FIELDS, F.col("valid_to").isNull().alias("is_current")
     )
 

@@ -56,3 +56,49 @@ def test_small_feed_by_hand(spark):
 
     got = {r["id"]: tuple(r)[1:] for r in apply_changes(artists, feed).collect()}
     assert got == {"a1": ("Alpha again", None, None, None), "a2": ("Beta late", 9.0, 7, None)}
+
+
+def test_history_matches_a_sequential_fold(spark, sf_dir, duck):
+    from collections import defaultdict
+
+    start = {}
+    for r in duck.execute(
+        "SELECT id, name, followers, popularity, genres FROM artists ORDER BY id, followers DESC NULLS LAST, "
+        "popularity DESC NULLS LAST, name DESC NULLS LAST, genres DESC NULLS LAST"
+    ).fetchall():
+        start.setdefault(r[0], r[1:])
+    feed = defaultdict(list)
+    for r in duck.execute(
+        "SELECT DISTINCT change_id, artist_id, op, changed_at, name, followers, popularity, genres FROM artist_changes"
+    ).fetchall():
+        feed[r[1]].append(r)
+    want = {}
+    for artist in set(start) | set(feed):
+        events = []
+        if artist in start:
+            events.append((None, None, "S", start[artist]))
+        for c in sorted(feed[artist], key=lambda c: (c[3], c[0])):
+            events.append((c[0], c[3], c[2], c[4:]))
+        state = None
+        rows = []
+        for i, (cid, at, op, values) in enumerate(events):
+            if op == "D":
+                state = None
+            else:
+                state = list(state or (None, None, None, None))
+                for k, v in enumerate(values):
+                    if v is not None:
+                        state[k] = v
+            nxt = events[i + 1][1] if i + 1 < len(events) else None
+            if op != "D":
+                rows.append((artist, cid, at, nxt, *state))
+        for r in rows:
+            want[(r[0], r[1])] = r
+    got = {}
+    for r in changes.artist_history_scd2(spark, sf_dir).collect():
+        got[(r["artist_id"], r["change_id"])] = tuple(r)[:8]
+
+    def norm(t):
+        return tuple(x.replace(tzinfo=None) if hasattr(x, "tzinfo") and x is not None and x.tzinfo else x for x in t)
+
+    assert {k: norm(v) for k, v in got.items()} == {k: norm(v) for k, v in want.items()}
