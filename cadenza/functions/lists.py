@@ -11,15 +11,20 @@ LIST_NOISE = r"[\[\]']"
 LIST_SEPARATOR = ", "
 
 
-def parse_list(c: Column | str, drop_empty: bool = False) -> Column:
+def parse_list(c: Column | str, drop_empty: bool = False, strict: bool = False) -> Column:
     """Split list text into an array by character stripping, as the catalogue always has.
 
     Every '[', ']' and single quote is deleted and the rest is split on ', '.
     ``'[]'`` becomes ``['']`` unless ``drop_empty``; NULL stays NULL.  A genre
     holding ', ' becomes two items, and double quotes are kept, so
-    ``["kid's pop"]`` reads as ``'"kids pop"'``.
+    ``["kid's pop"]`` reads as ``'"kids pop"'``.  ``strict`` reads the text
+    as a quoted list instead (``from_json``), which keeps apostrophes and
+    commas inside items.
     """
     col = F.col(c) if isinstance(c, str) else c
+    if strict:
+        items = F.from_json(col, "array<string>", {"allowSingleQuotes": "true"})
+        return F.filter(items, lambda x: x != F.lit("")) if drop_empty else items
     items = F.split(F.regexp_replace(col, LIST_NOISE, ""), LIST_SEPARATOR, -1)
     if drop_empty:
         return F.filter(items, lambda x: x != F.lit(""))

@@ -1,0 +1,70 @@
+"""Small relational building blocks used across the jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cadenza.functions.casts import lenient_double, lenient_integer
+
+
+def required(*cols: str) -> Column:
+    """True when every column is non-NULL (an empty string passes)."""
+    ok = F.lit(True)
+    for c in cols:
+        ok = ok & F.col(c).isNotNull()
+    return ok
+
+
+def in_range(c: str, lo: int = 0, hi: int = 100, dtype: str = "int") -> Column:
+    """The column read as a lenient integer lies in ``lo..hi``; NULL or unreadable fails."""
+    return F.coalesce(lenient_integer(c, dtype).between(lo, hi), F.lit(False))
+
+
+def positive(c: str, dtype: str = "bigint") -> Column:
+    """The column read as a lenient integer is above 0."""
+    return F.coalesce(lenient_integer(c, dtype) > 0, F.lit(False))
+
+
+def min_length(c: str, n: int = 4) -> Column:
+    """A non-NULL text of at least ``n`` characters."""
+    return F.coalesce(F.length(c) >= n, F.lit(False))
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Coerce columns in place to 'int', 'bigint' or 'double'; unreadable values become NULL."""
+    def read(name: str, dtype: str) -> Column:
+        if dtype in ("int", "bigint"):
+            return lenient_integer(name, dtype)
+        if dtype == "double":
+            return lenient_double(name)
+        return F.col(name).try_cast(dtype)
+
+    return df.withColumns({name: read(name, dtype) for name, dtype in types.items()})
+
+
+def project(df: DataFrame, cols: Sequence[str], prefix: str = "", keep: Sequence[str] = ()) -> DataFrame:
+    """Select ``cols`` renamed with ``prefix``, plus ``keep`` unchanged."""
+    return df.select(*keep, *[F.col(c).alias(f"{prefix}{c}") for c in cols])
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row with the table's row count as ``total``."""
+    return df.agg(F.count(F.lit(1)).alias("total"))
+
+
+def min_support(df: DataFrame, n: int, count_col: str = "nb_tracks") -> DataFrame:
+    """Groups with at least ``n`` rows (a HAVING clause)."""
+    return df.where(F.col(count_col) >= n)
+
+
+def preview(df: DataFrame, order: Sequence[Column], n: int = 20) -> DataFrame:
+    """The first ``n`` rows in ``order``, for logging."""
+    return df.orderBy(*order).limit(n)
+
+
+def rescale(c: str, divisor: float) -> Column:
+    """The column divided by a constant (milliseconds to seconds, popularity to 0..1)."""
+    return F.col(c) / F.lit(divisor)

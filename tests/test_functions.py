@@ -57,3 +57,34 @@ def test_release_year_and_decade(spark, date, year, dec):
 )
 def test_parse_list(spark, text, want):
     assert spark.createDataFrame([(text,)], "t string").select(parse_list("t")).first()[0] == want
+
+
+def test_strict_list_parsing(spark):
+    df = spark.createDataFrame([('["kid\'s pop"]',), ("['a','b']",), ("['x, y']",)], "t string")
+    assert [r[0] for r in df.select(parse_list("t", strict=True)).collect()] == [["kid's pop"], ["a", "b"], ["x, y"]]
+
+
+def test_read_csv_keeps_quotes_and_dates(spark, tmp_path):
+    from cadenza.sources.files import read_csv
+
+    path = tmp_path / "tracks.csv"
+    # Made-up delivery rows for the test.
+    path.write_text('id,name,popularity,release_date\n1,"Say ""Hi"", now",50,1999-01-02\n2,Plain,7,1987\n')
+    rows = {r["id"]: r for r in read_csv(spark, str(path)).collect()}
+    assert rows[1]["name"] == 'Say "Hi", now'
+    assert rows[1]["release_date"] == "1999-01-02" and rows[2]["release_date"] == "1987"
+    assert rows[2]["popularity"] == 7
+
+
+def test_relational_helpers(spark):
+    from cadenza.operators.relational import cast_columns, in_range, min_length, positive, required, row_count
+
+    df = spark.createDataFrame(
+        [("a", "x", "57.7", "100", "1999"), ("b", None, "101", "0", "19"), (None, "", "abc", "5", None)],
+        "id string, name string, popularity string, duration_ms string, release_date string",
+    )
+    ok = df.where(required("id", "name") & in_range("popularity") & positive("duration_ms") & min_length("release_date"))
+    assert [r["id"] for r in ok.collect()] == ["a"]
+    typed = cast_columns(df, {"popularity": "int", "duration_ms": "bigint"})
+    assert [r["popularity"] for r in typed.collect()] == [57, 101, None]
+    assert row_count(df).first()["total"] == 3
