@@ -77,6 +77,12 @@ def ingest(
     )
 
 
+def land_sources(tracks: DataFrame, artists: DataFrame, raw_root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> None:
+    """Land already-read sources (e.g. ``sources.files.read_csv`` and ``sources.catalog.read_jdbc``) as raw layers."""
+    write_layer(stamp_date(tracks, run_date), f"{raw_root}/tracks", replace="dates")
+    write_layer(stamp_date(artists, run_date), f"{raw_root}/artists", replace="dates")
+
+
 def ingest_raw_layer(spark: SparkSession, tables_dir: str, raw_root: str | None = None) -> DataFrame:
     """Land the deliveries and the artist table for the default run date."""
     root = raw_root or scratch_path(spark, "raw")

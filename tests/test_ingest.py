@@ -118,3 +118,18 @@ def test_curate_breweries(spark, sf_dir, duck):
 def test_brewery_counts(spark, sf_dir, duck):
     got = ingest.brewery_counts_by_city(spark, sf_dir, database="test_catalog")
     assert_same_rows(got, duck, ingest.BREWERY_COUNTS_BY_CITY_SQL)
+
+
+def test_land_csv_files_round_trip(spark, tmp_path):
+    from cadenza.sources.files import read_csv
+    from cadenza.sources.layers import read_layer
+
+    # Made-up delivery rows for the test.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "tracks.csv").write_text('id,name,popularity,release_date\n1,"A, b",5,1999-01\n2,C,6,2001\n')
+    artists = spark.createDataFrame([("a1", "Alpha")], "id string, name string")
+    root = str(tmp_path / "raw")
+    ingest.land_sources(read_csv(spark, str(tmp_path / "in")), artists, root, dt.date(2024, 2, 3))
+    ingest.land_sources(read_csv(spark, str(tmp_path / "in")), artists, root, dt.date(2024, 2, 3))
+    back = read_layer(spark, f"{root}/tracks", dt.date(2024, 2, 3)).orderBy("id").collect()
+    assert [(r["id"], r["name"], r["release_date"], r["day"]) for r in back] == [(1, "A, b", "1999-01", 3), (2, "C", "2001", 3)]
