@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "__salt"
+# Session setting bounding the row count of a broadcast lookup table.
+BROADCAST_ROWS_SETTING = "spark.cadenza.lookup.broadcastMaxRows"
 
 
 def hot_keys(
@@ -52,12 +54,18 @@ def lookup_join(
     key: str,
     how: str = "left",
     *,
-    broadcast_max_rows: int = 2_000_000,
+    broadcast_max_rows: int | None = None,
     hot_share: float = 0.001,
     salts: int = 64,
     sample_fraction: float = 0.01,
 ) -> DataFrame:
-    """Join ``facts`` to ``lookup`` on the column ``key`` present in both."""
+    """Join ``facts`` to ``lookup`` on the column ``key`` present in both.
+
+    ``broadcast_max_rows`` defaults to the session setting
+    ``spark.cadenza.lookup.broadcastMaxRows`` (1,000,000 when unset).
+    """
+    if broadcast_max_rows is None:
+        broadcast_max_rows = int(facts.sparkSession.conf.get(BROADCAST_ROWS_SETTING, "1000000"))
     if lookup.count() <= broadcast_max_rows:
         return facts.join(F.broadcast(lookup), key, how)
     if facts.isStreaming:
