@@ -38,6 +38,24 @@ def credit_rows(tracks: DataFrame, artists: DataFrame, **join_options) -> DataFr
     return attach_artists(split_credits(typed), artists, **join_options)
 
 
+def rank_histogram(tracks: DataFrame, artists: DataFrame, **join_options) -> DataFrame:
+    """Silver rows per (decade, popularity) without joining the whole artist table.
+
+    A credit becomes as many silver rows as there are artist rows with its
+    id (one when there is none), so only the repeated artist ids - a small
+    part of the table - need to meet the credits.
+    """
+    from cadenza.operators.joins import lookup_join
+
+    credits = split_credits(cast_tracks(valid_rows(tracks))).select("decade", "popularity", "artist_id")
+    copies = artists.groupBy(F.col("id").alias("artist_id")).agg(F.count(F.lit(1)).alias("__copies"))
+    repeated = copies.where(F.col("__copies") > 1)
+    weighted = lookup_join(credits, repeated, "artist_id", "left", **join_options)
+    return weighted.groupBy("decade", "popularity").agg(
+        F.sum(F.coalesce(F.col("__copies"), F.lit(1))).alias("__n")
+    )
+
+
 def enrich(
     tracks: DataFrame,
     artists: DataFrame,
@@ -52,7 +70,8 @@ def enrich(
     """
     rows = credit_rows(tracks, artists, **join_options)
     if rank:
-        rows = rank_within(rows, "decade", "popularity", "rank_in_decade")
+        histogram = rank_histogram(tracks, artists, **join_options)
+        rows = rank_within(rows, "decade", "popularity", "rank_in_decade", histogram=histogram)
     else:
         rows = rows.withColumn("rank_in_decade", F.lit(None).cast("int"))
     if run_date is not None:
@@ -98,7 +117,7 @@ def rank_in_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     tracks = read_table(spark, tables_dir, "tracks")
     artists = read_table(spark, tables_dir, "artists")
     rows = credit_rows(tracks, artists).select("id", "artist_id", "decade", "popularity")
-    return rank_within(rows, "decade", "popularity", "rank_in_decade")
+    return rank_within(rows, "decade", "popularity", "rank_in_decade", histogram=rank_histogram(tracks, artists))
 
 
 def refine_delivery_day(

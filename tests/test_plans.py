@@ -96,3 +96,11 @@ def test_dated_read_prunes_partitions(spark, sf_dir, tmp_path):
     assert "PartitionFilters: [isnotnull(year" in plan_of(df)
     assert df.count() == 20
     assert read_layer(spark, root).where(F.col("day") == 1).count() == 20
+
+
+def test_histogram_from_artist_copies_equals_counted_histogram(spark, odd_dir):
+    tracks = read_table(spark, odd_dir, "tracks")
+    artists = read_table(spark, odd_dir, "artists")
+    rows = silver.credit_rows(tracks, artists)
+    counted = rows.groupBy("decade", "popularity").agg(F.count(F.lit(1)).alias("__n"))
+    assert bag(silver.rank_histogram(tracks, artists)) == bag(counted)
