@@ -13,36 +13,13 @@ from cadenza.operators.joins import lookup_join
 from cadenza.operators.quality import valid_rows
 from cadenza.operators.ranking import paginate, with_positions
 from cadenza.operators.typed import cast_tracks
-from cadenza.plans.quality import VALID_TRACKS_CTE, list_items_sql
-from cadenza.plans.silver import silver_rows
+from cadenza.plans.silver import SILVER_CTE, rounded_mean_sql, silver_rows
 from cadenza.sources.catalog import ensure_database, write_table
 from cadenza.sources.tables import read_table, shared_dir
 
 log = logging.getLogger(__name__)
 
 
-def rounded_mean_sql(x: str, digits: int, divisor: int = 1) -> str:
-    """DuckDB form of the exact half-up rounded mean (values are non-negative here)."""
-    p = 10**digits
-    s = f"sum(round({x} * 1000000)::HUGEINT)"
-    n = f"(count({x})::HUGEINT * {1000000 * divisor})"
-    return f"((2 * {s} * {p} + {n}) // nullif(2 * {n}, 0))::DOUBLE / {p}"
-
-
-# Silver rows (without rank) as DuckDB common table expressions.
-SILVER_CTE = f"""{VALID_TRACKS_CTE.strip()},
-credits AS (SELECT t.*, unnest({list_items_sql('t.id_artists')}) AS artist_id FROM typed t WHERE id_artists IS NOT NULL),
-silver AS (
-  SELECT c.*, a.name AS artist_name, CAST(a.followers AS DOUBLE) AS artist_followers,
-         CAST(a.popularity AS INTEGER) AS artist_popularity, a.genres AS artist_genres
-  FROM credits c LEFT JOIN artists a ON a.id = c.artist_id
-),
-genre_rows AS (
-  SELECT * EXCLUDE (g), g AS genre
-  FROM (SELECT *, unnest(list_filter({list_items_sql('artist_genres')}, lambda x: x <> '')) AS g
-        FROM silver WHERE artist_genres IS NOT NULL AND artist_genres <> '[]')
-)"""
-
 DM_AUDIO_BY_DECADE_SQL = f"""
 WITH {SILVER_CTE}
 SELECT decade, {rounded_mean_sql('popularity', 2)} AS avg_popularity,

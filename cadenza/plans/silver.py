@@ -17,6 +17,7 @@ from cadenza.operators.credits import attach_artists, split_credits
 from cadenza.operators.quality import valid_rows, validation_audit
 from cadenza.operators.ranking import rank_within
 from cadenza.operators.typed import cast_tracks
+from cadenza.plans.quality import VALID_TRACKS_CTE, list_items_sql
 from cadenza.sources.layers import read_layer, stamp_date, write_layer
 from cadenza.sources.tables import read_table, scratch_path
 
@@ -24,6 +25,39 @@ log = logging.getLogger(__name__)
 
 DEFAULT_RUN_DATE = dt.date(2024, 1, 15)
 
+
+def rounded_mean_sql(x: str, digits: int, divisor: int = 1) -> str:
+    """DuckDB form of the exact half-up rounded mean (values are non-negative here)."""
+    p = 10**digits
+    s = f"sum(round({x} * 1000000)::HUGEINT)"
+    n = f"(count({x})::HUGEINT * {1000000 * divisor})"
+    return f"((2 * {s} * {p} + {n}) // nullif(2 * {n}, 0))::DOUBLE / {p}"
+
+
+# Silver rows (without rank) as DuckDB common table expressions.
+SILVER_CTE = f"""{VALID_TRACKS_CTE.strip()},
+credits AS (SELECT t.*, unnest({list_items_sql('t.id_artists')}) AS artist_id FROM typed t WHERE id_artists IS NOT NULL),
+silver AS (
+  SELECT c.*, a.name AS artist_name, CAST(a.followers AS DOUBLE) AS artist_followers,
+         CAST(a.popularity AS INTEGER) AS artist_popularity, a.genres AS artist_genres
+  FROM credits c LEFT JOIN artists a ON a.id = c.artist_id
+),
+genre_rows AS (
+  SELECT * EXCLUDE (g), g AS genre
+  FROM (SELECT *, unnest(list_filter({list_items_sql('artist_genres')}, lambda x: x <> '')) AS g
+        FROM silver WHERE artist_genres IS NOT NULL AND artist_genres <> '[]')
+)"""
+
+REFINE_TRACKS_ENRICHED_SQL = f"""
+WITH {SILVER_CTE}
+SELECT artist_id, id, name, popularity, duration_ms, explicit, artists, id_artists, release_date, danceability,
+       energy, key, loudness, mode, valence, tempo, time_signature, exported_at, release_year, decade, artist_name,
+       artist_followers, artist_popularity, artist_genres,
+       CAST(rank() OVER (PARTITION BY decade ORDER BY popularity DESC) AS INTEGER) AS rank_in_decade,
+       2024 AS year, 1 AS month, 15 AS day
+FROM silver
+"""
+
 SILVER_COLUMNS = (
     "artist_id", "id", "name", "popularity", "duration_ms", "explicit", "artists", "id_artists",
     "release_date", "danceability", "energy", "key", "loudness", "mode", "valence", "tempo",

@@ -66,3 +66,13 @@ def test_publish_marts_stores_each_mart(spark, sf_dir):
 
 def test_genre_share_matches_duckdb_sql(spark, sf_dir, duck):
     assert_same_rows(marts.genre_share_by_decade(spark, sf_dir), duck, marts.GENRE_SHARE_BY_DECADE_SQL)
+
+
+def test_refine_writes_silver_equal_to_duckdb_sql(spark, sf_dir, duck, tmp_path):
+    from cadenza.plans import silver
+
+    got = silver.refine_tracks_enriched(spark, sf_dir, silver_root=str(tmp_path / "silver"))
+    assert_same_rows(got, duck, silver.REFINE_TRACKS_ENRICHED_SQL)
+    first = got.count()
+    again = silver.refine_tracks_enriched(spark, sf_dir, silver_root=str(tmp_path / "silver"))
+    assert again.count() == first
