@@ -63,53 +63,105 @@ def _checkpointed(df: DataFrame, step: int, every: int) -> DataFrame:
     return df
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 4, max_steps: int = 1000) -> DataFrame:
+class SpreadArcs:
+    """Arcs whose hub sources are spread over ``salts`` sub-keys, built once for an iterative job.
+
+    Each step joins the arcs with one row per vertex (a label or a rank).  A
+    hub's arcs would all meet its row in one task; here they carry a salt,
+    and the hub's row is copied once per salt, so the hub is split over
+    ``salts`` tasks in every step.  Hubs are the vertices of degree at least
+    ``hub_degree``.
+    """
+
+    def __init__(self, edges: DataFrame, hub_degree: int = 1000, salts: int = 32):
+        arcs = both_ways(edges)
+        self.degrees = arcs.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("degree")).persist()
+        self.salts = salts
+        self.hub_degree = hub_degree
+        is_hub = F.col("degree") >= hub_degree
+        flags = self.degrees.select(F.col("v").alias("src"), is_hub.alias("__hub"))
+        from cadenza.operators.joins import lookup_join
+
+        flagged = lookup_join(arcs, flags, "src", "inner")
+        self.arcs = flagged.select(
+            "src",
+            "dst",
+            F.when(F.col("__hub"), F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0)).alias(
+                "__salt"
+            ),
+        ).persist()
+
+    def send(self, state: DataFrame, value: str) -> DataFrame:
+        """``(src, dst, value)`` for every arc, joining ``state`` (columns ``v``, ``value``) on the source."""
+        copies = state.join(self.degrees.select("v", "degree"), "v").select(
+            F.col("v").alias("src"),
+            value,
+            F.explode(
+                F.when(F.col("degree") >= self.hub_degree, F.sequence(F.lit(0), F.lit(self.salts - 1))).otherwise(
+                    F.array(F.lit(0))
+                )
+            ).alias("__salt"),
+        )
+        return self.arcs.join(copies, ["src", "__salt"]).drop("__salt")
+
+    def release(self) -> None:
+        self.arcs.unpersist()
+        self.degrees.unpersist()
+
+
+def connected_components(
+    edges: DataFrame, checkpoint_every: int = 4, max_steps: int = 1000, hub_degree: int = 1000
+) -> DataFrame:
     """``artist_id, component_id, component_size``; the component id is its least artist id.
 
     Min-label propagation: every vertex takes the least label among itself
     and its neighbours until no label changes.  Each step is a join of the
-    arcs with the labels and a grouped minimum, combined map-side.
+    (hub-spread) arcs with the labels and a grouped minimum, combined
+    map-side.
     """
-    arcs = both_ways(edges).persist()
-    labels = arcs.groupBy(F.col("src").alias("v")).agg(F.least(F.col("src"), F.min("dst")).alias("label"))
+    graph = SpreadArcs(edges, hub_degree)
+    labels = graph.arcs.groupBy(F.col("src").alias("v")).agg(F.least(F.col("src"), F.min("dst")).alias("label"))
     labels = _checkpointed(labels, 0, 1)
     for step in range(1, max_steps + 1):
-        offers = arcs.join(labels.withColumnRenamed("v", "src"), "src").groupBy(F.col("dst").alias("v")).agg(
-            F.min("label").alias("offer")
-        )
+        offers = graph.send(labels, "label").groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("offer"))
         updated = labels.join(offers, "v", "left").select(
-            "v", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("changed")
+            "v",
+            F.least("label", F.coalesce("offer", "label")).alias("label"),
+            (F.col("offer") < F.col("label")).alias("changed"),
         )
         updated = _checkpointed(updated, step, checkpoint_every)
         if updated.where("changed").limit(1).count() == 0:
             labels = updated.select("v", "label")
             break
         labels = updated.select("v", "label")
-    arcs.unpersist()
+    graph.release()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("v").alias("artist_id"), F.col("label").alias("component_id"), "component_size"
     )
 
 
-def collaboration_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, checkpoint_every: int = 5) -> DataFrame:
+def collaboration_rank(
+    edges: DataFrame, iterations: int = 20, damping: float = 0.85, checkpoint_every: int = 5, hub_degree: int = 1000
+) -> DataFrame:
     """``artist_id, degree, rank``: rank propagated over unweighted edges for a fixed number of steps."""
-    arcs = both_ways(edges)
-    degrees = arcs.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("degree")).persist()
+    graph = SpreadArcs(edges, hub_degree)
+    degrees = graph.degrees
     n = degrees.count()
     ranks = degrees.select("v", "degree", F.lit(1.0 / n).alias("rank"))
-    arcs = arcs.persist()
     for step in range(1, iterations + 1):
-        sent = arcs.join(ranks.withColumnRenamed("v", "src"), "src").groupBy(F.col("dst").alias("v")).agg(
-            F.sum(F.col("rank") / F.col("degree")).alias("received")
-        )
+        share = ranks.select("v", (F.col("rank") / F.col("degree")).alias("share"))
+        sent = graph.send(share, "share").groupBy(F.col("dst").alias("v")).agg(F.sum("share").alias("received"))
         ranks = degrees.join(sent, "v", "left").select(
-            "v", "degree", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("received", F.lit(0.0))).alias("rank")
+            "v",
+            "degree",
+            (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("received", F.lit(0.0))).alias("rank"),
         )
         ranks = _checkpointed(ranks, step, checkpoint_every)
-    arcs.unpersist()
-    degrees.unpersist()
-    return ranks.select(F.col("v").alias("artist_id"), "degree", "rank")
+    result = ranks.select(F.col("v").alias("artist_id"), "degree", "rank")
+    result = _checkpointed(result, 0, 1)
+    graph.release()
+    return result
 
 
 def two_hop_counts(edges: DataFrame, hub_degree: int = 256, **join_options) -> DataFrame:

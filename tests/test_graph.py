@@ -74,3 +74,15 @@ def test_two_hop_matches_brute_force(spark, sf_dir, hub_degree):
     }
     assert got == want
     assert max(d for d, _ in want.values()) >= 3, "some artists have several collaborators"
+
+
+def test_hub_spread_gives_the_same_components_and_ranks(spark, sf_dir):
+    from cadenza.operators.graph import collaboration_rank, connected_components
+
+    edges = graph.artist_collaboration_edges(spark, sf_dir)
+    a = {tuple(r) for r in connected_components(edges, hub_degree=3).collect()}
+    b = {tuple(r) for r in connected_components(edges).collect()}
+    assert a == b
+    ra = {r["artist_id"]: r["rank"] for r in collaboration_rank(edges, hub_degree=3).collect()}
+    rb = {r["artist_id"]: r["rank"] for r in collaboration_rank(edges).collect()}
+    assert ra.keys() == rb.keys() and all(math.isclose(ra[k], rb[k], rel_tol=1e-9) for k in ra)
