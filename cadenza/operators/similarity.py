@@ -1,18 +1,23 @@
-"""Artists with similar genre sets, by MinHash locality-sensitive hashing.
+"""Artists with similar genre sets, by banded MinHash locality-sensitive hashing.
 
 Many artists share exactly the same genres, so pairs are found between
 distinct genre *sets*: each set is one row carrying the number of artists
 holding it, and a pair of sets stands for every pair of their artists.  This
 keeps the output linear in the number of similar set pairs instead of
-quadratic in the size of a popular set.  Candidate pairs come from
-``MinHashLSH.approxSimilarityJoin`` over hashed set vectors; their exact
-Jaccard similarity is then recomputed from the genre arrays, so every
-reported pair is truly similar (hash collisions only cost recall).
+quadratic in the size of a popular set.
+
+Each set gets ``bands * rows`` MinHash values (the least seeded 64-bit hash
+of its genres, computed with array functions inside the row).  Two sets
+become candidates when all ``rows`` values of some band agree, which happens
+with probability 1 - (1 - J^rows)^bands for Jaccard similarity J; requiring
+several values per band keeps buckets far smaller than single-hash buckets,
+so a common genre does not gather most sets into one bucket.  Candidates are
+then checked with their exact Jaccard similarity, so every reported pair is
+truly similar; hashing only costs recall.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, MinHashLSH
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,24 +30,47 @@ def genre_sets(tokens: DataFrame) -> DataFrame:
     )
 
 
-def similar_sets(sets: DataFrame, min_similarity: float = 0.5, tables: int = 10, seed: int = 7) -> DataFrame:
+def _seeded_hash(seed: int):
+    def hash_one(g):
+        return F.xxhash64(g, F.lit(seed))
+
+    return hash_one
+
+
+def minhash_bands(sets: DataFrame, bands: int = 24, rows: int = 2) -> DataFrame:
+    """``genre_set, band, bucket``: one row per set and band."""
+    signature = F.array(*[F.array_min(F.transform("genres", _seeded_hash(seed))) for seed in range(bands * rows)])
+    keyed = sets.select("genre_set", signature.alias("sig"))
+    per_band = F.array(
+        *[
+            F.struct(F.lit(b).alias("band"), F.xxhash64(F.slice("sig", b * rows + 1, rows)).alias("bucket"))
+            for b in range(bands)
+        ]
+    )
+    return keyed.select("genre_set", F.explode(per_band).alias("b")).select("genre_set", "b.band", "b.bucket")
+
+
+def similar_sets(sets: DataFrame, min_similarity: float = 0.5, bands: int = 24, rows: int = 2) -> DataFrame:
     """Pairs of distinct genre sets with Jaccard similarity of at least ``min_similarity``.
 
     Also reports each set held by two or more artists as a pair with itself
     (similarity 1).  ``artist_pairs`` counts the artist pairs a row stands for.
     """
-    hashed = HashingTF(inputCol="genres", outputCol="vec", numFeatures=1 << 18, binary=True).transform(sets)
-    lsh = MinHashLSH(inputCol="vec", outputCol="hashes", numHashTables=tables, seed=seed).fit(hashed)
-    candidates = lsh.approxSimilarityJoin(hashed, hashed, 1.0 - min_similarity + 1e-9, distCol="distance")
-    a, b = F.col("datasetA"), F.col("datasetB")
-    inter = F.size(F.array_intersect(a["genres"], b["genres"]))
-    union = F.size(F.array_union(a["genres"], b["genres"]))
-    pairs = candidates.where(a["genre_set"] < b["genre_set"]).select(
-        a["genre_set"].alias("genre_set_a"),
-        b["genre_set"].alias("genre_set_b"),
+    keys = minhash_bands(sets.where(F.size("genres") > 0), bands, rows)
+    a_keys = keys.select(F.col("genre_set").alias("a"), "band", "bucket")
+    b_keys = keys.select(F.col("genre_set").alias("b"), "band", "bucket")
+    candidates = a_keys.join(b_keys, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    left = sets.select(F.col("genre_set").alias("a"), F.col("genres").alias("ga"), F.col("nb_artists").alias("artists_a"))
+    right = sets.select(F.col("genre_set").alias("b"), F.col("genres").alias("gb"), F.col("nb_artists").alias("artists_b"))
+    scored = candidates.join(left, "a").join(right, "b")
+    inter = F.size(F.array_intersect("ga", "gb"))
+    union = F.size(F.array_union("ga", "gb"))
+    pairs = scored.select(
+        F.col("a").alias("genre_set_a"),
+        F.col("b").alias("genre_set_b"),
         (inter / union).alias("similarity"),
-        a["nb_artists"].alias("artists_a"),
-        b["nb_artists"].alias("artists_b"),
+        "artists_a",
+        "artists_b",
     ).where(F.col("similarity") >= min_similarity)
     pairs = pairs.withColumn("artist_pairs", F.col("artists_a") * F.col("artists_b"))
     same = sets.where(F.col("nb_artists") >= 2).select(
