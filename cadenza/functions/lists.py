@@ -29,3 +29,16 @@ def parse_list(c: Column | str, drop_empty: bool = False, strict: bool = False)
     if drop_empty:
         return F.filter(items, lambda x: x != F.lit(""))
     return items
+
+
+def ordered_pairs(items: str, first: str, second: str) -> Column:
+    """Every two positions i < j of a sorted array as structs (``first``, ``second``), built inside the row."""
+    return F.flatten(
+        F.transform(
+            F.sequence(F.lit(1), F.size(items) - 1),
+            lambda i: F.transform(
+                F.sequence(i + 1, F.size(items)),
+                lambda j: F.struct(F.element_at(items, i).alias(first), F.element_at(items, j).alias(second)),
+            ),
+        )
+    )

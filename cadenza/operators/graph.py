@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.functions.lists import parse_list
+from cadenza.functions.lists import ordered_pairs, parse_list
 from cadenza.sources.tables import ensure_checkpoint_dir
 
 
@@ -32,17 +32,7 @@ def credit_sets(tracks: DataFrame) -> DataFrame:
 def collaboration_edges(tracks: DataFrame) -> DataFrame:
     """``artist_a < artist_b`` with the number of distinct tracks crediting both."""
     sets = credit_sets(tracks).where(F.size("artists") >= 2)
-    pairs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), F.size("artists") - 1),
-            lambda i: F.transform(
-                F.sequence(i + 1, F.size("artists")),
-                lambda j: F.struct(
-                    F.element_at("artists", i).alias("artist_a"), F.element_at("artists", j).alias("artist_b")
-                ),
-            ),
-        )
-    )
+    pairs = ordered_pairs("artists", "artist_a", "artist_b")
     edges = sets.select("id", F.explode(pairs).alias("e")).select("id", "e.artist_a", "e.artist_b")
     # A track's pairs are distinct, so counting rows counts distinct tracks when ids are unique
     # (current tracks); repeated ids are collapsed first otherwise.

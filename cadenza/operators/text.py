@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.functions.lists import ordered_pairs
 from cadenza.functions.text import normalised
 from cadenza.operators.graph import artist_set
 
@@ -39,15 +40,7 @@ def name_collisions(artists: DataFrame) -> DataFrame:
 def genre_pairs(tokens: DataFrame, min_artists: int = 5) -> DataFrame:
     """Pairs of different genres listed on the same artist ids, shared by ``min_artists`` ids or more."""
     per_artist = tokens.groupBy("id").agg(F.array_sort(F.collect_set("genre")).alias("g"))
-    pairs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), F.size("g") - 1),
-            lambda i: F.transform(
-                F.sequence(i + 1, F.size("g")),
-                lambda j: F.struct(F.element_at("g", i).alias("genre_a"), F.element_at("g", j).alias("genre_b")),
-            ),
-        )
-    )
+    pairs = ordered_pairs("g", "genre_a", "genre_b")
     exploded = per_artist.where(F.size("g") >= 2).select("id", F.explode(pairs).alias("p"))
     counted = exploded.groupBy("p.genre_a", "p.genre_b").agg(F.count(F.lit(1)).alias("nb_artists"))
     return counted.where(F.col("nb_artists") >= min_artists)
