@@ -319,3 +319,41 @@ def genre_share_by_decade(spark: SparkSession, tables_dir: str, min_decade: int
     return counts.join(F.broadcast(totals), "decade").select(
         "decade", "genre", "nb_rows", (F.col("nb_rows") / F.col("__total")).alias("share")
     )
+
+
+FOLLOWERS_VS_POPULARITY_SQL = f"""
+WITH {SILVER_CTE}
+SELECT decade, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_pop(artist_followers) > 0 AND var_pop(popularity) > 0
+            THEN corr(artist_followers, popularity) END AS correlation,
+       CASE WHEN count(*) >= 2 AND var_pop(log10(1 + artist_followers)) > 0 AND var_pop(popularity) > 0
+            THEN corr(log10(1 + artist_followers), popularity) END AS log_correlation
+FROM silver WHERE decade >= 1920 AND artist_followers IS NOT NULL
+GROUP BY decade
+"""
+
+
+def followers_vs_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per decade, how artist followers move with the popularity of the credit rows crediting them.
+
+    Followers are heavy-tailed, so the correlation is also given on
+    log10(1 + followers).  Credit rows weigh as in the marts.
+    """
+    rows = silver_rows(spark, tables_dir).where(
+        (F.col("decade") >= 1920) & F.col("artist_followers").isNotNull()
+    ).select("decade", "popularity", "artist_followers", F.log10(F.col("artist_followers") + 1).alias("log_followers"))
+    stats = rows.groupBy("decade").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.corr("artist_followers", "popularity").alias("__r"),
+        F.corr("log_followers", "popularity").alias("__lr"),
+        F.var_pop("artist_followers").alias("__vf"),
+        F.var_pop("log_followers").alias("__vl"),
+        F.var_pop("popularity").alias("__vp"),
+    )
+    ok = (F.col("n") >= 2) & (F.col("__vp") > 0)
+    return stats.select(
+        "decade",
+        "n",
+        F.when(ok & (F.col("__vf") > 0), F.col("__r")).alias("correlation"),
+        F.when(ok & (F.col("__vl") > 0), F.col("__lr")).alias("log_correlation"),
+    )

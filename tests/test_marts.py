@@ -76,3 +76,7 @@ def test_refine_writes_silver_equal_to_duckdb_sql(spark, sf_dir, duck, tmp_path)
     first = got.count()
     again = silver.refine_tracks_enriched(spark, sf_dir, silver_root=str(tmp_path / "silver"))
     assert again.count() == first
+
+
+def test_followers_vs_popularity_matches_duckdb_sql(spark, sf_dir, duck):
+    assert_same_rows(marts.followers_vs_popularity(spark, sf_dir), duck, marts.FOLLOWERS_VS_POPULARITY_SQL, rel=1e-7)
