@@ -10,11 +10,11 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators.credits import attach_artists, split_credits
-from cadenza.operators.quality import is_valid, valid_rows
+from cadenza.operators.quality import valid_rows, validation_audit
 from cadenza.operators.ranking import rank_within
 from cadenza.operators.typed import cast_tracks
 from cadenza.plans.quality import VALID_TRACKS_CTE, list_items_sql
@@ -130,17 +130,14 @@ def refine(
 ) -> DataFrame:
     """Validate, enrich and write silver for ``run_date``, replacing that date; returns what was written.
 
-    The counts before and after validation are observed while the rows are
-    read for the job itself (``DataFrame.observe``), so logging them costs no
-    extra pass over the tracks; the silver write replaces the run date's
+    The counts before and after validation come from one aggregation over
+    the columns the rules read; the silver write replaces the run date's
     partition only.
     """
-    counts = Observation("tracks validation")
-    observed = tracks.observe(counts, F.count(F.lit(1)).alias("rows_in"), F.count_if(is_valid()).alias("rows_kept"))
-    silver = enrich(observed, artists, run_date=run_date)
-    write_layer(silver, silver_root, num_files=num_files, replace="dates")
-    seen = counts.get
+    seen = validation_audit(tracks).first()
     log.info("tracks before validation: %d, after: %d", seen["rows_in"], seen["rows_kept"])
+    silver = enrich(tracks, artists, run_date=run_date)
+    write_layer(silver, silver_root, num_files=num_files, replace="dates")
     return read_layer(tracks.sparkSession, silver_root, run_date).select(*SILVER_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -216,13 +216,15 @@ def _export_day_batch(out: str, delay: dt.timedelta):
         rows = batch.where(F.col("exported_at").isNotNull())
         micros = F.unix_micros("exported_at")
         late = micros < F.lit(previous) if previous is not None else F.lit(False)
-        newest_seen = Observation(f"newest export {batch_id}")
         marked = rows.select(
             days_since_epoch("exported_at").alias("window_start"), "id", late.alias("dropped"), micros.alias("t")
-        ).observe(newest_seen, F.max("t").alias("newest"))
-        events = marked.groupBy("window_start", "dropped", "id").agg(F.count(F.lit(1)).alias("n"))
-        events_writer(events, batch_id)
-        newest = newest_seen.get["newest"]
+        ).persist()
+        try:
+            events = marked.groupBy("window_start", "dropped", "id").agg(F.count(F.lit(1)).alias("n"))
+            events_writer(events, batch_id)
+            newest = marked.agg(F.max("t")).first()[0]
+        finally:
+            marked.unpersist()
         candidate = newest - delay_micros if newest is not None else None
         mark = max([m for m in (previous, candidate) if m is not None], default=None)
         mark_writer(spark.createDataFrame([(mark,)], "watermark bigint"), batch_id)
@@ -238,9 +240,7 @@ def start_export_day_counts(
 
     The watermark after each batch is the greatest export time seen minus
     ``delay``; it is stored per batch next to the counts, so a restarted
-    batch recomputes exactly the same decision.  The batch's greatest export
-    time is observed while its counts are written, so each batch reads its
-    rows once.
+    batch recomputes exactly the same decision.
     """
     return _start(tracks.writeStream.foreachBatch(_export_day_batch(out, delay)), checkpoint, available_now)
 

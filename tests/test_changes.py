@@ -35,6 +35,7 @@ def test_small_feed_by_hand(spark):
     import datetime as dt
 
     t = dt.datetime
+    # Made-up artists and changes for the test.
     artists = spark.createDataFrame(
         [("a1", 10.0, "['pop']", "Alpha", 50), ("a1", 5.0, "['old']", "Alpha old", 40), ("a2", 1.0, None, "Beta", 1)],
         "id string, followers double, genres string, name string, popularity int",
