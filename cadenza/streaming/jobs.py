@@ -21,7 +21,7 @@ from cadenza.operators.quality import valid_rows
 from cadenza.operators.typed import cast_tracks
 from cadenza.operators.versions import VERSION_KEYS
 from cadenza.sources import csv_lines
-from cadenza.streaming.sinks import changelog_writer, last_snapshot, latest_per_key, read_changelog
+from cadenza.streaming.sinks import changelog_writer, last_snapshot, read_changelog, read_latest
 
 
 def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -81,7 +81,7 @@ def start_credit_counts(tracks: DataFrame, out: str, checkpoint: str, available_
 
 def credit_counts_result(spark: SparkSession, out: str) -> DataFrame:
     """Per artist id: credit rows and distinct credited tracks."""
-    pairs = latest_per_key(read_changelog(spark, out), ["artist_id", "id"])
+    pairs = read_latest(spark, out, ["artist_id", "id"])
     return pairs.groupBy("artist_id").agg(
         F.sum("nb_credits").cast("bigint").alias("nb_credits"), F.count(F.lit(1)).alias("nb_tracks")
     )
@@ -101,7 +101,7 @@ def start_current_tracks(tracks: DataFrame, out: str, checkpoint: str, available
 
 
 def current_tracks_result(spark: SparkSession, out: str) -> DataFrame:
-    best = latest_per_key(read_changelog(spark, out), ["id"])
+    best = read_latest(spark, out, ["id"])
     return best.select("id", *[F.col(f"v.{c}").alias(c) for c in CURRENT_COLUMNS if c != "id"])
 
 
@@ -120,7 +120,7 @@ def start_artist_changes(changes: DataFrame, out: str, checkpoint: str, availabl
 
 def artist_changes_result(spark: SparkSession, artists: DataFrame, out: str) -> DataFrame:
     """The starting artist table merged with the streamed change state."""
-    streamed = latest_per_key(read_changelog(spark, out), ["artist_id"])
+    streamed = read_latest(spark, out, ["artist_id"])
     start = change_ops.artist_state(change_ops.starting_events(artists))
     merged = start.unionByName(streamed).groupBy("artist_id").agg(*change_ops.merge_columns())
     return change_ops.present_artists(merged)
