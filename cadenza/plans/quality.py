@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.functions.dates import delivery_date
 from cadenza.operators import credits as credit_ops
 from cadenza.operators import quality as quality_ops
 from cadenza.operators.typed import TYPED_COLUMNS, cast_tracks
@@ -284,7 +283,3 @@ def duplicate_artist_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .where(F.col("nb_rows") >= 2)
     )
-
-
-def with_delivery_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("delivery_date", delivery_date())
