@@ -58,15 +58,19 @@ def lookup_join(
     hot_share: float = 0.001,
     salts: int = 64,
     sample_fraction: float = 0.01,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` on the column ``key`` present in both.
 
     ``broadcast_max_rows`` defaults to the session setting
     ``spark.cadenza.lookup.broadcastMaxRows`` (1,000,000 when unset).
+    ``lookup_rows`` is a known upper bound of the lookup's row count; when
+    given, the lookup is not counted again.
     """
     if broadcast_max_rows is None:
         broadcast_max_rows = int(facts.sparkSession.conf.get(BROADCAST_ROWS_SETTING, "1000000"))
-    if lookup.count() <= broadcast_max_rows:
+    rows = lookup.count() if lookup_rows is None else lookup_rows
+    if rows <= broadcast_max_rows:
         return facts.join(F.broadcast(lookup), key, how)
     if facts.isStreaming:
         return facts.join(lookup, key, how)

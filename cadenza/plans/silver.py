@@ -102,6 +102,9 @@ def enrich(
     ``rank`` adds ``rank_in_decade``; ``run_date`` replaces the delivery
     date in ``year, month, day`` (``None`` keeps each row's own).
     """
+    if "lookup_rows" not in join_options:
+        # Both joins below look up at most one row per artist row: count the artist table once.
+        join_options = {**join_options, "lookup_rows": artists.count()}
     rows = credit_rows(tracks, artists, **join_options)
     if rank:
         histogram = rank_histogram(tracks, artists, **join_options)
