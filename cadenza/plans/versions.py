@@ -167,9 +167,40 @@ def merged_days(spark: SparkSession, table_root: str) -> set:
     }
 
 
+def _newest_snapshot(spark: SparkSession, table_root: str):
+    from pyspark.errors import AnalysisException
+
+    try:
+        snapshots = spark.read.parquet(f"{table_root}_compacted")
+    except AnalysisException:
+        return None, None
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    return snapshots.where(F.col("upto") == F.lit(upto)).drop("upto"), upto
+
+
 def current_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current-tracks table: the greatest version per id over every merged day."""
-    return version_ops.latest_versions(spark.read.parquet(table_root).drop("merged_day"))
+    """The current-tracks table: the greatest version per id over the newest snapshot and later merged days."""
+    days = spark.read.parquet(table_root)
+    snapshot, upto = _newest_snapshot(spark, table_root)
+    if upto is not None:
+        days = days.where(F.col("merged_day") > F.lit(upto))
+        return version_ops.latest_versions(snapshot.unionByName(days.drop("merged_day")))
+    return version_ops.latest_versions(days.drop("merged_day"))
+
+
+def compact_current(spark: SparkSession, table_root: str) -> str | None:
+    """Fold every merged day into ``<table_root>_compacted/upto=<last day>``; returns that day.
+
+    Day folders stay (they record which dates were merged); readers skip
+    those up to the snapshot by their partition value.
+    """
+    done = sorted(merged_days(spark, table_root))
+    if not done:
+        return None
+    last = done[-1]
+    current = current_table(spark, table_root)
+    current.write.mode("overwrite").parquet(f"{table_root}_compacted/upto={last}")
+    return last
 
 
 def merge_delivery(spark: SparkSession, day_rows: DataFrame, table_root: str, day: str) -> bool:

@@ -60,3 +60,25 @@ def test_current_valid_tracks_match_duckdb_sql(spark, sf_dir, duck):
 
 def test_current_tracks_match_duckdb_sql(spark, sf_dir, duck):
     assert_same_rows(versions.current_tracks(spark, sf_dir), duck, versions.CURRENT_TRACKS_SQL)
+
+
+def test_merge_day_by_day_with_compaction(spark, sf_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from cadenza.functions.dates import delivery_date
+    from cadenza.sources.tables import read_table
+
+    keys = ["id", "exported_at", "year", "month", "day"]
+    root = str(tmp_path / "current")
+    tracks = read_table(spark, sf_dir, "tracks").select(*versions.MERGE_COLUMNS).withColumn("__d", delivery_date())
+    days = [r["__d"] for r in tracks.select("__d").distinct().orderBy("__d").collect()]
+    for i, d in enumerate(days):
+        versions.merge_delivery(spark, tracks.where(F.col("__d") == F.lit(d)).drop("__d"), root, d.isoformat())
+        if i in (len(days) // 3, 2 * len(days) // 3):
+            assert versions.compact_current(spark, root) == d.isoformat()
+    assert not versions.merge_delivery(spark, tracks.where(F.col("__d") == F.lit(days[0])).drop("__d"), root, days[0].isoformat())
+    got = versions.current_table(spark, root).select(*keys)
+    from collections import Counter
+
+    want = versions.current_tracks(spark, sf_dir).select(*keys)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
