@@ -104,3 +104,12 @@ def test_histogram_from_artist_copies_equals_counted_histogram(spark, odd_dir):
     rows = silver.credit_rows(tracks, artists)
     counted = rows.groupBy("decade", "popularity").agg(F.count(F.lit(1)).alias("__n"))
     assert bag(silver.rank_histogram(tracks, artists)) == bag(counted)
+
+
+def test_lookup_join_broadcasts_within_the_bound_and_salts_beyond(spark, sf_dir):
+    credits = _credits(spark, sf_dir)
+    artists = read_table(spark, sf_dir, "artists")
+    small = plan_of(attach_artists(credits, artists))
+    assert "BroadcastHashJoin" in small and "__salt" not in small
+    large = plan_of(attach_artists(credits, artists, broadcast_max_rows=0, hot_share=0.01, sample_fraction=1.0))
+    assert "__salt" in large
