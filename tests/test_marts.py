@@ -80,3 +80,19 @@ def test_refine_writes_silver_equal_to_duckdb_sql(spark, sf_dir, duck, tmp_path)
 
 def test_followers_vs_popularity_matches_duckdb_sql(spark, sf_dir, duck):
     assert_same_rows(marts.followers_vs_popularity(spark, sf_dir), duck, marts.FOLLOWERS_VS_POPULARITY_SQL, rel=1e-7)
+
+
+def test_refine_delivery_day_replaces_only_its_partition(spark, sf_dir, tmp_path):
+    import datetime as dt
+
+    from cadenza.plans import silver
+    from cadenza.sources.layers import read_layer
+
+    root = str(tmp_path / "silver_days")
+    first = silver.refine_delivery_day(spark, sf_dir, dt.date(2026, 9, 1), silver_root=root).count()
+    second = silver.refine_delivery_day(spark, sf_dir, dt.date(2026, 9, 2), silver_root=root).count()
+    again = silver.refine_delivery_day(spark, sf_dir, dt.date(2026, 9, 1), silver_root=root).count()
+    assert first > 0 and second > 0 and again == first
+    per_day = {r["day"]: r["count"] for r in read_layer(spark, root).groupBy("day").count().collect()}
+    assert per_day == {1: first, 2: second}
+    assert silver.refine_delivery_day(spark, sf_dir, dt.date(2020, 1, 1), silver_root=root).count() == 0
