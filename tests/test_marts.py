@@ -96,3 +96,17 @@ def test_refine_delivery_day_replaces_only_its_partition(spark, sf_dir, tmp_path
     per_day = {r["day"]: r["count"] for r in read_layer(spark, root).groupBy("day").count().collect()}
     assert per_day == {1: first, 2: second}
     assert silver.refine_delivery_day(spark, sf_dir, dt.date(2020, 1, 1), silver_root=root).count() == 0
+
+
+def test_published_tables_hold_each_marts_rows(spark, sf_dir):
+    from collections import Counter
+
+    marts.publish_marts(spark, sf_dir, database="test_marts_rows")
+    for name, query in [
+        ("dm_audio_by_decade", marts.dm_audio_by_decade),
+        ("dm_top_tracks", marts.dm_top_tracks),
+        ("dm_genre_popularity", marts.dm_genre_popularity),
+        ("dm_top_artists", marts.dm_top_artists),
+    ]:
+        stored = spark.table(f"test_marts_rows.{name}")
+        assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, query(spark, sf_dir).collect())), name
