@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The five tables of the catalogue workload.
 CATALOGUE_TABLES = ("tracks", "artists", "artist_changes", "breweries", "track_files")
@@ -29,20 +29,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared folder for checkpoints and intermediate tables (``spark.checkpoint.dir``).
 
     Jobs that cut lineage or need a scratch location write there, never to a
-    machine-local folder, so the files survive the loss of an executor.  Only
-    a local-mode session without the setting gets a folder of its own.
+    machine-local folder, so the files survive the loss of an executor.  A
+    session without the setting uses a folder of its warehouse, which the
+    driver and all executors share as well.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no cluster folder; give it its own checkpoint folder.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cadenza-checkpoints-"))
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for the session")
-    return path.rstrip("/")
+    return (path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints").rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -55,3 +50,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     path = shared_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{path}/rdd")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet to the shared folder and read back.
+
+    Later steps read the table instead of computing it again, and a lost
+    executor costs no more than the tasks it was running.  The table stays
+    until the shared folder is cleaned, since the result may be read lazily.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_enough(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcasting if it has at most ``max_rows`` rows; else as it is, for a shuffled join."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
