@@ -11,21 +11,9 @@ from pyspark.sql import functions as F
 CATALOGUE_TABLES = ("tracks", "artists", "artist_changes", "breweries", "track_files")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one input table stored as ``<tables_dir>/<name>.parquet``.
-
-    When the files split into fewer scan tasks than the cluster has cores
-    (a few large row groups), ``spread`` deals the rows round-robin over one
-    partition per core so the row-heavy work that follows runs in parallel.
-    Filters and column pruning still reach the scan through the exchange.
-    With many files, as at scale, nothing is added.
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One input table stored as ``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def shared_dir(spark: SparkSession) -> str:
