@@ -4,16 +4,19 @@ A byte goes if it lies in a ``WINDOW``-byte string that also starts earlier:
 in a document with a smaller id, or further up in the same document.
 
 The method is prefix-free parsing.  Rolling-hash triggers cut every text into
-overlapping phrases: a position is a trigger when its 24-byte hash is the
+overlapping phrases: a position is a trigger when its 16-byte hash is the
 least within some window, so every window has one, and equal windows have the
 same.  All windows with the same trigger make a phrase.
 
 1. The phrases of the corpus are parsed into a dictionary: of equal phrases,
    only the first is looked at again, and the others are repeated entirely.
    Text that is copied often therefore costs little.
-2. Different phrases can only share a window if they share the trigger.  Only
-   the suffixes of such dictionary phrases are ranked, on their first
-   ``WINDOW`` bytes; equal ones are put in corpus order.
+2. Different phrases can only share a window if they share the trigger.  Such
+   phrases are cut into blocks of neighbouring windows, placed by the trigger,
+   and these can only share a window if they share the bytes common to all
+   windows of the block.
+3. Only the suffixes of the dictionary that start in such blocks are ranked,
+   on their first ``WINDOW`` bytes; equal ones are put in corpus order.
 
 Before each shuffle every task leaves out what it can settle by itself, so a
 passage found in very many documents reaches the shuffle once for each batch
@@ -30,10 +33,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.batches import Texts, mix, range_hashes, slices
-from cadenza.sources.tables import read_table, stored
+from cadenza.sources.tables import read_table, small_enough, stored
 
 WINDOW = 100
-TRIGGER = 24
+TRIGGER = 16
+BLOCK = 8
+# Ids with more than one text that are broadcast; beyond that they are joined by a shuffle.
+MAX_TWINS = 1_000_000
 _ODD = np.random.default_rng(77).integers(1, 2**63, size=8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 # What is known of a phrase when it leaves its task.
@@ -41,21 +47,22 @@ OPEN, CHECK, COVERED, MARKER = 0, 1, 2, 3
 
 
 def trigger_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the ``TRIGGER`` = 24 bytes from every position on, built from runs of 1, 2, 4, 8 and 16."""
-    h, runs = _BYTES[data], {}
-    for k, length in enumerate((1, 2, 4, 8)):
-        h = h[:-length] * _ODD[k] + h[length:]
+    """A hash of the ``TRIGGER`` bytes from every position on, built from runs of half the length."""
+    h, length = _BYTES[data], 1
+    while length < TRIGGER:
+        h = h[:-length] * _ODD[length.bit_length()] + h[length:]
         h ^= h >> np.uint64(31)
-        runs[2 * length] = h
-    return mix(runs[16][: len(runs[8]) - 16] * _ODD[5] + runs[8][16:])
+        length *= 2
+    return mix(h)
 
 
 def phrases(t: Texts) -> tuple[np.ndarray, ...]:
-    """(document, first window, number of windows, trigger hash, phrase hash) of the phrases of a slice.
+    """(document, first window, number of windows, trigger place, trigger hash, phrase hash) of the phrases of a slice.
 
-    Windows are counted by their first byte, from the start of the slice.
+    Windows are counted by their first byte, from the start of the slice;
+    the trigger from the first window.
     """
-    none = tuple(np.zeros(0, dtype=k) for k in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+    none = tuple(np.zeros(0, dtype=k) for k in (np.int64, np.int64, np.int64, np.int64, np.uint64, np.uint64))
     if len(t.data) < WINDOW:
         return none
     hashes = trigger_hashes(t.data)
@@ -82,13 +89,13 @@ def phrases(t: Texts) -> tuple[np.ndarray, ...]:
     count = np.diff(np.r_[first, len(start)])
     begin = start[first]
     doc = np.searchsorted(t.offsets, begin, side="right") - 1
-    return doc, begin, count, hashes[trigger[begin]], range_hashes(t.data, begin, begin + count + WINDOW - 1)
+    return doc, begin, count, trigger[begin] - begin, hashes[trigger[begin]], range_hashes(t.data, begin, begin + count + WINDOW - 1)
 
 
 def _ranks(batch: pa.RecordBatch) -> np.ndarray:
-    """Corpus order of the rows of a batch by id, then text hash; equal for repeated rows."""
+    """Corpus order of the rows of a batch by id and twin; equal for repeated rows."""
     ids = batch["doc_id"].fill_null(-(2**63)).to_numpy(zero_copy_only=False)
-    keys = np.rec.fromarrays([ids, batch["text_hash"].to_numpy(zero_copy_only=False)])
+    keys = np.rec.fromarrays([ids, batch["twin"].to_numpy(zero_copy_only=False)])
     return np.unique(keys, return_inverse=True)[1].ravel()
 
 
@@ -102,126 +109,164 @@ def _runs(row: np.ndarray, start: np.ndarray, count: np.ndarray) -> tuple[np.nda
     return row[first], start[first], np.add.reduceat(count, first)
 
 
-def _rows(batch: pa.RecordBatch, kind: int, row: np.ndarray, start: np.ndarray, count: np.ndarray, a=None, b=None) -> pa.RecordBatch:
+def _rows(batch: pa.RecordBatch, kind: int, row, start, count, at=None, a=None, b=None) -> pa.RecordBatch:
     """Result rows; those that compete with no others get keys that spread them evenly."""
     if a is None:
-        a = mix(row.astype(np.uint64) * _ODD[6] + start.astype(np.uint64) + batch["text_hash"].to_numpy(zero_copy_only=False).view(np.uint64)[row])
-        b = np.zeros(len(a), dtype=np.uint64)
+        ids = batch["doc_id"].fill_null(0).to_numpy(zero_copy_only=False).astype(np.uint64)[row]
+        a, b = mix(ids * _ODD[6] + start.astype(np.uint64)), np.zeros(len(row), dtype=np.uint64)
     columns = [
-        pa.array(a.astype(np.uint64).view(np.int64)),
-        pa.array(b.astype(np.uint64).view(np.int64)),
+        pa.array(a.view(np.int64)),
+        pa.array(b.view(np.int64)),
         batch["doc_id"].take(pa.array(row)),
-        batch["text_hash"].take(pa.array(row)),
+        batch["twin"].take(pa.array(row)),
         pa.array(start.astype(np.int64)),
         pa.array(count.astype(np.int64)),
+        pa.array((np.zeros(len(row)) if at is None else at).astype(np.int32)),
         pa.array(np.full(len(row), kind, dtype=np.int32)),
     ]
-    return pa.RecordBatch.from_arrays(columns, ["a", "b", "doc_id", "text_hash", "start", "n", "kind"])
+    return pa.RecordBatch.from_arrays(columns, ["a", "b", "doc_id", "twin", "start", "n", "at", "kind"])
 
 
-ROWS = "a bigint, b bigint, doc_id bigint, text_hash bigint, start bigint, n bigint, kind int"
+ROWS = "a bigint, b bigint, doc_id bigint, twin bigint, start bigint, n bigint, at int, kind int"
 
 
-def _settle(batch: pa.RecordBatch, row, start, count, a, b, by_trigger: bool) -> Iterator[pa.RecordBatch]:
+def _settle(batch: pa.RecordBatch, row, start, count, at, a, b) -> Iterator[pa.RecordBatch]:
     """Keep the first of the equal entries of a batch; what comes later in the corpus is covered.
 
-    With ``by_trigger``, entries that differ but share ``a`` are marked to be
-    checked, and one marker for ``a`` tells the other batches.
+    Entries that differ but share ``a`` are marked to be checked, and one
+    marker for ``a`` tells the other batches.
     """
     rank = _ranks(batch)[row]
     order = np.lexsort((start, rank, b, a))
-    row, start, count, a, b, rank = (x[order] for x in (row, start, count, a, b, rank))
-    same = np.r_[False, (a[1:] == a[:-1]) & (b[1:] == b[:-1])] if len(a) else np.zeros(0, dtype=bool)
+    row, start, count, at, a, b, rank = (x[order] for x in (row, start, count, at, a, b, rank))
+    same = np.r_[False, (a[1:] == a[:-1]) & (b[1:] == b[:-1])][: len(a)]
     first = np.flatnonzero(~same)
     of = np.repeat(first, np.diff(np.r_[first, len(a)]))
     later = same & ((rank != rank[of]) | (start != start[of]))
     yield _rows(batch, COVERED, *_runs(row[later], start[later], count[later]))
-    row, start, count, a, b = (x[first] for x in (row, start, count, a, b))
-    shared = np.zeros(len(a), dtype=bool)
-    if by_trigger and len(a):
-        twin = a[1:] == a[:-1]
-        shared = np.r_[twin, False] | np.r_[False, twin]
-        yield _rows(batch, CHECK, row[shared], start[shared], count[shared])
-        heads = np.flatnonzero(shared & np.r_[True, ~twin])
-        yield _rows(batch, MARKER, row[heads], start[heads], count[heads], a[heads], b[heads])
-    yield _rows(batch, OPEN, row[~shared], start[~shared], count[~shared], a[~shared], b[~shared])
+    row, start, count, at, a, b = (x[first] for x in (row, start, count, at, a, b))
+    twin = a[1:] == a[:-1]
+    shared = (np.r_[twin, False] | np.r_[False, twin])[: len(a)]
+    yield _rows(batch, CHECK, row[shared], start[shared], count[shared], at[shared])
+    heads = np.flatnonzero(shared & np.r_[True, ~twin][: len(a)])
+    yield _rows(batch, MARKER, *(x[heads] for x in (row, start, count, at, a, b)))
+    yield _rows(batch, OPEN, *(x[~shared] for x in (row, start, count, at, a, b)))
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
         for t in slices(batch["text"]):
-            doc, begin, count, a, b = phrases(t)
-            found.append((doc + t.first, begin - t.offsets[doc], count, a, b))
+            doc, begin, *rest = phrases(t)
+            found.append((doc + t.first, begin - t.offsets[doc], *rest))
         if found:
-            yield from _settle(batch, *(np.concatenate(x) for x in zip(*found)), by_trigger=True)
+            yield from _settle(batch, *(np.concatenate(x) for x in zip(*found)))
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows of the phrases listed in ``checks``, with two hashes of their bytes."""
-    for batch in batches:
-        found = []
-        lists = batch["checks"]
-        at = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        start, count = (lists.flatten().field(k).to_numpy() for k in ("start", "n"))
-        for t in slices(batch["text"]):
-            n = len(t.offsets) - 1
-            part = slice(at[t.first], at[t.first + n])
-            doc = np.repeat(np.arange(n), np.diff(at[t.first : t.first + n + 1]))
-            doc, begin = np.repeat(doc, count[part]), np.repeat(start[part], count[part])
-            steps = np.arange(len(begin)) - np.repeat(np.cumsum(count[part]) - count[part], count[part])
-            place = begin + steps + t.offsets[doc]
-            half = place + WINDOW // 2
-            whole = range_hashes(t.data, place, place + WINDOW)
-            halves = mix(range_hashes(t.data, place, half) * _ODD[6] + range_hashes(t.data, half, place + WINDOW))
-            found.append((doc + t.first, begin + steps, np.ones(len(doc), dtype=np.int64), whole, halves))
-        if found:
-            yield from _settle(batch, *(np.concatenate(x) for x in zip(*found)), by_trigger=False)
+def _blocks(t: Texts, doc, start, count, at) -> tuple[np.ndarray, ...]:
+    """The listed phrases cut into blocks of windows, with hashes of the common bytes and of all bytes.
+
+    Blocks are counted from the trigger, so equal windows stand at the same
+    place of their blocks, even where a phrase has only a part of a block.
+    """
+    last, first = (at - count + 1) // BLOCK, at // BLOCK
+    n = first - last + 1
+    phrase = np.repeat(np.arange(len(n)), n)
+    block = last[phrase] + np.arange(len(phrase)) - np.repeat(np.cumsum(n) - n, n)
+    trigger = (start + at)[phrase]
+    nearest = trigger - BLOCK * block
+    begin = np.maximum(start[phrase], nearest - BLOCK + 1)
+    end = np.minimum((start + count)[phrase] - 1, nearest)
+    doc = doc[phrase]
+    base = t.offsets[doc]
+    common = range_hashes(t.data, base + nearest, base + nearest - BLOCK + 1 + WINDOW)
+    return doc, begin, end - begin + 1, np.zeros(len(doc), dtype=np.int64), common, range_hashes(t.data, base + begin, base + end + WINDOW)
+
+
+def _suffixes(t: Texts, doc, start, count, at) -> tuple[np.ndarray, ...]:
+    """The windows of the listed blocks one by one, with two hashes of their bytes."""
+    part = np.repeat(np.arange(len(count)), count)
+    begin = start[part] + np.arange(len(part)) - np.repeat(np.cumsum(count) - count, count)
+    doc = doc[part]
+    place = begin + t.offsets[doc]
+    half = place + WINDOW // 2
+    whole = range_hashes(t.data, place, place + WINDOW)
+    halves = mix(range_hashes(t.data, place, half) * _ODD[6] + range_hashes(t.data, half, place + WINDOW))
+    one = np.ones(len(doc), dtype=np.int64)
+    return doc, begin, one, one, mix(whole * _ODD[7] + halves), halves
+
+
+def _finer(cut):
+    """Cut the runs of windows in the column ``checks`` of each text by ``cut``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            lists = batch["checks"]
+            ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            listed = [lists.flatten().field(k).to_numpy() for k in ("start", "n", "at")]
+            for t in slices(batch["text"]):
+                n = len(t.offsets) - 1
+                part = slice(ends[t.first], ends[t.first + n])
+                doc = np.repeat(np.arange(n), np.diff(ends[t.first : t.first + n + 1]))
+                doc, *rest = cut(t, doc, *(x[part].astype(np.int64) for x in listed))
+                found.append((doc + t.first, *rest))
+            if found:
+                yield from _settle(batch, *(np.concatenate(x) for x in zip(*found)))
+
+    return run
+
+
+def _judged(entries: DataFrame) -> DataFrame:
+    """``doc_id, twin, marks``: runs of windows to be cut finer, and those that occur earlier.
+
+    Both kinds are in one column, so that the steps that need one or the
+    other share a single shuffle.
+    """
+    place = F.struct("doc_id", "twin", "start")
+    group, equal = Window.partitionBy("a"), Window.partitionBy("a", "b")
+    rivals = F.when(F.col("kind").isin(OPEN, MARKER), F.col("b"))
+    # The window over ``a`` comes first: its shuffle also brings equal entries together.
+    seen = entries.withColumns(
+        {"least": F.min(rivals).over(group), "most": F.max(rivals).over(group), "marked": F.max(F.col("kind")).over(group) == MARKER}
+    )
+    seen = seen.withColumn("first", F.min(F.when(F.col("kind") == OPEN, place)).over(equal))
+    state = F.when(F.col("kind") != OPEN, F.col("kind")).when(place > F.col("first"), COVERED)
+    state = state.when(F.col("marked") | (F.col("least") != F.col("most")), CHECK)
+    seen = seen.withColumn("state", state).where(F.col("state").isin(CHECK, COVERED))
+    return seen.groupBy("doc_id", "twin").agg(F.collect_list(F.struct("start", "n", "at", "state")).alias("marks"))
 
 
-def _place() -> Column:
-    return F.struct("doc_id", "text_hash", "start")
+def _with_state(state: int) -> Column:
+    return F.filter("marks", lambda m: m["state"] == state)
 
 
 def _same_document(a: DataFrame, b: DataFrame) -> Column:
-    return a["doc_id"].eqNullSafe(b["__id"]) & (a["text_hash"] == b["__hash"])
+    return a["doc_id"].eqNullSafe(b["__id"]) & (a["twin"] == b["__twin"])
 
 
 def _renamed(df: DataFrame) -> DataFrame:
-    return df.withColumnsRenamed({"doc_id": "__id", "text_hash": "__hash"})
+    return df.withColumnsRenamed({"doc_id": "__id", "twin": "__twin"})
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, removed`` for documents with repeated bytes.
+    """``doc_id, twin, removed`` for documents with repeated bytes.
 
-    ``docs`` has ``doc_id``, ``text_hash`` (64 bits, telling different texts
+    ``docs`` has ``doc_id``, ``twin`` (a number that tells different texts
     with one id apart) and ``text``.  ``removed`` lists the maximal repeated
     runs as ``start, end`` byte positions, the end exclusive.
     """
-    parsed = docs.mapInArrow(_parse, ROWS)
-    trigger, phrase = Window.partitionBy("a"), Window.partitionBy("a", "b")
-    rivals = F.when(F.col("kind").isin(OPEN, MARKER), F.col("b"))
-    seen = parsed.withColumn("first", F.min(F.when(F.col("kind") == OPEN, _place())).over(phrase)).withColumns(
-        {"least": F.min(rivals).over(trigger), "most": F.max(rivals).over(trigger), "marked": F.max(F.col("kind")).over(trigger) == MARKER}
-    )
-    state = F.when(F.col("kind") != OPEN, F.col("kind")).when(_place() > F.col("first"), COVERED)
-    state = state.when(F.col("marked") | (F.col("least") != F.col("most")), CHECK)
-    seen = seen.withColumn("state", state).where(F.col("state").isin(CHECK, COVERED))
-    run = F.struct("start", "n")
-    marks = seen.groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.when(F.col("state") == CHECK, run)).alias("checks"), F.collect_list(F.when(F.col("state") == COVERED, run)).alias("covered")
-    )
-    marks = stored(marks, "phrases")
-
-    checks = _renamed(marks.where(F.size("checks") > 0).select("doc_id", "text_hash", "checks"))
-    texts = docs.join(checks, _same_document(docs, checks)).select("doc_id", "text_hash", "text", "checks")
-    ranked = texts.mapInArrow(_suffixes, ROWS).withColumn("first", F.min(F.when(F.col("kind") == OPEN, _place())).over(phrase))
-    again = ranked.where((F.col("kind") == COVERED) | (_place() > F.col("first"))).select("doc_id", "text_hash", "start", "n")
-    known = marks.select("doc_id", "text_hash", F.inline("covered"))
-    runs = again.unionByName(known).groupBy("doc_id", "text_hash").agg(
+    marks = stored(_judged(docs.mapInArrow(_parse, ROWS)), "phrases")
+    covered = marks.select("doc_id", "twin", F.inline(_with_state(COVERED)))
+    for cut in (_blocks, _suffixes):
+        checks = _renamed(marks.select("doc_id", "twin", _with_state(CHECK).alias("checks")).where(F.size("checks") > 0))
+        texts = docs.join(checks, _same_document(docs, checks)).select("doc_id", "twin", "text", "checks")
+        marks = _judged(texts.mapInArrow(_finer(cut), ROWS))
+        covered = covered.unionByName(marks.select("doc_id", "twin", F.inline(_with_state(COVERED))))
+    runs = covered.groupBy("doc_id", "twin").agg(
         F.sort_array(F.collect_list(F.struct("start", (F.col("start") + F.col("n") + (WINDOW - 1)).alias("end")))).alias("runs")
     )
-    return runs.select("doc_id", "text_hash", _merged("runs").alias("removed"))
+    return runs.select("doc_id", "twin", _merged("runs").alias("removed"))
 
 
 def _merged(runs: str) -> Column:
@@ -249,7 +294,11 @@ def strip_repeats(docs: DataFrame) -> DataFrame:
     ``kept`` is binary, since a cut may fall inside a character.
     """
     whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    whole = whole.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    digest = F.xxhash64("text")
+    several = whole.groupBy("doc_id").agg(F.min(digest).alias("least"), F.max(digest).alias("most")).where("least < most")
+    several = small_enough(several.select(F.col("doc_id").alias("__several")), MAX_TWINS)
+    whole = whole.join(several, F.col("doc_id").eqNullSafe(F.col("__several")) & F.col("doc_id").isNotNull(), "left")
+    whole = whole.select("doc_id", F.when(F.col("__several").isNotNull() | F.col("doc_id").isNull(), digest).otherwise(0).alias("twin"), "text")
     spans = _renamed(repeated_spans(whole))
     joined = whole.join(spans, _same_document(whole, spans), "left").select("doc_id", "text", "removed")
     # What is kept lies between the end of one run and the start of the next.
