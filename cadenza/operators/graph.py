@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.lists import ordered_pairs, parse_list
+from cadenza.operators import components
 from cadenza.sources.tables import ensure_checkpoint_dir
 
 
@@ -99,35 +100,12 @@ class SpreadArcs:
         self.degrees.unpersist()
 
 
-def connected_components(
-    edges: DataFrame, checkpoint_every: int = 4, max_steps: int = 1000, hub_degree: int = 1000
-) -> DataFrame:
-    """``artist_id, component_id, component_size``; the component id is its least artist id.
-
-    Min-label propagation: every vertex takes the least label among itself
-    and its neighbours until no label changes.  Each step is a join of the
-    (hub-spread) arcs with the labels and a grouped minimum, combined
-    map-side.
-    """
-    graph = SpreadArcs(edges, hub_degree)
-    labels = graph.arcs.groupBy(F.col("src").alias("v")).agg(F.least(F.col("src"), F.min("dst")).alias("label"))
-    labels = _checkpointed(labels, 0, 1)
-    for step in range(1, max_steps + 1):
-        offers = graph.send(labels, "label").groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("offer"))
-        updated = labels.join(offers, "v", "left").select(
-            "v",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        )
-        updated = _checkpointed(updated, step, checkpoint_every)
-        if updated.where("changed").limit(1).count() == 0:
-            labels = updated.select("v", "label")
-            break
-        labels = updated.select("v", "label")
-    graph.release()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("artist_id"), F.col("label").alias("component_id"), "component_size"
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``artist_id, component_id, component_size``; the component id is its least artist id."""
+    labels = components.connected_components(edges, "artist_a", "artist_b")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(
+        F.col("vertex").alias("artist_id"), F.col("component").alias("component_id"), "component_size"
     )
 
 

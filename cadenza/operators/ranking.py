@@ -23,24 +23,18 @@ def rank_within(
     score: str,
     out: str = "rank",
     *,
-    max_distinct: int = 1_000_000,
     histogram: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out`` = 1 + number of rows of the same ``group`` (NULL is a group) with a higher ``score``.
 
     Ties share a rank and leave a gap after them, as SQL ``rank()`` does.
-    The (group, score) histogram - counted from ``df``, or given as
+    The (group, score) histogram is counted from ``df``, or given as
     ``histogram`` with columns ``group, score, __n`` when a cheaper source
-    knows the counts - is materialised first; when it holds more than
-    ``max_distinct`` rows, a plain window rank is used instead.
+    knows the counts.  It is always broadcast: scores are whole numbers from
+    0 to 100 and years have four digits, so it has about 100,000 rows at most,
+    however many rows are ranked.
     """
-    if histogram is None:
-        histogram = df.groupBy(group, score).agg(F.count(F.lit(1)).alias("__n"))
-    hist = histogram.cache()
-    if hist.count() > max_distinct:
-        hist.unpersist()
-        w = Window.partitionBy(group).orderBy(F.col(score).desc())
-        return df.withColumn(out, F.rank().over(w).cast("int"))
+    hist = df.groupBy(group, score).agg(F.count(F.lit(1)).alias("__n")) if histogram is None else histogram
     higher = Window.partitionBy(group).orderBy(F.col(score).desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )

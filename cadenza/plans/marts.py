@@ -182,7 +182,7 @@ def dm_top_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decade_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unrounded per-decade means and credit rows over all silver rows; logged by decade."""
     profile = mart_ops.decade_profile(silver_rows(spark, tables_dir))
-    for row in profile.orderBy("decade").take(200):
+    for row in profile.orderBy("decade").collect():
         log.info("decade profile: %s", row.asDict())
     return profile
 

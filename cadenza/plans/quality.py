@@ -255,9 +255,9 @@ def release_date_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = F.col("release_date")
     shape = (
         F.when(d.isNull(), "null")
-        .when(d.rlike(r"^[0-9]{4}$"), "year")
-        .when(d.rlike(r"^[0-9]{4}-[0-9]{2}$"), "year_month")
-        .when(d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), "full")
+        .when(d.rlike(r"^[0-9]{4}\z"), "year")
+        .when(d.rlike(r"^[0-9]{4}-[0-9]{2}\z"), "year_month")
+        .when(d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), "full")
         .otherwise("other")
     )
     return tracks.groupBy(shape.alias("shape")).agg(

@@ -154,53 +154,49 @@ def top_tracks_per_decade(spark: SparkSession, tables_dir: str, n: int = 10) ->
 
 
 def merged_days(spark: SparkSession, table_root: str) -> set:
-    """Delivery dates already merged into a current-tracks table (folders with a commit marker)."""
-    import os
+    """Delivery dates already merged into a current-tracks table (folders with a commit marker), on any Hadoop file system."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{table_root}/merged_day=*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
+    return {status.getPath().getParent().getName().split("=", 1)[1] for status in found or []}
 
-    local = table_root.removeprefix("file:")
-    if not os.path.isdir(local):
-        return set()
-    return {
-        d.split("=", 1)[1]
-        for d in os.listdir(local)
-        if d.startswith("merged_day=") and os.path.exists(os.path.join(local, d, "_SUCCESS"))
-    }
 
-
-def _newest_snapshot(spark: SparkSession, table_root: str):
-    from pyspark.errors import AnalysisException
-
-    try:
-        snapshots = spark.read.parquet(f"{table_root}_compacted")
-    except AnalysisException:
-        return None, None
-    upto = snapshots.agg(F.max("upto")).first()[0]
-    return snapshots.where(F.col("upto") == F.lit(upto)).drop("upto"), upto
+def _newest_snapshot(spark: SparkSession, table_root: str) -> tuple[DataFrame | None, int, list[str]]:
+    """The newest snapshot, its number (0: none yet) and the merged days it holds."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{table_root}_folded/snapshot=*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    numbers = [int(status.getPath().getParent().getName().split("=", 1)[1]) for status in found or []]
+    if not numbers:
+        return None, 0, []
+    last = max(numbers)
+    days = [r["day"] for r in spark.read.parquet(f"{table_root}_folded/snapshot={last}").collect()]
+    return spark.read.parquet(f"{table_root}_compacted/snapshot={last}"), last, days
 
 
 def current_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current-tracks table: the greatest version per id over the newest snapshot and later merged days."""
+    """The current-tracks table: the greatest version per id over the newest snapshot and the days it does not hold."""
     days = spark.read.parquet(table_root)
-    snapshot, upto = _newest_snapshot(spark, table_root)
-    if upto is not None:
-        days = days.where(F.col("merged_day") > F.lit(upto))
+    snapshot, _, folded = _newest_snapshot(spark, table_root)
+    if snapshot is not None:
+        days = days.where(~F.col("merged_day").cast("string").isin(folded))
         return version_ops.latest_versions(snapshot.unionByName(days.drop("merged_day")))
     return version_ops.latest_versions(days.drop("merged_day"))
 
 
 def compact_current(spark: SparkSession, table_root: str) -> str | None:
-    """Fold every merged day into ``<table_root>_compacted/upto=<last day>``; returns that day.
+    """Fold every merged day into a new snapshot beside the table; returns the last of these days.
 
-    Day folders stay (they record which dates were merged); readers skip
-    those up to the snapshot by their partition value.
+    Day folders stay, since they record which dates were merged.  The list of
+    folded days is written last and makes the snapshot count, so a day that is
+    merged afterwards is read whatever its date.
     """
     done = sorted(merged_days(spark, table_root))
     if not done:
         return None
-    last = done[-1]
-    current = current_table(spark, table_root)
-    current.write.mode("overwrite").parquet(f"{table_root}_compacted/upto={last}")
-    return last
+    number = _newest_snapshot(spark, table_root)[1] + 1
+    current_table(spark, table_root).write.mode("overwrite").parquet(f"{table_root}_compacted/snapshot={number}")
+    days = spark.createDataFrame([(d,) for d in done], "day string")
+    days.write.mode("overwrite").parquet(f"{table_root}_folded/snapshot={number}")
+    return done[-1]
 
 
 def merge_delivery(spark: SparkSession, day_rows: DataFrame, table_root: str, day: str) -> bool:

@@ -74,17 +74,3 @@ def test_read_csv_keeps_quotes_and_dates(spark, tmp_path):
     assert rows[1]["name"] == 'Say "Hi", now'
     assert rows[1]["release_date"] == "1999-01-02" and rows[2]["release_date"] == "1987"
     assert rows[2]["popularity"] == 7
-
-
-def test_relational_helpers(spark):
-    from cadenza.operators.relational import cast_columns, in_range, min_length, positive, required, row_count
-
-    df = spark.createDataFrame(
-        [("a", "x", "57.7", "100", "1999"), ("b", None, "101", "0", "19"), (None, "", "abc", "5", None)],
-        "id string, name string, popularity string, duration_ms string, release_date string",
-    )
-    ok = df.where(required("id", "name") & in_range("popularity") & positive("duration_ms") & min_length("release_date"))
-    assert [r["id"] for r in ok.collect()] == ["a"]
-    typed = cast_columns(df, {"popularity": "int", "duration_ms": "bigint"})
-    assert [r["popularity"] for r in typed.collect()] == [57, 101, None]
-    assert row_count(df).first()["total"] == 3

@@ -76,13 +76,20 @@ def test_two_hop_matches_brute_force(spark, sf_dir, hub_degree):
     assert max(d for d, _ in want.values()) >= 3, "some artists have several collaborators"
 
 
-def test_hub_spread_gives_the_same_components_and_ranks(spark, sf_dir):
-    from cadenza.operators.graph import collaboration_rank, connected_components
+def test_hub_spread_gives_the_same_ranks(spark, sf_dir):
+    from cadenza.operators.graph import collaboration_rank
 
     edges = graph.artist_collaboration_edges(spark, sf_dir)
-    a = {tuple(r) for r in connected_components(edges, hub_degree=3).collect()}
-    b = {tuple(r) for r in connected_components(edges).collect()}
-    assert a == b
     ra = {r["artist_id"]: r["rank"] for r in collaboration_rank(edges, hub_degree=3).collect()}
     rb = {r["artist_id"]: r["rank"] for r in collaboration_rank(edges).collect()}
     assert ra.keys() == rb.keys() and all(math.isclose(ra[k], rb[k], rel_tol=1e-9) for k in ra)
+
+
+def test_long_path_and_star_are_one_component_each(spark):
+    from cadenza.operators.graph import connected_components
+
+    path = [(f"p{i:04d}", f"p{i + 1:04d}") for i in range(1500)]
+    star = [("s", f"t{i}") for i in range(300)]
+    edges = spark.createDataFrame(path + star, "artist_a string, artist_b string")
+    got = {(r["component_id"], r["component_size"]) for r in connected_components(edges).collect()}
+    assert got == {("p0000", 1501), ("s", 301)}

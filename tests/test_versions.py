@@ -82,3 +82,26 @@ def test_merge_day_by_day_with_compaction(spark, sf_dir, tmp_path):
 
     want = versions.current_tracks(spark, sf_dir).select(*keys)
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_day_merged_after_a_compaction_is_kept(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from cadenza.plans import versions
+    from cadenza.sources.tables import read_table
+
+    tracks = read_table(spark, small_dir, "tracks").select(*versions.MERGE_COLUMNS).where("id IS NOT NULL")
+    days = [tuple(r) for r in tracks.select("year", "month", "day").distinct().orderBy("year", "month", "day").limit(3).collect()]
+    root = str(tmp_path / "current")
+
+    def merge(y, m, d):
+        rows = tracks.where((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
+        assert versions.merge_delivery(spark, rows, root, f"{y}-{m:02d}-{d:02d}")
+        return {r["id"] for r in rows.select("id").collect()}
+
+    ids = merge(*days[0]) | merge(*days[2])
+    versions.compact_current(spark, root)
+    ids |= merge(*days[1])
+    assert {r["id"] for r in versions.current_table(spark, root).select("id").collect()} == ids
+    versions.compact_current(spark, root)
+    assert {r["id"] for r in versions.current_table(spark, root).select("id").collect()} == ids
