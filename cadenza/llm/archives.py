@@ -22,6 +22,7 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -32,7 +33,6 @@ from cadenza.sources.tables import read_table, scratch_path, stored
 
 PACKAGE_BYTES = 64 << 20
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
-FORMAT = "WARC File Format 1.1"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -90,12 +90,7 @@ def _writer(folder: str, limit: int):
         records = rows()
         while (first := next(records, None)) is not None:
             name = f"{uuid.uuid4().hex}.wacz"
-
-            def rest(first=first):
-                yield first
-                yield from records
-
-            n = _write_package(rest(), system, f"{root}/{name}", limit)
+            n = _write_package(chain([first], records), system, f"{root}/{name}", limit)
             yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "n_records": pa.array([n], pa.int64())})
 
     return run
