@@ -4,6 +4,7 @@ import contextlib
 import datetime as dt
 import io
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cadenza.operators.credits import artist_lookup, attach_artists, track_credits, unmatched_credits
@@ -58,9 +59,8 @@ def test_salted_anti_and_semi_joins(spark, sf_dir):
 def test_histogram_rank_equals_window_rank(spark, sf_dir):
     rows = silver.credit_rows(read_table(spark, sf_dir, "tracks"), read_table(spark, sf_dir, "artists"))
     rows = rows.select("id", "artist_id", "decade", "popularity")
-    assert bag(rank_within(rows, "decade", "popularity", "r")) == bag(
-        rank_within(rows, "decade", "popularity", "r", max_distinct=0)
-    )
+    by_window = F.rank().over(Window.partitionBy("decade").orderBy(F.desc("popularity"))).cast("int")
+    assert bag(rank_within(rows, "decade", "popularity", "r")) == bag(rows.withColumn("r", by_window))
 
 
 def test_silver_plan_has_no_python_and_no_cartesian(spark, sf_dir):
