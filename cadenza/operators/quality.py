@@ -18,6 +18,10 @@ from cadenza.functions.casts import lenient_integer
 RULE_ORDER = ("missing_id", "missing_name", "bad_popularity", "bad_duration", "bad_release_date")
 
 
+# The columns that the validation rules read.
+RULE_COLUMNS = ("id", "name", "popularity", "duration_ms", "release_date")
+
+
 def rule_failures() -> list[tuple[str, Column]]:
     """(rule name, predicate true when the row fails the rule), in checking order."""
     popularity = lenient_integer("popularity", "int")

@@ -10,6 +10,9 @@ from cadenza.functions.casts import lenient_double, lenient_integer
 from cadenza.functions.dates import decade, release_year
 
 
+AUDIO_COLUMNS = ("danceability", "energy", "tempo")
+
+
 def _double(df: DataFrame, name: str):
     if isinstance(df.schema[name].dataType, StringType):
         return lenient_double(name)
@@ -17,7 +20,7 @@ def _double(df: DataFrame, name: str):
 
 
 def cast_tracks(df: DataFrame) -> DataFrame:
-    """Type popularity (int), duration_ms (bigint) and the audio features (double).
+    """Type popularity (int), duration_ms (bigint) and those audio features present (double).
 
     Text that does not read as a number becomes NULL; release_year is the
     first four characters of release_date read leniently and decade is the
@@ -27,9 +30,7 @@ def cast_tracks(df: DataFrame) -> DataFrame:
         {
             "popularity": lenient_integer("popularity", "int"),
             "duration_ms": lenient_integer("duration_ms", "bigint"),
-            "danceability": _double(df, "danceability"),
-            "energy": _double(df, "energy"),
-            "tempo": _double(df, "tempo"),
+            **{c: _double(df, c) for c in AUDIO_COLUMNS if c in df.columns},
         }
     ).withColumn("release_year", release_year("release_date")).withColumn("decade", decade("release_year"))
 

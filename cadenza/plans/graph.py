@@ -22,7 +22,7 @@ GROUP BY 1, 2
 
 
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph_ops.collaboration_edges(current_valid(read_table(spark, tables_dir, "tracks")))
+    return graph_ops.collaboration_edges(current_valid(read_table(spark, tables_dir, "tracks"), ("id", "id_artists")))
 
 
 def artist_collaboration_edges(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from cadenza.functions.casts import lenient_integer
 from cadenza.plans.quality import lenient_int_sql
 from cadenza.sources import csv_lines
-from cadenza.sources.catalog import ensure_database, write_table
-from cadenza.sources.layers import read_layer, stamp_date, write_layer
-from cadenza.sources.tables import read_table, scratch_path, shared_dir
+from cadenza.sources.catalog import write_table
+from cadenza.sources.layers import read_layer, write_date
+from cadenza.sources.tables import read_table, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -57,12 +57,11 @@ def ingest(
     classified = csv_lines.classify_lines(track_lines).persist()
     try:
         considered = classified.where(F.col("status") != "skipped").count()
-        raw_tracks = stamp_date(csv_lines.parse_lines(classified).drop("file", "line_no"), run_date)
-        write_layer(raw_tracks, f"{raw_root}/tracks", replace="dates")
-        write_layer(stamp_date(csv_lines.malformed_lines(classified), run_date), f"{raw_root}/quarantine/track_lines")
+        write_date(csv_lines.parse_lines(classified).drop("file", "line_no"), f"{raw_root}/tracks", run_date)
+        write_date(csv_lines.malformed_lines(classified), f"{raw_root}/quarantine/track_lines", run_date)
     finally:
         classified.unpersist()
-    write_layer(stamp_date(artists, run_date), f"{raw_root}/artists", replace="dates")
+    write_date(artists, f"{raw_root}/artists", run_date)
     artists_read = artists.count()
     tracks_written = read_layer(spark, f"{raw_root}/tracks", run_date).count()
     artists_written = read_layer(spark, f"{raw_root}/artists", run_date).count()
@@ -79,8 +78,8 @@ def ingest(
 
 def land_sources(tracks: DataFrame, artists: DataFrame, raw_root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> None:
     """Land already-read sources (e.g. ``sources.files.read_csv`` and ``sources.catalog.read_jdbc``) as raw layers."""
-    write_layer(stamp_date(tracks, run_date), f"{raw_root}/tracks", replace="dates")
-    write_layer(stamp_date(artists, run_date), f"{raw_root}/artists", replace="dates")
+    write_date(tracks, f"{raw_root}/tracks", run_date)
+    write_date(artists, f"{raw_root}/artists", run_date)
 
 
 def ingest_raw_layer(spark: SparkSession, tables_dir: str, raw_root: str | None = None) -> DataFrame:
@@ -103,17 +102,18 @@ def partition_counts(spark: SparkSession, raw_root: str, datasets=("tracks", "ar
     return out
 
 
-def curate(breweries: DataFrame, table: str) -> DataFrame:
-    """Keep name, state and an integer id, partition by city, replace the catalog table; read it back."""
+def curate(breweries: DataFrame, database: str, folder: str | None = None) -> DataFrame:
+    """Name, state and an integer id, partitioned by city, as the table ``breweries_curated``; read back from it."""
     curated = breweries.select("name", "state", lenient_integer("id", "int").alias("id"), "city")
-    write_table(curated, table, partition_by=["city"])
-    return breweries.sparkSession.table(table).select("name", "state", "id", "city")
+    table = write_table(curated, database, "breweries_curated", folder, partition_by=["city"])
+    return table.select("name", "state", "id", "city")
 
 
-def curate_breweries(spark: SparkSession, tables_dir: str, database: str = "cadenza_catalog") -> DataFrame:
+def curate_breweries(
+    spark: SparkSession, tables_dir: str, database: str = "cadenza_catalog", folder: str | None = None
+) -> DataFrame:
     """The brewery directory curated into ``<database>.breweries_curated``."""
-    ensure_database(spark, database, f"{shared_dir(spark)}/warehouse/{database}.db")
-    return curate(read_table(spark, tables_dir, "breweries"), f"`{database}`.`breweries_curated`")
+    return curate(read_table(spark, tables_dir, "breweries"), database, folder)
 
 
 def brewery_counts_by_city(spark: SparkSession, tables_dir: str, database: str = "cadenza_catalog") -> DataFrame:

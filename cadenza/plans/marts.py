@@ -14,8 +14,8 @@ from cadenza.operators.quality import valid_rows
 from cadenza.operators.ranking import paginate, with_positions
 from cadenza.operators.typed import cast_tracks
 from cadenza.plans.silver import SILVER_CTE, rounded_mean_sql, silver_rows
-from cadenza.sources.catalog import ensure_database, write_table
-from cadenza.sources.tables import read_table, shared_dir
+from cadenza.sources.catalog import write_table
+from cadenza.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -267,7 +267,7 @@ MART_BUILDERS = {
 }
 
 
-def publish(silver: DataFrame, database: str) -> DataFrame:
+def publish(silver: DataFrame, database: str, folder: str | None = None) -> DataFrame:
     """Compute the four marts from one cached silver and replace them as tables of ``database``.
 
     Silver is projected to the mart columns before caching so the cache
@@ -283,17 +283,17 @@ def publish(silver: DataFrame, database: str) -> DataFrame:
     counts = []
     try:
         for name, build in MART_BUILDERS.items():
-            write_table(build(cached), f"`{database}`.`{name}`")
-            counts.append((name, spark.table(f"`{database}`.`{name}`").count()))
+            counts.append((name, write_table(build(cached), database, name, folder).count()))
     finally:
         cached.unpersist()
     return spark.createDataFrame(counts, "mart string, nb_rows bigint")
 
 
-def publish_marts(spark: SparkSession, tables_dir: str, database: str = "cadenza_marts") -> DataFrame:
+def publish_marts(
+    spark: SparkSession, tables_dir: str, database: str = "cadenza_marts", folder: str | None = None
+) -> DataFrame:
     """Publish the four marts as catalog tables and report their row counts."""
-    ensure_database(spark, database, f"{shared_dir(spark)}/warehouse/{database}.db")
-    return publish(silver_rows(spark, tables_dir), database)
+    return publish(silver_rows(spark, tables_dir), database, folder)
 
 
 GENRE_SHARE_BY_DECADE_SQL = f"""

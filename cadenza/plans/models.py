@@ -11,7 +11,8 @@ from cadenza.sources.tables import read_table, scratch_path
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_valid(read_table(spark, tables_dir, "tracks"))
+    columns = ("id", "popularity", "duration_ms", "danceability", "energy", "tempo", "decade")
+    return current_valid(read_table(spark, tables_dir, "tracks"), columns)
 
 
 def audio_feature_clusters(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:

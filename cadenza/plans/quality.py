@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cadenza.operators import credits as credit_ops
 from cadenza.operators import quality as quality_ops
 from cadenza.operators.typed import TYPED_COLUMNS, cast_tracks
-from cadenza.sources.tables import CATALOGUE_TABLES, read_table
+from cadenza.sources.tables import CATALOGUE_TABLES, read_table, scratch_path
 
 
 def lenient_int_sql(expr: str, sql_type: str = "INTEGER") -> str:
@@ -172,10 +172,13 @@ def validation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_ops.validation_audit(tracks)
 
 
-def track_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invalid track rows with the first rule they fail."""
+def track_quarantine(spark: SparkSession, tables_dir: str, raw_root: str | None = None) -> DataFrame:
+    """Invalid track rows with the first rule they fail, as stored in ``<raw_root>/quarantine/tracks``."""
     (tracks,) = _tables(spark, tables_dir, "tracks")
-    return quality_ops.quarantine(tracks)
+    invalid = quality_ops.quarantine(tracks)
+    path = f"{raw_root or scratch_path(spark, 'raw')}/quarantine/tracks"
+    invalid.write.mode("overwrite").parquet(path)
+    return spark.read.schema(invalid.schema).parquet(path)
 
 
 def cast_tracks_typed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from cadenza.operators.quality import valid_rows, validation_audit
 from cadenza.operators.ranking import rank_within
 from cadenza.operators.typed import cast_tracks
 from cadenza.plans.quality import VALID_TRACKS_CTE, list_items_sql
-from cadenza.sources.layers import read_layer, stamp_date, write_layer
+from cadenza.sources.layers import read_layer, stamp_date, write_date, write_layer
 from cadenza.sources.tables import read_table, scratch_path
 
 log = logging.getLogger(__name__)
@@ -131,17 +131,17 @@ def refine(
     run_date: dt.date = DEFAULT_RUN_DATE,
     num_files: int | None = None,
 ) -> DataFrame:
-    """Validate, enrich and write silver for ``run_date``, replacing that date; returns what was written.
+    """Validate, enrich and write silver for ``run_date``; returns what was written.
 
-    The counts before and after validation come from one aggregation over
-    the columns the rules read; the silver write replaces the run date's
-    partition only.
+    The whole silver layer is replaced, since it is always built from all
+    tracks given.  The counts before and after validation come from one
+    aggregation over the columns the rules read.
     """
     seen = validation_audit(tracks).first()
     log.info("tracks before validation: %d, after: %d", seen["rows_in"], seen["rows_kept"])
     silver = enrich(tracks, artists, run_date=run_date)
-    write_layer(silver, silver_root, num_files=num_files, replace="dates")
-    return read_layer(tracks.sparkSession, silver_root, run_date).select(*SILVER_COLUMNS)
+    write_layer(silver, silver_root, num_files=num_files, replace="all")
+    return read_layer(tracks.sparkSession, silver_root, schema=silver.schema).select(*silver.columns)
 
 
 def refine_tracks_enriched(spark: SparkSession, tables_dir: str, silver_root: str | None = None) -> DataFrame:
@@ -171,14 +171,10 @@ def refine_delivery_day(
     artists = read_table(spark, tables_dir, "artists")
     root = silver_root or scratch_path(spark, "silver-days")
     silver = enrich(tracks, artists, run_date=delivery)
-    write_layer(silver, root, replace="dates")
+    write_date(silver, root, delivery)
     columns = [
         "artist_id", "id", "name", "popularity", "duration_ms", "release_date", "danceability", "energy",
         "tempo", "exported_at", "release_year", "decade", "artist_name", "artist_followers",
         "artist_popularity", "artist_genres", "rank_in_decade", "year", "month", "day",
     ]
-    try:
-        written = read_layer(spark, root, delivery)
-    except Exception:  # an empty day writes no partition and leaves no files to read
-        return silver.select(*columns).limit(0)
-    return written.select(*columns)
+    return read_layer(spark, root, delivery).select(*columns)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import versions as version_ops
-from cadenza.operators.quality import valid_rows
+from cadenza.operators.quality import RULE_COLUMNS, valid_rows
 from cadenza.operators.ranking import asc, desc, top_n_per_group
 from cadenza.operators.typed import cast_tracks
 from cadenza.plans.quality import VALID_TRACKS_CTE, lenient_double_sql, lenient_int_sql
@@ -110,9 +112,17 @@ def current_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return version_ops.latest_versions(_tracks(spark, tables_dir))
 
 
-def current_valid(tracks: DataFrame) -> DataFrame:
-    """Newest versions that pass validation, typed, with release year and decade."""
-    return cast_tracks(valid_rows(version_ops.latest_versions(tracks))).select(*CURRENT_VALID_COLUMNS)
+def current_valid(tracks: DataFrame, columns: Sequence[str] = CURRENT_VALID_COLUMNS) -> DataFrame:
+    """``columns`` of the newest versions that pass validation, typed, with release year and decade.
+
+    Only what these columns and the validation rules read is scanned and
+    shuffled.  Of a name that is not asked for, only its presence is.
+    """
+    needed = {*RULE_COLUMNS, *version_ops.VERSION_KEYS, *columns}
+    narrow = tracks.select(*(c for c in tracks.columns if c in needed))
+    if "name" not in columns:
+        narrow = narrow.withColumn("name", F.when(F.col("name").isNotNull(), ""))
+    return cast_tracks(valid_rows(version_ops.latest_versions(narrow))).select(*columns)
 
 
 def current_valid_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:

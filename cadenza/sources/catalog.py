@@ -7,18 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create ``database`` in the session catalog when missing, optionally at ``location``."""
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+def database_folder(spark: SparkSession, database: str) -> str:
+    """The folder of a database in the session's warehouse."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}.db"
 
 
-def write_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the catalog table ``name`` (``db.table``) with ``df``, optionally partitioned."""
-    writer = df.write.mode("overwrite").format("parquet")
+def write_table(df: DataFrame, database: str, name: str, folder: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table ``name`` of ``database`` with ``df`` and return it as stored.
+
+    The files lie in ``<folder>/<name>``, by default in the warehouse.  As the
+    path is explicit, a new session whose catalog does not know the table yet
+    replaces it just the same.
+    """
+    spark = df.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    writer = df.write.mode("overwrite").format("parquet").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    table = f"`{database}`.`{name}`"
+    writer.option("path", f"{folder or database_folder(spark, database)}/{name}").saveAsTable(table)
+    return spark.table(table)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, num_writers: int | None = None) -> None:

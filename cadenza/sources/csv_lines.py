@@ -2,11 +2,11 @@
 
 Each file's first line is its header and names the columns, so files with
 different column orders read into the same columns.  Parsing is done with
-Spark's regular-expression functions on every line independently: a field is
-either a double-quoted run (``""`` standing for one quote) or a run of
-characters without commas or quotes.  A line is malformed when it holds an
-odd number of double quotes, or when its field count (commas outside quoted
-fields, plus one) differs from its header's.  Headers reach their lines
+Spark's regular-expression functions on every line independently: a field
+that starts with a double quote goes on over commas up to the closing quote
+(``""`` standing for one quote), any other field ends at the next comma and
+keeps its quotes.  A line is malformed when it holds an odd number of double
+quotes, or when its field count differs from its header's.  Headers reach their lines
 through the skew-aware lookup join, so one very large file is no problem.
 """
 
@@ -23,8 +23,10 @@ TRACK_CSV_COLUMNS = (
     "danceability", "energy", "key", "loudness", "mode", "valence", "tempo", "time_signature",
 )
 
-# One field after a separating comma: a quoted run (with "" escapes) or unquoted text.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,"]*)'
+# A quoted run with "" escapes.  Possessive repeats keep no way back, so a run of any length needs no stack.
+QUOTED = r'"(?:[^"]++|"")*+"'
+# One field after a separating comma: a quoted run with what follows it, or text up to the next comma.
+FIELD_PATTERN = rf",({QUOTED}[^,]*+|[^,]*+)"
 BYTE_ORDER_MARK = "﻿"
 
 
@@ -38,18 +40,12 @@ def raw_fields(line: Column) -> Column:
 
 
 def field_value(field: Column) -> Column:
-    """A field's value: outer quotes removed, ``""`` read as one quote, empty as NULL."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
-    value = F.when(quoted, inner).otherwise(field)
+    """A field's value: outer quotes removed and ``""`` read as one quote where quotes wrap it whole, empty as NULL."""
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    value = F.when(field.rlike(rf"\A{QUOTED}\z"), inner).otherwise(field)
     return F.when(value != "", value)
 
 
-def field_count(line: Column) -> Column:
-    """Commas outside double-quoted runs, plus one."""
-    return F.size(F.split(F.regexp_replace(line, '"[^"]*"', ""), ",", -1))
-
-
 def quote_count(line: Column) -> Column:
     return F.length(line) - F.length(F.regexp_replace(line, '"', ""))
 
@@ -63,7 +59,7 @@ def classify_lines(lines: DataFrame, **join_options) -> DataFrame:
     joined = lookup_join(lines, headers, "file", "left", **join_options)
     text = strip_bom(F.col("line"))
     expected = F.size("__names")
-    found = field_count(F.col("line"))
+    found = F.size(raw_fields(text))
     status = (
         F.when((F.col("line") == "") | (text == F.col("__header")), "skipped")
         .when(quote_count(F.col("line")) % 2 == 1, "unbalanced_quote")

@@ -1,10 +1,9 @@
 """Date-stamped Parquet layers (raw and silver).
 
 A layer is a Parquet root partitioned by integer ``year, month, day``.  A
-rerun for one date replaces only that date's partition (dynamic partition
-overwrite), so other days are left as they are, and a stopped write leaves
-no visible partial partition because Spark commits the files of a partition
-only when its job succeeds.
+rerun for one date replaces that date's partition, also when it now has no
+rows, and leaves other days as they are.  A stopped write leaves no partial
+partition because Spark commits files only when their job succeeds.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DATE_COLUMNS = ("year", "month", "day")
 
@@ -28,6 +28,15 @@ def stamp_date(df: DataFrame, run_date: dt.date) -> DataFrame:
     )
 
 
+def write_date(df: DataFrame, root: str, run_date: dt.date) -> None:
+    """Replace the partition of ``run_date`` with ``df``, whose own date columns are left out.
+
+    Without rows the partition becomes an empty file, so no row of an earlier run stays.
+    """
+    path = f"{root}/year={run_date.year}/month={run_date.month}/day={run_date.day}"
+    df.drop(*DATE_COLUMNS).write.mode("overwrite").parquet(path)
+
+
 def write_layer(
     df: DataFrame,
     root: str,
@@ -52,9 +61,15 @@ def write_layer(
     )
 
 
-def read_layer(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
-    """Read a layer; with ``run_date`` only that partition is listed and scanned."""
-    df = spark.read.parquet(root)
+def read_layer(
+    spark: SparkSession, root: str, run_date: dt.date | None = None, schema: StructType | None = None
+) -> DataFrame:
+    """Read a layer; with ``run_date`` only that partition is scanned.
+
+    A layer written without any row holds no file to take a schema from, so
+    give ``schema`` where that can happen.
+    """
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(root)
     if run_date is not None:
         df = df.where(
             (F.col("year") == run_date.year) & (F.col("month") == run_date.month) & (F.col("day") == run_date.day)

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from cadenza.plans import ingest
+from cadenza.plans import ingest, lake, silver
 from cadenza.sources.csv_lines import TRACK_CSV_COLUMNS
 from tests.conftest import assert_same_rows
 
@@ -88,6 +88,65 @@ def test_quoted_fields_and_both_column_orders(spark):
     assert reasons == {("b.csv", 3): "field_count", ("b.csv", 4): "unbalanced_quote"}
 
 
+@pytest.mark.parametrize(
+    ("written", "value"),
+    [
+        ('"' + "long, title " * 1200 + '"', "long, title " * 1200),
+        ('"' + '""' * 1000 + '"', '"' * 1000),
+        ('12" mix 7" cut', '12" mix 7" cut'),
+        ('"x"tail', '"x"tail'),
+        ('""', None),
+        (" spaced ", " spaced "),
+    ],
+)
+def test_fields_come_back_as_written(spark, written, value):
+    # Made-up delivery lines for the test.
+    from cadenza.sources import csv_lines
+
+    lines = spark.createDataFrame(
+        [("a.csv", 1, "id,name,popularity"), ("a.csv", 2, f"t1,{written},5")], "file string, line_no long, line string"
+    )
+    rows = csv_lines.parse_lines(csv_lines.classify_lines(lines)).select("id", "name", "popularity").collect()
+    assert [tuple(r) for r in rows] == [("t1", value, "5")]
+
+
+def test_rerun_without_rows_leaves_none_of_the_earlier(spark, small_dir, tmp_path):
+    lines, artists = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("track_files", "artists"))
+    root, day = str(tmp_path), dt.date(2024, 1, 15)
+    ingest.ingest(lines, artists, f"{root}/raw", day)
+    assert lake.refine_landed(spark, root, day).count() > 0
+    ingest.ingest(lines.where("line_no = 1"), artists, f"{root}/raw", day)
+    counts = {r["dataset"]: r["rows_written"] for r in ingest.ingest(lines.where("line_no = 1"), artists, f"{root}/raw", day).collect()}
+    assert counts == {"tracks": 0, "artists": artists.count()}
+    assert spark.read.parquet(f"{root}/raw/quarantine/track_lines").count() == 0
+    assert lake.refine_landed(spark, root, day).count() == 0
+
+
+def test_refine_on_another_date_replaces_silver(spark, small_dir, tmp_path):
+    tracks, artists = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("tracks", "artists"))
+    first = silver.refine(tracks, artists, str(tmp_path / "silver"), dt.date(2024, 1, 15)).count()
+    silver.refine(tracks, artists, str(tmp_path / "silver"), dt.date(2024, 1, 16))
+    assert spark.read.parquet(str(tmp_path / "silver")).groupBy("day").count().collect() == [(16, first)]
+
+
+def test_marts_from_files_match_their_stored_layers(spark, small_dir, tmp_path):
+    for _ in range(2):
+        rows = lake.refresh_marts_from_files(spark, small_dir, str(tmp_path), database="test_refreshed").collect()
+    counts = {(r["layer"], r["dataset"]): r["nb_rows"] for r in rows}
+    assert len(rows) == len(counts) == 7
+    assert counts["raw", "tracks"] == ingest.parse_track_csv(spark, small_dir).count()
+    assert counts["silver", "tracks_enriched"] == spark.read.parquet(str(tmp_path / "silver/tracks_enriched")).count()
+    assert counts["mart", "dm_audio_by_decade"] == spark.read.parquet(str(tmp_path / "marts/dm_audio_by_decade")).count()
+
+
+def test_table_unknown_to_the_catalog_is_replaced(spark, small_dir, tmp_path):
+    breweries = spark.read.parquet(f"{small_dir}/breweries.parquet")
+    ingest.curate(breweries, "test_restart", str(tmp_path))
+    # A new session starts with an empty catalog, while the files stay.
+    spark.sql("DROP TABLE test_restart.breweries_curated")
+    assert ingest.curate(breweries.limit(3), "test_restart", str(tmp_path)).count() == 3
+
+
 def test_ingest_counts_and_rerun(spark, sf_dir):
     root = tempfile.mkdtemp(prefix="raw-")
     out = {r["dataset"]: r for r in ingest.ingest_raw_layer(spark, sf_dir, raw_root=root).collect()}
