@@ -24,7 +24,7 @@ from cadenza.sources.tables import read_table
 
 BLOCK_BYTES = 1 << 18
 # Documents of one source whose sizes are summed in one task, on average.
-ROWS_PER_RUN = 20_000
+ROWS_PER_RUN = 5_000
 
 
 def whole_parts(weights: Mapping[str | None, float], parts: int = 1000) -> dict[str | None, int]:
@@ -92,9 +92,9 @@ def mix_sources(
     long documents do not add up to a drift.  A NULL source is a source; NULL
     texts count one byte.  Existing columns of the three names are replaced.
 
-    One row for each source, and one for each run of about ``ROWS_PER_RUN``
-    documents, are all that is broadcast.  A source may hold most of the
-    rows: its running sums are taken over many runs in parallel.
+    Only the schedule, one row for each source, is broadcast.  A source may
+    hold most of the rows: its running sums are taken over many runs of about
+    ``ROWS_PER_RUN`` documents in parallel.
     """
     spark = docs.sparkSession
     docs = docs.drop("mix_block", "mix_slot", "mix_order")
@@ -108,26 +108,24 @@ def mix_sources(
     period = sum(share.values())
     runs = {k: max(1, round(n / ROWS_PER_RUN)) for k, (_, n) in totals.items()}
     plan = spark.createDataFrame(
-        [(k, runs[k], share[k], slots[k]) for k in slots] or [],
-        "__source string, __runs int, __share int, __slots array<int>",
+        [(n, k, runs[k], share[k], slots[k]) for n, k in enumerate(slots)],
+        "__number int, __source string, __runs int, __share int, __slots array<int>",
     )
     placed = placed.join(F.broadcast(plan), placed["source"].cast("string").eqNullSafe(F.col("__source")))
     # Runs are ranges of mix_order, so running sums go on from one to the next.
     run = F.floor((F.shiftrightunsigned("mix_order", 33).cast("double") / 2**31) * F.col("__runs")).cast("int")
     placed = placed.withColumn("__run", run)
-    sums = placed.groupBy("__source", "__run").agg(F.sum("__size").alias("__sum"))
-    earlier = Window.partitionBy("__source").orderBy("__run").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sums.select(
-        F.col("__source").alias("__of"), F.col("__run").alias("__at"), F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__start")
-    )
+    sums = placed.groupBy("__number", "__run").agg(F.sum("__size").alias("__sum"))
+    earlier = Window.partitionBy("__number").orderBy("__run").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select("__number", "__run", F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__start"))
     unsigned = F.shiftrightunsigned("mix_order", 1)
-    inside = Window.partitionBy("__source", "__run").orderBy(unsigned, "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("__number", "__run").orderBy(unsigned, "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     before = F.sum("__size").over(inside) - F.col("__size")
     block = F.floor((F.col("__start") + F.col("__before")) / F.lit(block_bytes)).cast("long")
     turn = F.floor(F.col("mix_block") / F.col("__share")).cast("long")
     return (
         placed.withColumn("__before", before)
-        .join(F.broadcast(starts), F.col("__source").eqNullSafe(F.col("__of")) & (F.col("__run") == F.col("__at")))
+        .join(starts, ["__number", "__run"])
         .withColumn("mix_block", block)
         .withColumn("mix_slot", turn * period + F.get("__slots", (F.col("mix_block") % F.col("__share")).cast("int")))
         .withColumn("mix_order", unsigned)
