@@ -28,10 +28,11 @@ class Kind(NamedTuple):
     least: int
 
 
+# The least length of unbroken runs stands in the pattern itself, so shorter runs cost no match.
 BASE = (
     Kind("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
-    Kind("access", r"AKIA[A-Z0-9]+", 0, 20),
-    Kind("hex", r"[0-9a-f]+", 0, 24),
+    Kind("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
+    Kind("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 # Reported only where the value belongs to one owner.
 LOOSE = (
