@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -70,6 +71,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.node = Node("html", None, 0)
         self.nodes = [self.root]
+        self.open = Counter([self.root.tag])
         self.pieces: list[str | None] = []
         self.skipped: list[str] = []
 
@@ -99,6 +101,7 @@ class Page(HTMLParser):
         child = Node(tag, self.node, len(self.pieces))
         self.node.children.append(child)
         self.nodes.append(child)
+        self.open[tag] += 1
         self.node = child
 
     def handle_startendtag(self, tag, attrs):
@@ -132,12 +135,7 @@ class Page(HTMLParser):
                 self.node.link_chars += size
 
     def _inside(self, tags) -> bool:
-        node = self.node
-        while node:
-            if node.tag in tags:
-                return True
-            node = node.parent
-        return False
+        return any(self.open[tag] for tag in tags)
 
     def _close_for(self, tag: str) -> None:
         ended = ENDS.get(tag, ()) + (("p", "h1", "h2", "h3", "h4", "h5", "h6") if tag not in ("html", "body") else ())
@@ -152,6 +150,7 @@ class Page(HTMLParser):
 
     def _leave(self) -> None:
         self.node.end = len(self.pieces)
+        self.open[self.node.tag] -= 1
         self.node = self.node.parent
 
     def finish(self) -> None:
