@@ -10,7 +10,7 @@
    parts is a tile of its own on some executor.
 4. In a tile, exact intersections of all its pairs come from one sparse
    product of the n-gram table with itself; only counts and one tie for each
-   class leave the tile, never the pairs.
+   class, to the least one it is connected with, leave the tile, never the pairs.
 """
 
 from __future__ import annotations
@@ -141,12 +141,27 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def least_linked(linked: np.ndarray) -> np.ndarray:
+    """The least row that each row of a symmetric table of links leads to, by any number of links."""
+    least = np.full(len(linked), -1)
+    for start in range(len(linked)):
+        if least[start] < 0:
+            least[start] = start
+            reached = np.array([start])
+            while len(reached):
+                reached = np.flatnonzero(linked[reached].any(axis=0) & (least < 0))
+                least[reached] = start
+    return least
+
+
 def _link(tile: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """Links among the classes of one group in one tile: ``class, other, links``.
 
     ``links`` counts the documents of other classes that are similar to the
-    class; ``other`` is the least similar class below it, or itself.
+    class; ``other`` is the least class that links inside the tile lead to,
+    so classes that links connect stay connected by these ties alone.
     """
+    tile = tile.sort_values("class")
     sets = [np.frombuffer(g, dtype=np.uint64) for g in tile["grams"]]
     size = np.array([len(s) for s in sets], dtype=np.float64)
     shared = shared_counts(sets)
@@ -156,11 +171,8 @@ def _link(tile: pd.DataFrame, similarity: float) -> pd.DataFrame:
         linked &= part[:, None] != part  # pairs inside a part belong to that part's own tile
     np.fill_diagonal(linked, False)
     links = linked @ tile["n_rows"].to_numpy(dtype=np.float64)
-    order = np.argsort(tile["class"].to_numpy().astype(str))
-    least = order[np.argmax(linked[:, order], axis=1)]
     names = tile["class"].to_numpy()
-    other = np.where(linked.any(axis=1), names[least], names)
-    return pd.DataFrame({"class": names, "other": other, "links": links.astype(np.int64)})
+    return pd.DataFrame({"class": names, "other": names[least_linked(linked)], "links": links.astype(np.int64)})
 
 
 def _link_tiles(similarity: float):

@@ -84,6 +84,27 @@ def test_links_match_brute_force(docs):
     assert {1, 4, 5} <= {r["doc_id"] for r in kept} and not {2, 3} & {r["doc_id"] for r in kept}
 
 
+def test_groups_of_near_copies_stay_whole(spark):
+    # Invented near copies: some pairs are too different to be linked, but others connect them.
+    rng = random.Random(3)
+    base, rows = [f"w{i}" for i in range(200)], []
+    for i in range(300):
+        words = list(base)
+        for k in rng.sample(range(200), 3):
+            words[k] = f"new{i}x{k}"
+        rows.append((i, " ".join(words)))
+    grams = [{tuple(w[i : i + 5]) for i in range(196)} for w in (t.split() for _, t in rows)]
+    reached, fresh = {0}, [0]
+    while fresh:
+        a = grams[fresh.pop()]
+        more = [j for j in range(300) if j not in reached and 5 * len(a & grams[j]) >= 4 * len(a | grams[j])]
+        reached.update(more)
+        fresh += more
+    assert len(reached) > 250
+    found = near_duplicates.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"] for r in found if r["class_id"] == 0} == reached
+
+
 def test_shared_counts_of_tiles_are_exact():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 60, size=40).astype(np.uint64)) for _ in range(25)]
