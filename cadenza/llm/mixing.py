@@ -6,16 +6,20 @@ ceil((j + 1) / w); the placed block is always the released one with the
 earliest deadline.  Up to every slot, each source has then had its share of
 the blocks to within less than one block.
 
-The schedule repeats after as many slots as the weights have parts, so one
-period is worked out once, from the weights alone, and every block's slot
-follows from it by arithmetic on the executors.
+Shares are exact ratios of the weights, never rounded, so nothing drifts however
+long the input or however many the sources.  The schedule needs the number of
+blocks of each source only, and takes one step for each block; documents are
+joined to their block's slot on the executors.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,44 +29,44 @@ from cadenza.sources.tables import read_table
 BLOCK_BYTES = 1 << 18
 # Documents of one source whose sizes are summed in one task, on average.
 ROWS_PER_RUN = 5_000
+# Blocks up to which the schedule is broadcast.
+BROADCAST_BLOCKS = 1_000_000
 
 
-def whole_parts(weights: Mapping[str | None, float], parts: int = 1000) -> dict[str | None, int]:
-    """Weights as whole numbers of parts, at least one each, by largest remainder.
+def fair_slots(weights: Mapping[str | None, float], blocks: Mapping[str | None, int]) -> dict[str | None, np.ndarray]:
+    """The slot of each of the ``blocks`` of every source, earliest deadline first.
 
-    The sum is ``parts``, or the number of sources where that is larger.
+    Sources of weight 0 have no share while others last: they follow after
+    them, in equal parts.
     """
-    if not weights:
-        return {}
-    total = sum(weights.values())
-    spare = max(parts, len(weights)) - len(weights)
-    exact = {k: spare * w / total if total else spare / len(weights) for k, w in weights.items()}
-    out = {k: 1 + int(x) for k, x in exact.items()}
-    rest = spare + len(weights) - sum(out.values())
-    for k in sorted(exact, key=lambda k: (int(exact[k]) - exact[k], str(k)))[:rest]:
-        out[k] += 1
-    return out
-
-
-def fair_slots(parts: Mapping[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of each source's blocks in one period, earliest deadline first."""
-    period = sum(parts.values())
-    names = sorted(parts, key=str)
-    slots: dict[str | None, list[int]] = {k: [] for k in names}
-    waiting = [(0, n) for n in range(len(names))]  # (release of the next block, source number)
-    heapq.heapify(waiting)
+    names = sorted((k for k in blocks if weights.get(k, 0) > 0), key=str)
+    later = [k for k in blocks if weights.get(k, 0) <= 0]
+    exact = [Fraction(weights[k]) for k in names]
+    total = sum(exact)
+    per_block = [(total / w).as_integer_ratio() for w in exact]  # slots for each block
+    slots = [np.zeros(blocks[k], dtype=np.int64) for k in names]
+    placed = [0] * len(names)
+    waiting = [(0, n) for n in range(len(names)) if len(slots[n])]  # (release of the next block, source number)
     ready: list[tuple[int, int]] = []  # (deadline, source number)
-    for slot in range(period):
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
             _, n = heapq.heappop(waiting)
-            share = parts[names[n]]
-            heapq.heappush(ready, (-(-(len(slots[names[n]]) + 1) * period // share), n))
+            up, down = per_block[n]
+            heapq.heappush(ready, (-(-(placed[n] + 1) * up // down), n))
         _, n = heapq.heappop(ready)
-        placed = slots[names[n]]
-        placed.append(slot)
-        if len(placed) < parts[names[n]]:
-            heapq.heappush(waiting, (max(slot + 1, len(placed) * period // parts[names[n]]), n))
-    return slots
+        slots[n][placed[n]] = slot
+        placed[n] += 1
+        slot += 1
+        if placed[n] < len(slots[n]):
+            up, down = per_block[n]
+            heapq.heappush(waiting, (max(slot, placed[n] * up // down), n))
+    out = dict(zip(names, slots))
+    if later:
+        out |= {k: slot + s for k, s in fair_slots(dict.fromkeys(later, 1), {k: blocks[k] for k in later}).items()}
+    return out
 
 
 def tempered(totals: Mapping[str | None, int], exponent: float) -> dict[str | None, float]:
@@ -75,7 +79,6 @@ def mix_sources(
     weights: Mapping[str | None, float] | None = None,
     exponent: float = 0.7,
     block_bytes: int = BLOCK_BYTES,
-    parts: int = 1000,
     seed: int = 17,
 ) -> DataFrame:
     """``docs`` with ``mix_block`` (of its source), ``mix_slot`` and ``mix_order`` (within the block).
@@ -83,7 +86,7 @@ def mix_sources(
     Reading by ``mix_slot, mix_order`` gives the mixed stream.  ``docs`` needs
     ``doc_id``, ``text`` and ``source``, or ``size`` in place of ``text``.
     Without ``weights``, they follow from the sources' bytes by ``exponent``.
-    A source that ``weights`` does not name gets one part.
+    A source that ``weights`` does not name, or gives 0, comes after all others.
 
     Every document is placed exactly once.  The share of each source holds to
     within one block for as long as it has blocks; once a source is used up
@@ -92,8 +95,8 @@ def mix_sources(
     long documents do not add up to a drift.  A NULL source is a source; NULL
     texts count one byte.  Existing columns of the three names are replaced.
 
-    Only the schedule, one row for each source, is broadcast.  A source may
-    hold most of the rows: its running sums are taken over many runs of about
+    The schedule has one row for each block, and is broadcast up to
+    ``BROADCAST_BLOCKS`` of them.  A source may hold most of the rows: its running sums are taken over many runs of about
     ``ROWS_PER_RUN`` documents in parallel.
     """
     spark = docs.sparkSession
@@ -104,13 +107,20 @@ def mix_sources(
 
     totals = {r[0]: (r[1], r[2]) for r in placed.groupBy("source").agg(F.sum("__size"), F.count(F.lit(1))).collect()}
     chosen = tempered({k: v[0] for k, v in totals.items()}, exponent) if weights is None else {k: weights.get(k, 0) for k in totals}
-    slots = fair_slots(share := whole_parts(chosen, parts))
-    period = sum(share.values())
+    slots = fair_slots(chosen, {k: v[0] // block_bytes + 1 for k, v in totals.items()})
     runs = {k: max(1, round(n / ROWS_PER_RUN)) for k, (_, n) in totals.items()}
     plan = spark.createDataFrame(
-        [(n, k, runs[k], share[k], slots[k]) for n, k in enumerate(slots)],
-        "__number int, __source string, __runs int, __share int, __slots array<int>",
+        [(n, k, runs[k]) for n, k in enumerate(slots)],
+        "__number int, __source string, __runs int",
     )
+    columns = {
+        "__number": np.repeat(np.arange(len(slots), dtype=np.int32), [len(x) for x in slots.values()]),
+        "mix_block": np.concatenate([np.zeros(0, dtype=np.int64), *(np.arange(len(x)) for x in slots.values())]),
+        "mix_slot": np.concatenate([np.zeros(0, dtype=np.int64), *slots.values()]),
+    }
+    schedule = spark.createDataFrame(pa.table(columns), "__number int, mix_block bigint, mix_slot bigint")
+    if len(columns["mix_slot"]) <= BROADCAST_BLOCKS:
+        schedule = F.broadcast(schedule)
     placed = placed.join(F.broadcast(plan), placed["source"].cast("string").eqNullSafe(F.col("__source")))
     # Runs are ranges of mix_order, so running sums go on from one to the next.
     run = F.floor((F.shiftrightunsigned("mix_order", 33).cast("double") / 2**31) * F.col("__runs")).cast("int")
@@ -122,12 +132,11 @@ def mix_sources(
     inside = Window.partitionBy("__number", "__run").orderBy(unsigned, "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     before = F.sum("__size").over(inside) - F.col("__size")
     block = F.floor((F.col("__start") + F.col("__before")) / F.lit(block_bytes)).cast("long")
-    turn = F.floor(F.col("mix_block") / F.col("__share")).cast("long")
     return (
         placed.withColumn("__before", before)
         .join(starts, ["__number", "__run"])
         .withColumn("mix_block", block)
-        .withColumn("mix_slot", turn * period + F.get("__slots", (F.col("mix_block") % F.col("__share")).cast("int")))
+        .join(schedule, ["__number", "mix_block"])
         .withColumn("mix_order", unsigned)
         .select(*docs.columns, "mix_block", "mix_slot", "mix_order")
     )

@@ -130,14 +130,34 @@ def test_shards_are_even_and_gapless(spark, docs):
     assert sharding.shard_by_bytes(docs.limit(0), 4).count() == 0
 
 
-@pytest.mark.parametrize("weights", [{"a": 1, "b": 1}, {"a": 0.7, "b": 0.2, "c": 0.1}, {"a": 97, "b": 2, "c": 1, "d": 33}])
+@pytest.mark.parametrize(
+    "weights",
+    [
+        {"a": 1, "b": 1},
+        {"a": 0.7, "b": 0.2, "c": 0.1},
+        {"a": 97, "b": 2, "c": 1, "d": 33},
+        {"a": 0.5} | {f"s{i}": 0.5 / 19 for i in range(19)},
+        {"a": 0.5} | {f"s{i}": 0.5 / 1500 for i in range(1500)},
+    ],
+)
 def test_schedule_stays_within_one_block(weights):
-    parts = mixing.whole_parts(weights, 200)
-    slots = mixing.fair_slots(parts)
-    assert sum(parts.values()) == 200 and sorted(s for x in slots.values() for s in x) == list(range(200))
+    total = sum(Fraction(w) for w in weights.values())
+    slots = mixing.fair_slots(weights, {k: math.ceil(3000 * Fraction(w) / total) for k, w in weights.items()})
+    assert sorted(s for x in slots.values() for s in x if s < 3000) == list(range(3000))
     for name, placed in slots.items():
-        for t in range(201):
-            assert abs(sum(s < t for s in placed) - Fraction(parts[name] * t, 200)) < 1
+        share, before = Fraction(weights[name]) / total, np.searchsorted(placed, np.arange(3001))
+        for t in range(0, 3001, 1 if len(weights) < 100 or name == "a" else 500):
+            assert abs(int(before[t]) - share * t) < 1
+
+
+def test_weights_hold_among_very_many_sources(spark):
+    rows = [(i, "x" * 9, "big" if i < 300 else f"s{i}") for i in range(1500)]
+    weights = {s: 1 if s == "big" else 1 / 1200 for _, _, s in rows}
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), weights, block_bytes=10).collect()
+    assert len(mixed) == 1500
+    for r in mixed:
+        if r["source"] == "big":
+            assert 2 * r["mix_block"] - 1 <= r["mix_slot"] <= 2 * r["mix_block"] + 2
 
 
 def test_mixing_places_every_row_once(docs):
