@@ -10,6 +10,7 @@ tolerance.  Only then do the documents move, once.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,6 +97,7 @@ def shard_by_bytes(
     size: Column | None = None,
     group: Column | None = None,
     member: Column | None = None,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """``docs`` with ``shard`` (from 0) and ``slot`` (gapless from 0 within the shard).
 
@@ -105,6 +107,9 @@ def shard_by_bytes(
     (default: of ``doc_id``).  A group is split only where a border falls
     inside it, so a text copied very often still fills several shards evenly.
 
+    ``order`` names columns that the slots of each shard follow, the first of
+    them a whole number from 0.  Without it, groups stand together.
+
     NULL texts count as empty and are a group.  Repeated rows each get a slot.
     An empty table gives an empty result.  Existing columns named ``shard`` or
     ``slot`` are replaced.  Runs of a shard are numbered in parallel; only one
@@ -117,7 +122,7 @@ def shard_by_bytes(
             "__member": member if member is not None else F.xxhash64("doc_id"),
         }
     )
-    keys = stored(keyed.select("__size", "__group", "__member"), "shard-keys")
+    keys = stored(keyed.select("__size", "__group", "__member", *order[:1]), "shard-keys")
     shard = F.lit(0)
     for border in find_splitters(keys, shards, tolerance):
         if border >> 128:
@@ -126,11 +131,16 @@ def shard_by_bytes(
         above = (F.col("__group") > high) | ((F.col("__group") == high) & (F.col("__member") >= low))
         shard = shard + above.cast("int")
     runs = max(1, round(keys.count() / shards / ROWS_PER_RUN))
-    run = F.pmod(F.xxhash64("__member", "__group"), F.lit(runs)).cast("int")
+    if order:
+        # Runs are ranges of the order, so slots go on from one to the next.
+        last = keys.agg(F.max(order[0])).first()[0] or 0
+        run = F.floor(F.col(order[0]) / (last + 1) * runs).cast("int")
+    else:
+        run = F.pmod(F.xxhash64("__member", "__group"), F.lit(runs)).cast("int")
     counts = keys.groupBy(shard.alias("shard"), run.alias("__run")).agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy("shard").orderBy("__run").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("shard", "__run", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__start"))
-    inside = Window.partitionBy("shard", "__run").orderBy("__group", "__member")
+    inside = Window.partitionBy("shard", "__run").orderBy(*order, "__group", "__member")
     return (
         keyed.withColumns({"shard": shard, "__run": run})
         .withColumn("slot", F.row_number().over(inside).cast("long") - 1)

@@ -2,7 +2,8 @@
 
 Each stage takes what the one before kept, and is written as Parquet to the
 shared folder before the next one reads it, so a stopped run loses one stage
-at most.  All stages but the last return the columns of the documents table.
+at most.  All stages return the columns of the documents table; mixing adds the
+place in the mixed stream, and sharding turns it into a place in a shard.
 """
 
 from __future__ import annotations
@@ -36,13 +37,13 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents in mixed order: files by name, and rows within them, follow the schedule."""
-    return mix_sources(docs).repartitionByRange("mix_slot", "mix_order").sortWithinPartitions("mix_slot", "mix_order").select(docs.columns)
+    """All documents with their place in the mixed stream, ``mix_slot`` and ``mix_order``."""
+    return mix_sources(docs).drop("mix_block")
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents with their shard and their place in it."""
-    return shard_by_bytes(docs, 16)
+    """All documents with their shard and their place in it; every shard is read in mixed order."""
+    return shard_by_bytes(docs, 16, order=["mix_slot", "mix_order"]).drop("mix_slot", "mix_order")
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cadenza.llm import archives, decontamination, mixing, near_duplicates, page_text, quality_rules, repeated_text, secret_scan, sharding, toxicity
 
 random.seed(5)
@@ -168,6 +169,22 @@ def test_mixing_places_every_row_once(docs):
         assert owners.setdefault(r["mix_slot"], r["source"]) == r["source"]
 
 
+def test_shards_are_read_in_mixed_order(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "ROWS_PER_RUN", 10)
+    docs = spark.createDataFrame([(i, text(2000), "abc"[i % 7 % 3]) for i in range(600)], SCHEMA)
+    mixed = corpus_pipeline.mix(spark, docs, "").localCheckpoint()
+    place = {r["doc_id"]: (r["mix_slot"], r["mix_order"]) for r in mixed.collect()}
+    placed = corpus_pipeline.shard(spark, mixed, "")
+    assert placed.columns == [*docs.columns, "shard", "slot"]
+    shards = {}
+    for r in sorted(placed.collect(), key=lambda r: r["slot"]):
+        shards.setdefault(r["shard"], []).append((r["slot"], place[r["doc_id"]]))
+    assert len(shards) == 16 and sum(map(len, shards.values())) == 600
+    for rows in shards.values():
+        assert [slot for slot, _ in rows] == list(range(len(rows)))
+        assert [at for _, at in rows] == sorted(at for _, at in rows)
+
+
 def test_binomial_tail_is_exact(spark):
     cases = [(n, k) for n in (1, 20, 700) for k in (0, 1, 5, 12) if k <= n]
     rows = spark.createDataFrame(cases, "n int, k int").withColumn("p", quality_rules.binomial_tail(F.col("k"), F.col("n"), 0.02)).collect()
