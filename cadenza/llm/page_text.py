@@ -8,7 +8,9 @@ from it up to the page body is the threshold at which its neighbours on that
 way count as further parts of the article.
 
 Elements that are never part of an article (menus, forms, adverts, comments
-and so on, by tag, role or class name) are left out while parsing.
+and so on, by tag, role or class name) are left out of the finished tree.  A
+name alone does not drop the element that holds the article: layout wrappers
+are often named after the menu or sidebar beside it.
 """
 
 from __future__ import annotations
@@ -38,6 +40,13 @@ UNWANTED_NAMES = frozenset(
     cookie cookies consent disqus footer form login masthead menu modal nav navbar navigation newsletter notice notification paywall
     popup promo promoted promotion related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Names of reader comments, which may be longer than the article.
+THREAD_NAMES = frozenset("comment comments disqus".split())
+# Unwanted elements that may stand inside a paragraph, and those that a head may hold.
+EMBEDDED = frozenset("script style noscript template title button select option textarea iframe object svg canvas audio video".split())
+HEAD_TAGS = frozenset("title meta link base script style noscript template".split())
+# Why an element is unwanted.
+BY_NAME, BY_THREAD_NAME, ALWAYS = 1, 2, 3
 # An open element that a new one of these kinds ends.
 ENDS = {
     "li": ("li",),
@@ -55,17 +64,17 @@ SCOPES = frozenset("ul ol dl table td th article section main div body html bloc
 class Node:
     """An element with the counts of its subtree and the range of its text pieces."""
 
-    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "start", "end", "density", "sum")
+    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "start", "end", "density", "sum", "unwanted", "text", "articles", "mains")
 
-    def __init__(self, tag: str, parent: Node | None, start: int):
-        self.tag, self.parent, self.start, self.end = tag, parent, start, start
+    def __init__(self, tag: str, parent: Node | None, start: int, unwanted: int = 0):
+        self.tag, self.parent, self.start, self.end, self.unwanted = tag, parent, start, start, unwanted
         self.children: list[Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
 
 
 class Page(HTMLParser):
-    """Builds the tree of the wanted elements and the list of text pieces; None in it separates blocks."""
+    """Builds the tree of the elements, then drops the unwanted ones, and the list of text pieces; None in it separates blocks."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -73,35 +82,33 @@ class Page(HTMLParser):
         self.nodes = [self.root]
         self.open = Counter([self.root.tag])
         self.pieces: list[str | None] = []
-        self.skipped: list[str] = []
+        # Open elements since each open unwanted one: end tags of inline elements reach no further.
+        self.near = [Counter()]
 
     def handle_starttag(self, tag, attrs):
-        if self.skipped:
-            # An unclosed head ends with the body.
-            if tag == "body" and self.skipped == ["head"]:
-                self.skipped = []
-            else:
-                if tag not in VOID:
-                    self.skipped.append(tag)
-                return
-        if tag in UNWANTED_TAGS or (tag == "header" and not self._inside(("article", "main"))) or (tag not in ("html", "body", "article", "main") and _unwanted(attrs)):
-            self.pieces.append(None)
-            if tag not in VOID:
-                self.skipped.append(tag)
+        if self.open["head"] and (tag == "body" or (self.node.tag == "head" and tag not in HEAD_TAGS)):
+            self._leave_to("head")
+        unwanted = 0
+        if tag in UNWANTED_TAGS or (tag == "header" and not self._inside(("article", "main"))):
+            unwanted = ALWAYS
+        elif tag not in ("html", "body", "article", "main"):
+            unwanted = _unwanted(attrs)
+        if tag in INLINE and tag in VOID and not unwanted:
+            self.pieces.append(" ")
             return
-        if tag in INLINE:
-            if tag in VOID:
-                self.pieces.append(" ")
-                return
-        else:
+        if tag not in INLINE and tag not in EMBEDDED:
             self._close_for(tag)
+        if tag not in INLINE or unwanted:
             self.pieces.append(None)
         if tag in VOID:
             return
-        child = Node(tag, self.node, len(self.pieces))
+        child = Node(tag, self.node, len(self.pieces), unwanted)
         self.node.children.append(child)
         self.nodes.append(child)
         self.open[tag] += 1
+        if unwanted:
+            self.near.append(Counter())
+        self.near[-1][tag] += 1
         self.node = child
 
     def handle_startendtag(self, tag, attrs):
@@ -110,24 +117,13 @@ class Page(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        if self.skipped:
-            if tag in self.skipped:
-                while self.skipped.pop() != tag:
-                    pass
-                return
-            if tag not in ("body", "html", "article", "main"):
-                return
-            self.skipped = []
         if tag not in INLINE:
             self.pieces.append(None)
-        if self._inside((tag,)):
-            while self.node.tag != tag:
-                self._leave()
-            if self.node.parent:
-                self._leave()
+        if (self.near[-1] if tag in INLINE else self.open)[tag]:
+            self._leave_to(tag)
 
     def handle_data(self, data):
-        if not self.skipped:
+        if self.node.unwanted != ALWAYS:
             self.pieces.append(data)
             size = len("".join(data.split()))
             self.node.chars += size
@@ -145,20 +141,58 @@ class Page(HTMLParser):
                 while self.node is not node:
                     self._leave()
                 self._leave()
-                return
             node = node.parent
 
+    def _leave_to(self, tag: str) -> None:
+        """Close the innermost open ``tag`` and all inside it."""
+        while self.node.tag != tag:
+            self._leave()
+        if self.node.parent:
+            self._leave()
+
     def _leave(self) -> None:
         self.node.end = len(self.pieces)
         self.open[self.node.tag] -= 1
+        self.near[-1][self.node.tag] -= 1
+        if self.node.unwanted:
+            self.near.pop()
         self.node = self.node.parent
 
+    def _drop(self, kind: int) -> None:
+        """Take elements that are unwanted for the reason ``kind`` out of the tree, but not one that holds the article."""
+        for node in self.nodes:
+            node.text, node.articles, node.mains = node.chars, node.tag == "article", node.tag == "main"
+        for node in reversed(self.nodes):
+            if node.parent:
+                node.parent.text += node.text
+                node.parent.articles += node.articles
+                node.parent.mains += node.mains
+        page, kept = self.root, []
+        most = 0.9 if kind == BY_THREAD_NAME else 0.5
+        dropped = set()
+        for node in self.nodes:
+            if node.parent in dropped:
+                dropped.add(node)
+            elif node.unwanted == kind and (
+                kind == ALWAYS or not (node.mains or (node.articles and node.articles == page.articles) or node.text > most * page.text)
+            ):
+                dropped.add(node)
+                self.pieces[node.start : node.end] = [None] * (node.end - node.start)
+            else:
+                kept.append(node)
+        for node in {n.parent for n in dropped} - dropped:
+            node.children = [n for n in node.children if n not in dropped]
+        self.nodes = kept
+
     def finish(self) -> None:
         """Close what is open and compute all densities, children before parents."""
         self.close()
         while self.node.parent:
             self._leave()
         self.root.end = len(self.pieces)
+        for kind in (ALWAYS, BY_THREAD_NAME, BY_NAME):
+            if any(n.unwanted == kind for n in self.nodes):
+                self._drop(kind)
         for node in reversed(self.nodes):
             if node.tag == "a":
                 node.link_tags += 1
@@ -174,13 +208,16 @@ class Page(HTMLParser):
                 node.parent.sum += node.density
 
 
-def _unwanted(attrs: list[tuple[str, str | None]]) -> bool:
+def _unwanted(attrs: list[tuple[str, str | None]]) -> int:
+    found = 0
     for name, value in attrs:
         if name == "hidden":
-            return True
-        if name in ("class", "id", "role") and value and not UNWANTED_NAMES.isdisjoint(re.split(r"[^a-z]+", value.lower())):
-            return True
-    return False
+            return ALWAYS
+        if name in ("class", "id", "role") and value:
+            names = UNWANTED_NAMES.intersection(re.split(r"[^a-z]+", value.lower()))
+            if names:
+                found = max(found, BY_NAME if names.isdisjoint(THREAD_NAMES) else BY_THREAD_NAME)
+    return found
 
 
 def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, link_share: float) -> float:

@@ -254,6 +254,37 @@ def test_article_text_without_its_surroundings():
     assert page_text.page_text(None) == page_text.page_text("<html></html>") == ""
 
 
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "has-sidebar", "search-results", "page-with-nav", "has-comments"])
+@pytest.mark.parametrize("tag", ["main", "article", "section"])
+def test_layout_wrappers_keep_their_article(name, tag):
+    story = "A long enough line of the story, with all that belongs to it."
+    page = f"<body><div class={name}><{tag}><p>{story}</p><p>{story}</p></{tag}><div class=sidebar>Side</div></div></body>"
+    assert page_text.page_text(page) == f"{story}\n{story}"
+
+
+def test_long_comments_are_not_the_article():
+    said = "<li class=comment><article><p>A reader says very much about this story.</p></article></li>"
+    page = f"<body><main><article><p>The story itself is short.</p></article><ol class=comments>{said * 5}</ol></main></body>"
+    assert page_text.page_text(page) == "The story itself is short."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div><p class=notice>Cookies<p>{0}<p>{0}</div>",
+        "<div><div><p class=notice>Cookies</div><p>{0}<p>{0}</div>",
+        "<div><div><nav>Menu</div><p>{0}<p>{0}</div>",
+        "<ul><li class=promo><p>Buy<li>{0}<li>{0}</ul>",
+        "<table><tr><td class=menu><p>Menu<td>{0}<tr><td>{0}</table>",
+        "<head><title>Title</title><p>{0}<p>{0}",
+        "<div><nav><a href=/>Menu</span></a> more</nav><p>{0}<p>{0}</div>",
+    ],
+)
+def test_unclosed_unwanted_elements_end_with_their_surroundings(page):
+    story = "A long enough line of the story, with all that belongs to it."
+    assert page_text.page_text(page.format(story)) == f"{story}\n{story}"
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "http://a/", "<p>é</p>"), (2, "http://b/", "<p>é</p>"), (3, None, None), (4, "http://c/", "x" * 5000)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
