@@ -195,6 +195,11 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, ngram: int = 5,
     are copies of each other; texts without words are similar to copies only.
     Links between equal texts are counted, not listed.
     """
+    return _similar(docs, similarity, ngram, recall).select("doc_id", "copy_id", "class_id", "n_links")
+
+
+def _similar(docs: DataFrame, similarity: float, ngram: int = 5, recall: float = 0.999) -> DataFrame:
+    """``similar_documents`` with the text's own ``class`` and ``first_class``, that of the text with the least id in the group."""
     bands, rows = bands_for(similarity, recall)
     whole = docs.select("doc_id", text_class("text").alias("class"), F.coalesce("text", F.lit("")).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -233,22 +238,25 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, ngram: int = 5,
     totals = linked.groupBy("class").agg(F.sum("links").alias("links"))
     named = classes.join(joined, "class", "left").join(totals, "class", "left")
     component = F.coalesce("component", "class")
-    least = named.groupBy(component.alias("component")).agg(F.min("copy_id").alias("class_id"))
+    least = named.groupBy(component.alias("component")).agg(
+        F.min("copy_id").alias("class_id"), F.min(F.struct(F.col("copy_id").isNull(), "copy_id", "class")).getField("class").alias("first_class")
+    )
     named = named.withColumn("component", component).join(least, "component")
-    named = named.select("class", "copy_id", "class_id", (F.col("n_rows") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    return marked.select("doc_id", "class").join(named, "class").select("doc_id", "copy_id", "class_id", "n_links")
+    named = named.select("class", "copy_id", "class_id", "first_class", (F.col("n_rows") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    return marked.select("doc_id", "class").join(named, "class")
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` with one row for each class of similar documents: the one with the least id.
 
-    Of rows that repeat an id and its text, one stays.
+    Of rows that repeat an id and its text, one stays.  Rows that share an id,
+    or have none, are told apart by their texts.
     """
-    kept = similar_documents(docs, similarity).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    kept = kept.select(F.col("doc_id").alias("__id")).distinct()
-    one = Window.partitionBy("doc_id").orderBy(text_class("text"))
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(F.col("__id")), "left_semi")
-    return rows.withColumn("__n", F.row_number().over(one)).where("__n = 1").drop("__n")
+    kept = _similar(docs, similarity).where("class = first_class").select(F.col("class").alias("__kept"), F.col("copy_id").alias("__id")).distinct()
+    rows = docs.withColumn("__class", text_class("text"))
+    rows = rows.join(kept, (F.col("__class") == F.col("__kept")) & F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")
+    one = Window.partitionBy("__class").orderBy("doc_id")
+    return rows.withColumn("__n", F.row_number().over(one)).where("__n = 1").drop("__n", "__class")
 
 
 def link_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -106,6 +106,13 @@ def test_groups_of_near_copies_stay_whole(spark):
     assert {r["doc_id"] for r in found if r["class_id"] == 0} == reached
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    a, b, c, d = (text(50) for _ in range(4))
+    rows = [(None, a, "a"), (None, b, "a"), (None, b, "b"), (7, c, "a"), (7, d, "a"), (7, d, "a"), (8, edited(c), "a"), (None, d, "a")]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept) == sorted([("None", a), ("None", b), ("7", c), ("7", d)])
+
+
 def test_shared_counts_of_tiles_are_exact():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 60, size=40).astype(np.uint64)) for _ in range(25)]
