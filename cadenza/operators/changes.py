@@ -140,6 +140,38 @@ def history(artists: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def as_of(facts: DataFrame, versions: DataFrame, time: str = "exported_at") -> DataFrame:
+    """``facts`` (``artist_id``, ``time``) with the artist version of that moment as struct ``version``, NULL if there is none.
+
+    ``versions`` are those of :func:`history`.  A version holds from
+    ``valid_from`` (NULL: always before) up to, not including, ``valid_to``.
+    Facts and versions meet per artist and UTC day, next to the last version
+    of all earlier days, which one row per artist and day carries over.  So a
+    long-lived version is not copied to each of its days, and a heavily
+    credited artist is spread over as many tasks as there are days.
+    """
+    def day(c: str) -> Column:
+        return F.floor(F.unix_micros(c) / F.lit(86_400_000_000))
+
+    fields = F.struct("valid_from", "change_id", "valid_to", *FIELDS)
+    starts = versions.select("artist_id", F.coalesce(day("valid_from"), F.lit(-(2**31))).alias("__day"), fields.alias("__start"))
+    facts = facts.withColumn("__day", day(time))
+    days = starts.groupBy("artist_id", "__day").agg(F.max("__start").alias("__last"))
+    wanted = facts.where(F.col("__day").isNotNull()).select("artist_id", "__day").distinct()
+    earlier = Window.partitionBy("artist_id").orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.join(wanted.withColumn("__wanted", F.lit(True)), ["artist_id", "__day"], "full")
+    days = days.select("artist_id", "__day", "__wanted", F.max("__last").over(earlier).alias("__start")).where("__wanted AND __start IS NOT NULL")
+
+    events = days.select("artist_id", "__day", "__start").unionByName(starts.join(wanted, ["artist_id", "__day"], "left_semi"))
+    events = events.withColumns({"__at": F.col("__start.valid_from"), "__fact": F.lit(None).cast(facts.drop("__day").schema)})
+    rows = facts.select("artist_id", "__day", F.lit(None).cast(starts.schema["__start"].dataType).alias("__start"), F.col(time).alias("__at"), F.struct(*facts.drop("__day").columns).alias("__fact"))
+    # At the same moment the version comes first: a change at the time of the fact counts.
+    until = Window.partitionBy("artist_id", "__day").orderBy("__at", F.col("__fact").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    joined = rows.unionByName(events).withColumn("version", F.max("__start").over(until)).where("__fact IS NOT NULL")
+    holds = F.col("__at").isNotNull() & (F.col("version.valid_to").isNull() | (F.col("__at") < F.col("version.valid_to")))
+    return joined.select("__fact.*", F.when(holds, F.col("version")).alias("version"))
+
+
 def follower_growth(changes: DataFrame) -> DataFrame:
     """First and last supplied follower figures per artist, with the change between them."""
     rows = changes.where(F.col("followers").isNotNull())

@@ -11,12 +11,14 @@ executor resume from the last checkpoint.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.lists import ordered_pairs, parse_list
 from cadenza.operators import components
-from cadenza.sources.tables import ensure_checkpoint_dir
+from cadenza.sources.tables import ensure_checkpoint_dir, stored
 
 
 def artist_set() -> Column:
@@ -30,14 +32,17 @@ def credit_sets(tracks: DataFrame) -> DataFrame:
     return tracks.select("id", artist_set().alias("artists"))
 
 
-def collaboration_edges(tracks: DataFrame) -> DataFrame:
-    """``artist_a < artist_b`` with the number of distinct tracks crediting both."""
+def collaboration_edges(tracks: DataFrame, unique_ids: bool = False) -> DataFrame:
+    """``artist_a < artist_b`` with the number of distinct tracks crediting both.
+
+    A track's pairs are distinct, so with ``unique_ids`` (as current tracks
+    have) rows are counted as they come; repeated ids are collapsed first.
+    """
     sets = credit_sets(tracks).where(F.size("artists") >= 2)
     pairs = ordered_pairs("artists", "artist_a", "artist_b")
     edges = sets.select("id", F.explode(pairs).alias("e")).select("id", "e.artist_a", "e.artist_b")
-    # A track's pairs are distinct, so counting rows counts distinct tracks when ids are unique
-    # (current tracks); repeated ids are collapsed first otherwise.
-    return edges.distinct().groupBy("artist_a", "artist_b").agg(F.count(F.lit(1)).alias("nb_tracks"))
+    edges = edges if unique_ids else edges.distinct()
+    return edges.groupBy("artist_a", "artist_b").agg(F.count(F.lit(1)).alias("nb_tracks"))
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -191,3 +196,34 @@ def two_hop_counts(edges: DataFrame, hub_degree: int = 256, **join_options) -> D
         ).cast("bigint").alias("nb_within_two"),
     )
     return result
+
+
+def spread_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """``artist_id, label, round, nb_votes`` for the vertices of ``edges`` that ``labels`` (``artist_id, label``) lacks.
+
+    In every round each vertex still without a label takes the one that most
+    of its labelled neighbours hold, the least in binary order if several do.
+    These neighbours all got theirs in the round before, or the vertex would
+    have been reached earlier.  So each round looks only at the edges that
+    leave the last one's vertices, and every edge is used once in all.  It ends
+    with the round that reaches nobody; vertices that no path links to a
+    label give no row.
+    """
+    arcs = both_ways(edges).select(F.col("src").alias("artist_id"), F.col("dst").alias("other"))
+    held = labels.where("label IS NOT NULL").select("artist_id", "label").distinct()
+    known = stored(held.select("artist_id").distinct(), "labelled")
+    open_arcs = stored(arcs.join(known.withColumnRenamed("artist_id", "other"), "other", "left_anti").select("artist_id", "other"), "open-arcs")
+    found = None
+    for number in count(1):
+        votes = open_arcs.join(held, "artist_id").groupBy("other", "label").agg(F.count(F.lit(1)).alias("n"))
+        best = votes.groupBy("other").agg(F.min(F.struct((-F.col("n")).alias("n"), "label")).alias("best"))
+        filled = best.select(
+            F.col("other").alias("artist_id"), "best.label", F.lit(number).alias("round"), (-F.col("best.n")).alias("nb_votes")
+        )
+        filled = stored(filled, "label-round")
+        found = filled if found is None else found.unionByName(filled)
+        if filled.isEmpty():
+            return found
+        held = filled.select("artist_id", "label")
+        reached = filled.select(F.col("artist_id").alias("other"))
+        open_arcs = stored(open_arcs.join(reached, "other", "left_anti").select("artist_id", "other"), "open-arcs")

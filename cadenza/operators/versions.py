@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.casts import lenient_integer
 from cadenza.functions.dates import delivery_date
+from cadenza.operators.quality import RULE_COLUMNS, first_failed_rule
 
 VERSION_KEYS = ("exported_at", "year", "month", "day")
 
@@ -119,3 +120,42 @@ def popularity_changes(tracks: DataFrame) -> DataFrame:
         (F.col("last_popularity") - F.col("first_popularity")).alias("delta"),
         "nb_versions",
     )
+
+
+def lost_versions(tracks: DataFrame) -> DataFrame:
+    """``id, reason, newest_delivery, last_valid_delivery`` of ids whose newest version fails validation.
+
+    Newest version and last valid delivery are maxima of one aggregation, so
+    the tracks are shuffled once.
+    """
+    checked = tracks.where(F.col("id").isNotNull()).select(*RULE_COLUMNS, *VERSION_KEYS)
+    checked = checked.select("id", *VERSION_KEYS, first_failed_rule().alias("reason"), delivery_date().alias("delivery"))
+    newest = checked.groupBy("id").agg(
+        F.max(F.struct(*VERSION_KEYS, "delivery", "reason")).alias("newest"),
+        F.max(F.when(F.col("reason").isNull(), F.col("delivery"))).alias("last_valid_delivery"),
+    )
+    return newest.where("newest.reason IS NOT NULL").select(
+        "id", "newest.reason", F.col("newest.delivery").alias("newest_delivery"), "last_valid_delivery"
+    )
+
+
+def release_lags(current: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Per decade, the days from release to first delivery: count, least, median, greatest and mean.
+
+    Only tracks whose ``release_date`` is a real date written in full count.
+    Lags are whole days, so the median is read off a small table of tracks per
+    decade and lag instead of a sorted decade.
+    """
+    full = F.when(F.col("release_date").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & ~F.col("release_date").startswith("0000"), F.col("release_date"))
+    released = current.select("id", "decade", full.try_cast("date").alias("released")).where(F.col("released").isNotNull())
+    first = tracks.where(F.col("id").isNotNull()).groupBy("id").agg(F.min(delivery_date()).alias("first"))
+    lags = released.join(first, "id").groupBy("decade", F.datediff("first", "released").alias("lag")).agg(F.count(F.lit(1)).alias("n"))
+    upto = Window.partitionBy("decade").orderBy("lag").rowsBetween(Window.unboundedPreceding, 0)
+    lags = lags.select("*", F.sum("n").over(upto).alias("upto"), F.sum("n").over(Window.partitionBy("decade")).alias("all"))
+    return lags.groupBy("decade").agg(
+        F.sum("n").alias("nb_tracks"),
+        F.min("lag").alias("min_lag_days"),
+        F.min(F.when(F.col("upto") * 2 >= F.col("all"), F.col("lag"))).alias("median_lag_days"),
+        F.max("lag").alias("max_lag_days"),
+        (F.sum(F.col("lag") * F.col("n")) / F.sum("n")).alias("avg_lag_days"),
+    )

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.operators import changes as change_ops
+from cadenza.operators.credits import split_credits
+from cadenza.operators.quality import valid_rows
+from cadenza.plans.quality import VALID_TRACKS_CTE, list_items_sql
 from cadenza.sources.tables import read_table
 
 # Ordered events per artist: starting rows first, then distinct changes by (changed_at, change_id).
@@ -45,6 +49,28 @@ SELECT artist_id, arg_min(followers, (changed_at, change_id)) AS first_followers
 FROM ch GROUP BY artist_id HAVING count(*) >= 2
 """
 
+# Every credit with the last change of its artist up to the export; a delete leaves the artist unknown.
+CREDITS_AS_OF_EXPORT_SQL = f"""
+WITH {VALID_TRACKS_CTE.strip()}, {ARTIST_EVENTS_CTE.strip()},
+lists AS (SELECT row_number() OVER () AS n, id, exported_at, {list_items_sql('id_artists')} AS items FROM valid WHERE id_artists IS NOT NULL),
+credits AS (
+  SELECT n, id, exported_at, CAST(generate_subscripts(items, 1) AS INTEGER) AS position, unnest(items) AS artist_id FROM lists),
+seen AS (
+  SELECT c.n, c.id, c.position, c.artist_id, c.exported_at, max(s.k) AS last,
+         coalesce(max(s.k) FILTER (WHERE s.op = 'D'), 0) AS deleted
+  FROM credits c LEFT JOIN seq s ON s.artist_id = c.artist_id AND (s.phase = 0 OR s.changed_at <= c.exported_at)
+       AND c.exported_at IS NOT NULL
+  GROUP BY ALL)
+SELECT v.id, v.position, v.artist_id, v.exported_at, coalesce(v.last > v.deleted, FALSE) AS known,
+       max(s.change_id) FILTER (WHERE s.k = v.last) AS change_id,
+       arg_max(s.name, s.k) FILTER (WHERE s.name IS NOT NULL) AS artist_name,
+       arg_max(s.followers, s.k) FILTER (WHERE s.followers IS NOT NULL) AS artist_followers,
+       arg_max(s.popularity, s.k) FILTER (WHERE s.popularity IS NOT NULL) AS artist_popularity,
+       arg_max(s.genres, s.k) FILTER (WHERE s.genres IS NOT NULL) AS artist_genres
+FROM seen v LEFT JOIN seq s ON s.artist_id = v.artist_id AND s.k > v.deleted AND s.k <= v.last
+GROUP BY v.n, v.id, v.position, v.artist_id, v.exported_at, v.last, v.deleted
+"""
+
 
 def apply_artist_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The artist table brought up to date by the change feed."""
@@ -63,3 +89,19 @@ def artist_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
 def artist_follower_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Follower change between the first and last supplied figures per artist."""
     return change_ops.follower_growth(read_table(spark, tables_dir, "artist_changes"))
+
+
+def credits_as_of_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every credit with its artist's attributes as they stood when the track row was exported, so without hindsight."""
+    valid = valid_rows(read_table(spark, tables_dir, "tracks"))
+    credits = split_credits(valid.select("id", "id_artists", "exported_at"), with_position=True)
+    credits = credits.select("id", F.col("position").cast("int").alias("position"), "artist_id", "exported_at")
+    return change_ops.as_of(credits, artist_history_scd2(spark, tables_dir)).select(
+        "id",
+        "position",
+        "artist_id",
+        "exported_at",
+        F.col("version").isNotNull().alias("known"),
+        "version.change_id",
+        *(F.col(f"version.{f}").alias(f"artist_{f}") for f in change_ops.FIELDS),
+    )

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import marts as mart_ops
 from cadenza.operators.credits import artist_lookup, split_credits
+from cadenza.operators.hierarchy import family_popularity
 from cadenza.operators.joins import lookup_join
 from cadenza.operators.quality import valid_rows
 from cadenza.operators.ranking import paginate, with_positions
 from cadenza.operators.typed import cast_tracks
+from cadenza.plans.quality import list_items_sql
 from cadenza.plans.silver import SILVER_CTE, rounded_mean_sql, silver_rows
 from cadenza.sources.catalog import write_table
 from cadenza.sources.tables import read_table
@@ -357,3 +359,29 @@ def followers_vs_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(ok & (F.col("__vf") > 0), F.col("__r")).alias("correlation"),
         F.when(ok & (F.col("__vl") > 0), F.col("__lr")).alias("log_correlation"),
     )
+
+
+GENRE_FAMILY_POPULARITY_SQL = f"""
+WITH RECURSIVE {SILVER_CTE},
+plain AS (
+  SELECT DISTINCT nullif(lower(trim(translate(genre, '''"', ''))), '') AS name, nullif(lower(trim(translate(parent, '''"', ''))), '') AS parent
+  FROM genre_taxonomy),
+numbered AS (SELECT *, row_number() OVER () AS n FROM silver WHERE artist_genres IS NOT NULL AND artist_genres <> '[]'),
+tokens AS (
+  SELECT DISTINCT n, lower(trim(translate(g, '''"', ''))) AS name
+  FROM (SELECT n, unnest({list_items_sql('artist_genres')}) AS g FROM numbered) WHERE trim(translate(g, '''"', '')) <> ''),
+families AS (
+  SELECT DISTINCT name, name AS family FROM tokens
+  UNION
+  SELECT f.name, p.parent FROM families f JOIN plain p ON p.name = f.family WHERE p.parent IS NOT NULL),
+members AS (SELECT DISTINCT n, family FROM tokens JOIN families USING (name))
+SELECT m.family, (SELECT count(*) FROM families f WHERE f.family = m.family) AS nb_genres, count(*) AS nb_rows,
+       {rounded_mean_sql('popularity', 2)} AS avg_popularity, {rounded_mean_sql('danceability', 4)} AS avg_danceability,
+       {rounded_mean_sql('energy', 4)} AS avg_energy
+FROM members m JOIN numbered USING (n) GROUP BY m.family
+"""
+
+
+def genre_family_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genres rolled up to everything they are filed under: how popular each family is, and how it sounds."""
+    return family_popularity(silver_rows(spark, tables_dir), read_table(spark, tables_dir, "genre_taxonomy"))

@@ -102,6 +102,31 @@ SELECT decade, position, id, best_popularity FROM (
 WHERE position <= 10
 """
 
+# The rule names are those of validation, in its order.
+LOST_TRACKS_SQL = f"""
+WITH {CURRENT_VALID_CTE.strip()}, {VALID_TRACKS_CTE.strip()},
+delivered AS (SELECT id, max(make_date(year, month, day)) AS d FROM valid GROUP BY id)
+SELECT l.id,
+       CASE WHEN l.name IS NULL THEN 'missing_name'
+            WHEN coalesce({lenient_int_sql('l.popularity')} NOT BETWEEN 0 AND 100, TRUE) THEN 'bad_popularity'
+            WHEN coalesce({lenient_int_sql('l.duration_ms', 'BIGINT')} <= 0, TRUE) THEN 'bad_duration'
+            ELSE 'bad_release_date' END AS reason,
+       make_date(l.year, l.month, l.day) AS newest_delivery, v.d AS last_valid_delivery
+FROM latest l ANTI JOIN current c USING (id) LEFT JOIN delivered v ON v.id = l.id
+"""
+
+RELEASE_LAG_BY_DECADE_SQL = f"""
+WITH {CURRENT_VALID_CTE.strip()},
+firsts AS (SELECT id, min(make_date(year, month, day)) AS first_delivery FROM tracks WHERE id IS NOT NULL GROUP BY id),
+lags AS (
+  SELECT c.decade, date_diff('day', TRY_CAST(l.release_date AS DATE), f.first_delivery) AS lag
+  FROM current c JOIN latest l USING (id) JOIN firsts f USING (id)
+  WHERE regexp_full_match(l.release_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND l.release_date >= '0001')
+SELECT decade, count(*) AS nb_tracks, min(lag)::INTEGER AS min_lag_days, quantile_disc(lag, 0.5)::INTEGER AS median_lag_days,
+       max(lag)::INTEGER AS max_lag_days, avg(lag) AS avg_lag_days
+FROM lags WHERE lag IS NOT NULL GROUP BY decade
+"""
+
 
 def _tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tracks")
@@ -155,6 +180,17 @@ def track_popularity_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return version_ops.popularity_changes(_tracks(spark, tables_dir))
 
 
+def lost_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracks whose newest version is invalid: the rule it fails, its delivery, and the last valid delivery of the track."""
+    return version_ops.lost_versions(_tracks(spark, tables_dir))
+
+
+def release_lag_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from release to first delivery per decade, over current tracks with a full release date."""
+    tracks = _tracks(spark, tables_dir)
+    return version_ops.release_lags(current_valid(tracks, ("id", "release_date", "decade")), tracks)
+
+
 def top_tracks_per_decade(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Per decade, the ``n`` distinct tracks with the highest best popularity."""
     typed = cast_tracks(valid_rows(_tracks(spark, tables_dir))).where(F.col("decade").isNotNull())

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("tracks", "artists", "artist_changes", "breweries", "track_files")
+TABLES = ("tracks", "artists", "artist_changes", "breweries", "track_files", "genre_taxonomy")
 
 
 def data_root() -> str:
@@ -55,6 +55,26 @@ def odd_dir():
     return os.path.join(data_root(), "odd")
 
 
+@pytest.fixture(scope="session")
+def untied_dir(odd_dir, tmp_path_factory):
+    """The odd tables without track ids of which different rows tie as the newest version, since any of these may be taken."""
+    path = tmp_path_factory.mktemp("untied")
+    for name in os.listdir(odd_dir):
+        if name != "tracks.parquet":
+            os.symlink(os.path.join(odd_dir, name), path / name)
+    duckdb.connect().execute(
+        f"""
+        CREATE VIEW tracks AS SELECT * FROM read_parquet('{odd_dir}/tracks.parquet');
+        CREATE VIEW tied AS
+        SELECT id FROM (SELECT DISTINCT *, dense_rank() OVER (PARTITION BY id ORDER BY exported_at DESC NULLS LAST, year DESC,
+                                                              month DESC, day DESC) AS rank FROM tracks WHERE id IS NOT NULL)
+        WHERE rank = 1 GROUP BY id HAVING count(*) > 1;
+        COPY (SELECT * FROM tracks WHERE id IS NULL OR id NOT IN (FROM tied)) TO '{path}/tracks.parquet'
+        """
+    )
+    return str(path)
+
+
 def duck_for(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

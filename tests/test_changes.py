@@ -1,7 +1,10 @@
 """Artist change feed: end state, history and follower growth."""
 
+from pyspark.sql import functions as F
+
+from cadenza.operators import changes as change_ops
 from cadenza.plans import changes
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, duck_for
 
 
 def test_apply_matches_duckdb_sql(spark, sf_dir, duck):
@@ -103,3 +106,27 @@ def test_history_matches_a_sequential_fold(spark, sf_dir, duck):
         return tuple(x.replace(tzinfo=None) if hasattr(x, "tzinfo") and x is not None and x.tzinfo else x for x in t)
 
     assert {k: norm(v) for k, v in got.items()} == {k: norm(v) for k, v in want.items()}
+
+
+def test_credits_as_of_export(spark, odd_dir):
+    got = changes.credits_as_of_export(spark, odd_dir)
+    assert_same_rows(got, duck_for(odd_dir), changes.CREDITS_AS_OF_EXPORT_SQL)
+
+
+def test_facts_see_changes_up_to_their_moment(spark):
+    # An artist made up for the test: changed twice at 2, deleted at 4, back at 6.
+    day = "2026-09-0{} 00:00:00".format
+    start = spark.createDataFrame([("a", "first", 1.0, 1, None)], "id string, name string, followers double, popularity int, genres string")
+    feed = [(1, 2, "U", "gone at once"), (2, 2, "U", "second"), (3, 4, "D", None), (4, 6, "I", "third")]
+    feed = spark.createDataFrame(
+        [(i, "a", op, day(at), name, None, None, None) for i, at, op, name in feed],
+        "change_id bigint, artist_id string, op string, changed_at string, name string, followers double, popularity int, genres string",
+    ).withColumn("changed_at", F.col("changed_at").cast("timestamp"))
+    facts = spark.createDataFrame([("a", day(k)) for k in range(1, 8)] + [("a", None), ("b", day(3))], "artist_id string, at string")
+    facts = facts.withColumn("at", F.col("at").cast("timestamp"))
+    found = change_ops.as_of(facts, change_ops.history(start, feed), "at").select("artist_id", F.day("at").alias("at"), "version.name").collect()
+    names = {(r[0], r[1]): r[2] for r in found}
+    assert len(found) == 9 and names == {
+        ("a", 1): "first", ("a", 2): "second", ("a", 3): "second", ("a", 4): None, ("a", 5): None, ("a", 6): "third", ("a", 7): "third",
+        ("a", None): None, ("b", 3): None,
+    }

@@ -1,9 +1,11 @@
 """Collaboration graph: edges against SQL, components and rank against brute force."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+from cadenza.operators import graph as graph_ops
 from cadenza.plans import graph
+from cadenza.plans.quality import artist_genre_tokens
 from tests.conftest import assert_same_rows
 
 
@@ -93,3 +95,37 @@ def test_long_path_and_star_are_one_component_each(spark):
     edges = spark.createDataFrame(path + star, "artist_a string, artist_b string")
     got = {(r["component_id"], r["component_size"]) for r in connected_components(edges).collect()}
     assert got == {("p0000", 1501), ("s", 301)}
+
+
+def test_missing_genres_spread_outward(spark, odd_dir):
+    edges = [tuple(r)[:2] for r in graph.artist_collaboration_edges(spark, odd_dir).collect()]
+    near = defaultdict(set)
+    for a, b in edges:
+        near[a].add(b)
+        near[b].add(a)
+    held = defaultdict(set)
+    for r in artist_genre_tokens(spark, odd_dir).collect():
+        held[r["id"]].add(r["genre"])
+    want, number = {}, 1
+    while True:
+        filled = {}
+        for artist in near.keys() - held.keys():
+            votes = Counter(g for n in near[artist] if n in held for g in held[n])
+            if votes:
+                genre = min(votes, key=lambda g: (-votes[g], g.encode()))
+                filled[artist] = (genre, number, votes[genre])
+        if not filled:
+            break
+        want |= filled
+        held |= {a: {v[0]} for a, v in filled.items()}
+        number += 1
+    assert number > 2
+    got = graph.infer_missing_genres(spark, odd_dir).collect()
+    assert len(got) == len(want) and {r[0]: tuple(r)[1:] for r in got} == want
+
+
+def test_labels_reach_the_end_of_a_path(spark):
+    edges = spark.createDataFrame([(f"v{k:02}", f"v{k + 1:02}") for k in range(12)] + [("x", "y")], "artist_a string, artist_b string")
+    labels = spark.createDataFrame([("v00", "pop"), ("elsewhere", "rock"), ("x", None)], "artist_id string, label string")
+    got = graph_ops.spread_labels(edges, labels).collect()
+    assert {tuple(r) for r in got} == {(f"v{k:02}", "pop", k, 1) for k in range(1, 13)}

@@ -2,8 +2,9 @@
 
 import pytest
 
+from cadenza.operators.hierarchy import ancestors
 from cadenza.plans import marts
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
     (marts.dm_audio_by_decade, marts.DM_AUDIO_BY_DECADE_SQL),
@@ -110,3 +111,15 @@ def test_published_tables_hold_each_marts_rows(spark, sf_dir):
     ]:
         stored = spark.table(f"test_marts_rows.{name}")
         assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, query(spark, sf_dir).collect())), name
+
+
+def test_genre_families(spark, odd_dir):
+    got = marts.genre_family_popularity(spark, odd_dir)
+    assert_same_rows(got, duck_for(odd_dir), marts.GENRE_FAMILY_POPULARITY_SQL)
+
+
+def test_lineages_with_circles_and_several_parents_end(spark):
+    links = [("a", "b"), ("b", "c"), ("c", "a"), ("a", "d"), ("d", "e"), ("d", "e"), ("x", "a"), ("e", None), ("f", "f")]
+    names = spark.createDataFrame([("a",), ("a",), ("f",), ("g",)], "name string")
+    found = ancestors(names, spark.createDataFrame(links, "name string, parent string")).collect()
+    assert len(found) == 7 and {tuple(r) for r in found} == {*(("a", f) for f in "abcde"), ("f", "f"), ("g", "g")}

@@ -3,7 +3,7 @@
 import pytest
 
 from cadenza.plans import versions
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
     (versions.duplicate_track_versions, versions.DUPLICATE_TRACK_VERSIONS_SQL),
@@ -105,3 +105,21 @@ def test_day_merged_after_a_compaction_is_kept(spark, small_dir, tmp_path):
     assert {r["id"] for r in versions.current_table(spark, root).select("id").collect()} == ids
     versions.compact_current(spark, root)
     assert {r["id"] for r in versions.current_table(spark, root).select("id").collect()} == ids
+
+
+def test_tied_newest_versions_give_one_of_them(spark, odd_dir):
+    tracks = versions.read_table(spark, odd_dir, "tracks")
+    newest = {}
+    for r in tracks.where("id IS NOT NULL").collect():
+        key = (r["exported_at"] is not None, r["exported_at"], r["year"], r["month"], r["day"])
+        newest.setdefault(r["id"], {}).setdefault(key, []).append(tuple(r))
+    current = versions.current_tracks(spark, odd_dir).collect()
+    assert len(current) == len(newest)
+    for r in current:
+        assert tuple(r) in newest[r["id"]][max(newest[r["id"]])]
+
+
+@pytest.mark.parametrize("name", ["lost_tracks", "release_lag_by_decade"])
+def test_lost_tracks_and_release_lags(spark, untied_dir, name):
+    sql = getattr(versions, f"{name.upper()}_SQL")
+    assert_same_rows(getattr(versions, name)(spark, untied_dir), duck_for(untied_dir), sql)
