@@ -13,9 +13,13 @@ the same aggregate drives the streaming version.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.sources.snapshots import read_snapshot, write_snapshot
+
 FIELDS = ("name", "followers", "popularity", "genres")
 
 
@@ -88,6 +92,25 @@ def apply_changes(artists: DataFrame, changes: DataFrame) -> DataFrame:
     return present_artists(artist_state(events))
 
 
+def merge_into_table(changes: DataFrame, root: str, artists: DataFrame | None = None, number: int | None = None) -> DataFrame:
+    """Merge ``changes`` into the artist table stored in ``root`` and return the artists present afterwards.
+
+    The table holds every artist's state, deleted ones too, so changes that
+    were captured late still take their place, and redelivered ones alter
+    nothing.  The first merge starts from ``artists``.  The new state replaces
+    the old one in one step; ``number`` makes a repeated merge replace its own.
+    """
+    spark = changes.sparkSession
+    states = [artist_state(change_events(changes))]
+    stored_state = read_snapshot(spark, root, below=number)
+    if stored_state is not None:
+        states.append(stored_state)
+    elif artists is not None:
+        states.append(artist_state(starting_events(artists)))
+    merged = reduce(DataFrame.unionByName, states).groupBy("artist_id").agg(*merge_columns())
+    return present_artists(write_snapshot(merged, root, number))
+
+
 def history(artists: DataFrame, changes: DataFrame) -> DataFrame:
     """Validity intervals of every artist version (starting rows and each applied insert or update).
 

@@ -7,11 +7,13 @@ stripping (:func:`cadenza.functions.lists.parse_list`).  Splitting is a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.lists import parse_list
+from cadenza.functions.text import normalised
 from cadenza.operators.joins import lookup_join
+from cadenza.sources.tables import stored
 
 ARTIST_FIELDS = ("artist_name", "artist_followers", "artist_popularity", "artist_genres")
 
@@ -66,6 +68,45 @@ def unmatched_credits(credits: DataFrame, artists: DataFrame, **join_options) ->
     )
 
 
+# One element of a quoted list: in single quotes without any inside, or the same with double quotes.
+QUOTED_ITEM = r"""'[^']*'|"[^"]*\""""
+
+
+def quoted_items(c: str) -> Column:
+    """The elements of list text such as ``['a', "b's"]`` without their quotes; NULL if the text is no such list.
+
+    The text is a list when putting the same mark for each element leaves
+    nothing but the brackets and separators of a list of that length.
+    """
+    items = F.regexp_extract_all(c, F.lit(QUOTED_ITEM), F.lit(0))
+    frame = F.concat(F.lit("["), F.array_join(F.array_repeat(F.lit("x"), F.size(items)), ", "), F.lit("]"))
+    whole = F.regexp_replace(c, QUOTED_ITEM, "x") == frame
+    return F.when(whole, F.transform(items, lambda i: F.substring(i, F.lit(2), F.length(i) - 2)))
+
+
+def candidates_by_name(valid: DataFrame, artists: DataFrame) -> DataFrame:
+    """``artist_id, candidate_id, nb_tracks``: known artists with the name that an unknown artist id is credited under.
+
+    Name i of a row belongs to its id i; rows whose two lists are not readable
+    or differ in length are left out.  Names are compared in their normalised
+    form.  ``nb_tracks`` counts the track ids that credit the unknown id under
+    a name of the candidate, or under any name where no candidate is found.
+    """
+    lists = valid.select("id", quoted_items("artists").alias("names"), quoted_items("id_artists").alias("ids"))
+    pairs = lists.where(F.size("names") == F.size("ids")).select("id", F.explode(F.arrays_zip("ids", "names")).alias("p"))
+    pairs = pairs.select("id", F.col("p.ids").alias("artist_id"), F.col("p.names").alias("name")).where("artist_id != ''")
+    known = artists.select(F.col("id").alias("artist_id")).distinct()
+    unknown = lookup_join(pairs, known, "artist_id", "left_anti").distinct()
+    unknown = stored(unknown.withColumn("name", F.nullif(normalised("name"), F.lit(""))), "unknown-credits")
+
+    # Only names that unknown ids are credited under are worth comparing.
+    named = artists.where("name IS NOT NULL").select(F.col("id").alias("candidate_id"), normalised("name").alias("name")).distinct()
+    found = unknown.join(named, "name").groupBy("artist_id", "candidate_id").agg(F.countDistinct("id").alias("nb_tracks"))
+    alone = unknown.join(found.select("artist_id").distinct(), "artist_id", "left_anti").groupBy("artist_id")
+    alone = alone.agg(F.countDistinct("id").alias("nb_tracks")).withColumn("candidate_id", F.lit(None).cast("string"))
+    return found.unionByName(alone)
+
+
 def genre_tokens(artists: DataFrame, id_column: str = "id", genres_column: str = "genres") -> DataFrame:
     """``id, position, genre``: non-empty genre tokens of each artist row (NULL and '[]' give none)."""
     tokens = parse_list(genres_column, drop_empty=True)

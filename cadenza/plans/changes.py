@@ -9,7 +9,7 @@ from cadenza.operators import changes as change_ops
 from cadenza.operators.credits import split_credits
 from cadenza.operators.quality import valid_rows
 from cadenza.plans.quality import VALID_TRACKS_CTE, list_items_sql
-from cadenza.sources.tables import read_table
+from cadenza.sources.tables import read_table, scratch_path
 
 # Ordered events per artist: starting rows first, then distinct changes by (changed_at, change_id).
 ARTIST_EVENTS_CTE = """
@@ -72,11 +72,10 @@ GROUP BY v.n, v.id, v.position, v.artist_id, v.exported_at, v.last, v.deleted
 """
 
 
-def apply_artist_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The artist table brought up to date by the change feed."""
-    artists = read_table(spark, tables_dir, "artists")
+def apply_artist_changes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the change feed into the artist table stored in ``root``, which starts as the delivered one."""
     changes = read_table(spark, tables_dir, "artist_changes")
-    return change_ops.apply_changes(artists, changes)
+    return change_ops.merge_into_table(changes, root or scratch_path(spark, "artists"), read_table(spark, tables_dir, "artists"))
 
 
 def artist_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:

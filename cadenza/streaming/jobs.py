@@ -19,8 +19,9 @@ from cadenza.operators import changes as change_ops
 from cadenza.operators.credits import attach_artists, split_credits
 from cadenza.operators.quality import valid_rows
 from cadenza.operators.typed import cast_tracks
-from cadenza.operators.versions import VERSION_KEYS
+from cadenza.operators.versions import latest_versions
 from cadenza.sources import csv_lines
+from cadenza.sources.snapshots import read_snapshot, write_snapshot
 from cadenza.streaming.sinks import changelog_writer, last_snapshot, read_changelog, read_latest
 
 
@@ -93,37 +94,45 @@ CURRENT_COLUMNS = ("id", "popularity", "id_artists", "release_date", "exported_a
 
 
 def start_current_tracks(tracks: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the greatest version per id in streaming state; log updated ids per batch."""
-    rest = [c for c in CURRENT_COLUMNS if c not in VERSION_KEYS and c != "id"]
-    packed = F.struct(*[F.col(c) for c in VERSION_KEYS], *[F.col(c) for c in rest])
-    best = tracks.where(F.col("id").isNotNull()).groupBy("id").agg(F.max(packed).alias("v"))
-    return _start(best.writeStream.outputMode("update").foreachBatch(changelog_writer(out)), checkpoint, available_now)
+    """Upsert every batch into the current-tracks table stored in ``out``: the greatest version of each id stays.
+
+    A batch writes the state that carries its own number, from the one before
+    it, so a repeated batch gives the same table.
+    """
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*CURRENT_COLUMNS)
+        table = read_snapshot(batch.sparkSession, out, below=batch_id + 1)
+        write_snapshot(latest_versions(rows if table is None else rows.unionByName(table)), out, batch_id + 1)
+
+    return _start(tracks.writeStream.foreachBatch(upsert), checkpoint, available_now)
 
 
 def current_tracks_result(spark: SparkSession, out: str) -> DataFrame:
-    best = read_latest(spark, out, ["id"])
-    return best.select("id", *[F.col(f"v.{c}").alias(c) for c in CURRENT_COLUMNS if c != "id"])
+    return read_snapshot(spark, out)
 
 
 # --- artist change feed --------------------------------------------------------------------
 
 
-def start_artist_changes(changes: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Per-artist mergeable state of the change feed; log updated artists per batch.
+def start_artist_changes(
+    changes: DataFrame, artists: DataFrame, out: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Merge every batch of the change feed into the artist table stored in ``out``, which starts as ``artists``.
 
-    Late captures and redeliveries need no special handling: the state is a
-    set of maxima over the commit-time order.
+    Late captures and redeliveries need no special handling, since the table's
+    state is a set of maxima over the commit-time order.
     """
-    state = change_ops.artist_state(change_ops.change_events(changes))
-    return _start(state.writeStream.outputMode("update").foreachBatch(changelog_writer(out)), checkpoint, available_now)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        change_ops.merge_into_table(batch, out, artists, batch_id + 1)
+
+    return _start(changes.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
-def artist_changes_result(spark: SparkSession, artists: DataFrame, out: str) -> DataFrame:
-    """The starting artist table merged with the streamed change state."""
-    streamed = read_latest(spark, out, ["artist_id"])
-    start = change_ops.artist_state(change_ops.starting_events(artists))
-    merged = start.unionByName(streamed).groupBy("artist_id").agg(*change_ops.merge_columns())
-    return change_ops.present_artists(merged)
+def artist_changes_result(spark: SparkSession, out: str) -> DataFrame:
+    """The artists that the stored table holds now."""
+    return change_ops.present_artists(read_snapshot(spark, out))
 
 
 # --- enriched deliveries -------------------------------------------------------------------

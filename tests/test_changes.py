@@ -130,3 +130,14 @@ def test_facts_see_changes_up_to_their_moment(spark):
         ("a", 1): "first", ("a", 2): "second", ("a", 3): "second", ("a", 4): None, ("a", 5): None, ("a", 6): "third", ("a", 7): "third",
         ("a", None): None, ("b", 3): None,
     }
+
+
+def test_stored_artists_take_late_and_repeated_changes(spark, odd_dir, tmp_path):
+    artists, feed = (changes.read_table(spark, odd_dir, t) for t in ("artists", "artist_changes"))
+    root = str(tmp_path / "artists")
+    want = sorted(map(tuple, change_ops.apply_changes(artists, feed).collect()), key=str)
+    # The later half of the feed arrives first; each merge starts from the stored table.
+    change_ops.merge_into_table(feed.where("change_id % 2 = 0"), root, artists)
+    for _ in range(2):
+        merged = change_ops.merge_into_table(feed, root)
+        assert sorted(map(tuple, merged.collect()), key=str) == want

@@ -51,5 +51,5 @@ def test_neighbours_are_the_nearest(spark, monkeypatch, cell_points):
 
 def test_similar_tracks(spark, small_dir):
     tracks = current_valid(read_table(spark, small_dir, "tracks"), ("id", *recommend.SOUND_FEATURES)).collect()
-    table = {r[0]: list(r[1:]) for r in tracks if None not in r and all(map(math.isfinite, r[1:]))}
+    table = {r[0]: list(r[1:]) for r in tracks if None not in tuple(r) and all(map(math.isfinite, r[1:]))}
     check(recommend.similar_tracks(spark, small_dir).collect(), table)

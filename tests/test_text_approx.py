@@ -1,9 +1,13 @@
 """Name matching, genre pairs and approximate summaries against brute force and their bounds."""
 
+import re
 import unicodedata
 from collections import defaultdict
 
+from cadenza.operators.credits import quoted_items
+from cadenza.operators.quality import valid_rows
 from cadenza.plans import approx, text
+from cadenza.sources.tables import read_table
 from tests.conftest import assert_same_rows
 
 
@@ -121,3 +125,42 @@ def test_similar_artist_sets_against_brute_force(spark, sf_dir, duck):
     assert len(found) >= 0.9 * len(true_pairs)
     same = {r["genre_set_a"]: r["artist_pairs"] for r in got if r["genre_set_a"] == r["genre_set_b"]}
     assert same == {k: n * (n - 1) // 2 for k, n in sets.items() if n >= 2}
+
+
+def test_unmatched_credits_find_artists_by_name(spark, odd_dir):
+    def items(text):
+        found = re.findall(r"""'[^']*'|"[^"]*\"""", text or "")
+        return [i[1:-1] for i in found] if text == f"[{', '.join(found)}]" else None
+
+    named, credited = defaultdict(set), defaultdict(lambda: defaultdict(set))
+    artists = read_table(spark, odd_dir, "artists").collect()
+    for r in artists:
+        named[_norm(r["name"] or "") or None].add(r["id"])
+    named.pop(None, None)
+    known = {r["id"] for r in artists}
+    skipped = 0
+    for r in valid_rows(read_table(spark, odd_dir, "tracks")).collect():
+        names, ids = items(r["artists"]), items(r["id_artists"])
+        if names is None or ids is None or len(names) != len(ids):
+            skipped += 1
+            continue
+        for name, artist in zip(names, ids):
+            if artist and artist not in known:
+                credited[artist][_norm(name)].add(r["id"])
+    want = set()
+    for artist, names in credited.items():
+        tracks = defaultdict(set)
+        for name, ids in names.items():
+            for candidate in named.get(name, ()):
+                tracks[candidate] |= ids
+        want |= {(artist, c, len(t)) for c, t in tracks.items()} or {(artist, None, len(set().union(*names.values())))}
+    assert skipped and any(c for _, c, _ in want) and any(c is None for _, c, _ in want)
+    got = text.resolve_unmatched_credits(spark, odd_dir).select("artist_id", "candidate_id", "nb_tracks").collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_quoted_lists_are_read_or_refused(spark):
+    texts = ["['a', \"b's, c\"]", "[]", "['']", "['a','b']", "['a' , 'b']", "'a'", "[x]", "['a', x]", "['a'", None, "['x', 'y']", "['a']\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(quoted_items("t")).collect()]
+    assert got == [["a", "b's, c"], [], [""], None, None, None, None, None, None, None, ["x", "y"], None]
