@@ -7,7 +7,9 @@
    bucket of n classes gives n rows, not n * n.
 3. Ties make groups of candidates.  The full n-gram sets of a group meet in
    tiles of bounded size: a large group is cut into parts, and every pair of
-   parts is a tile of its own on some executor.
+   parts is a tile of its own on some executor.  As each part is copied to many
+   tiles, its sets travel as their differences from the set of the group's
+   least class, which for near copies are small.
 4. In a tile, exact intersections of all its pairs come from one sparse
    product of the n-gram table with itself; only counts and one tie for each
    class, to the least one it is connected with, leave the tile, never the pairs.
@@ -107,6 +109,20 @@ def _sets(ngram: int):
     return run
 
 
+def _differences(members: pd.DataFrame, least: pd.DataFrame) -> pd.DataFrame:
+    """The sets of one part of a group as differences from that of the group's least class.
+
+    With R the least class's set, ``grams`` holds what is in either set but not
+    in both, and ``missing`` counts what of R is not in the member's own.
+    """
+    base = np.frombuffer(least["grams"].iloc[0], dtype=np.uint64)
+    sets = [np.frombuffer(g, dtype=np.uint64) for g in members["grams"]]
+    apart = [np.setxor1d(s, base, assume_unique=True) for s in sets]
+    sizes = np.array([len(s) for s in sets])
+    missing = (np.array([len(d) for d in apart]) - sizes + len(base)) // 2
+    return members.assign(size=sizes, missing=missing, base=len(base), grams=[d.tobytes() for d in apart])
+
+
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     """How many values every two sets have in common, as a full table.
 
@@ -163,8 +179,10 @@ def _link(tile: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """
     tile = tile.sort_values("class")
     sets = [np.frombuffer(g, dtype=np.uint64) for g in tile["grams"]]
-    size = np.array([len(s) for s in sets], dtype=np.float64)
-    shared = shared_counts(sets)
+    size, missing = (tile[c].to_numpy(dtype=np.float64) for c in ("size", "missing"))
+    # Two members share what of the least class's set neither misses, and of the differences what both have outside it.
+    # What both miss was taken off twice and is in the shared differences once.
+    shared = shared_counts(sets) + (tile["base"].iloc[0] - missing[:, None] - missing)
     linked = shared >= similarity * (size[:, None] + size - shared) - 1e-6
     part = tile["part"].to_numpy()
     if tile["tile_a"].iloc[0] != tile["tile_b"].iloc[0]:
@@ -221,16 +239,25 @@ def _similar(docs: DataFrame, similarity: float, ngram: int = 5, recall: float =
     members = members.withColumn("part", F.pmod(F.xxhash64("class"), F.col("parts")).cast("int"))
 
     named = members.withColumnsRenamed({"class": "__class", "copy_id": "__copy"})
-    texts = whole.join(named, (F.col("class") == F.col("__class")) & F.col("doc_id").eqNullSafe(F.col("__copy")))
     columns = {"class": "string", "group": "string", "n_rows": "bigint", "parts": "int", "part": "int"}
-    sets = texts.select(*columns, "text").mapInArrow(_sets(ngram), ", ".join(f"{k} {v}" for k, v in columns.items()) + ", grams binary")
+    types = ", ".join(f"{k} {v}" for k, v in columns.items()) + ", grams binary"
+
+    def sets_of(members: DataFrame) -> DataFrame:
+        texts = whole.join(members, (F.col("class") == F.col("__class")) & F.col("doc_id").eqNullSafe(F.col("__copy")))
+        return texts.select(*columns, "text").mapInArrow(_sets(ngram), types)
+
+    small = sets_of(named.where("parts = 1"))
+    small = small.withColumns({"size": F.expr("octet_length(grams) div 8"), "missing": F.lit(0).cast("bigint"), "base": F.lit(0).cast("bigint")})
+    least = sets_of(named.where("parts > 1 AND __class = group")).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    large = sets_of(named.where("parts > 1")).groupBy("group", "part").cogroup(least.groupBy("group", "part"))
+    sets = small.unionByName(large.applyInPandas(_differences, f"{types}, size bigint, missing bigint, base bigint"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     tiles = sets.withColumn("other_part", other).withColumns(
         {"tile_a": F.least("part", "other_part"), "tile_b": F.greatest("part", "other_part")}
     )
     # Small groups share a task; each tile of a large one has its own.
     task = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("group"), F.lit(bins))).otherwise(F.xxhash64("group", "tile_a", "tile_b"))
-    tiles = tiles.select("class", "group", "n_rows", "part", "tile_a", "tile_b", "grams", task.alias("task"))
+    tiles = tiles.select("class", "group", "n_rows", "part", "tile_a", "tile_b", "size", "missing", "base", "grams", task.alias("task"))
     linked = tiles.groupBy("task").applyInPandas(_link_tiles(similarity), "class string, other string, links bigint")
     linked = stored(linked, "links")
 

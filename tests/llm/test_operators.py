@@ -85,7 +85,9 @@ def test_links_match_brute_force(docs):
     assert {1, 4, 5} <= {r["doc_id"] for r in kept} and not {2, 3} & {r["doc_id"] for r in kept}
 
 
-def test_groups_of_near_copies_stay_whole(spark):
+@pytest.mark.parametrize("part_texts", [1_500, 40])
+def test_groups_of_near_copies_stay_whole(spark, monkeypatch, part_texts):
+    monkeypatch.setattr(near_duplicates, "PART_TEXTS", part_texts)
     # Invented near copies: some pairs are too different to be linked, but others connect them.
     rng = random.Random(3)
     base, rows = [f"w{i}" for i in range(200)], []
@@ -104,6 +106,8 @@ def test_groups_of_near_copies_stay_whole(spark):
     assert len(reached) > 250
     found = near_duplicates.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {r["doc_id"] for r in found if r["class_id"] == 0} == reached
+    links = [sum(5 * len(a & b) >= 4 * len(a | b) for b in grams) - 1 for a in grams]
+    assert {r["doc_id"]: r["n_links"] for r in found} == dict(enumerate(links))
 
 
 def test_different_texts_stay_whatever_their_ids(spark):
