@@ -5,7 +5,9 @@ the more of them stand in links.  A node's density sum is that of its
 children.  The subtree with the largest sum holds the article, since only an
 article has many dense children side by side.  The least density on the way
 from it up to the page body is the threshold at which its neighbours on that
-way count as further parts of the article.
+way count as further parts of the article.  Lists of links below the threshold,
+such as those to other stories, are left out wherever they stand, in ``article``
+and ``main`` elements too.
 
 Elements that are never part of an article (menus, forms, adverts, comments
 and so on, by tag, role or class name) are left out of the finished tree.  A
@@ -40,6 +42,10 @@ UNWANTED_NAMES = frozenset(
     cookie cookies consent disqus footer form login masthead menu modal nav navbar navigation newsletter notice notification paywall
     popup promo promoted promotion related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+# A header is the page's own, unless one of these names says that it belongs to the article.
+ARTICLE_NAMES = frozenset("article content entry post story title".split())
+# A list of links has so many, and so large a part of its characters in them.
+LEAST_LINKS, LEAST_LINK_SHARE = 3, 0.75
 # Names of reader comments, which may be longer than the article.
 THREAD_NAMES = frozenset("comment comments disqus".split())
 # Unwanted elements that may stand inside a paragraph, and those that a head may hold.
@@ -92,7 +98,7 @@ class Page(HTMLParser):
         if tag in UNWANTED_TAGS or (tag == "header" and not self._inside(("article", "main"))):
             unwanted = ALWAYS
         elif tag not in ("html", "body", "article", "main"):
-            unwanted = _unwanted(attrs)
+            unwanted = _unwanted(attrs, self._inside(("article",)))
         if tag in INLINE and tag in VOID and not unwanted:
             self.pieces.append(" ")
             return
@@ -207,16 +213,27 @@ class Page(HTMLParser):
             if node.parent:
                 node.parent.sum += node.density
 
+    def drop_link_lists(self, threshold: float, path: list[Node]) -> None:
+        """Empty the blocks that are little more than links and less dense than the threshold, but none of ``path``."""
+        for node in self.nodes:
+            links = node.link_tags >= LEAST_LINKS and node.link_chars >= LEAST_LINK_SHARE * node.chars
+            if links and node.density < threshold and node.tag not in INLINE and node not in path:
+                self.pieces[node.start : node.end] = [None] * (node.end - node.start)
+
 
-def _unwanted(attrs: list[tuple[str, str | None]]) -> int:
+def _unwanted(attrs: list[tuple[str, str | None]], in_article: bool) -> int:
     found = 0
     for name, value in attrs:
         if name == "hidden":
             return ALWAYS
         if name in ("class", "id", "role") and value:
-            names = UNWANTED_NAMES.intersection(re.split(r"[^a-z]+", value.lower()))
+            # Names joined by capitals, such as pageFooter, are two.
+            words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower()))
+            names = UNWANTED_NAMES & words
             if names:
                 found = max(found, BY_NAME if names.isdisjoint(THREAD_NAMES) else BY_THREAD_NAME)
+            elif "header" in words and not in_article and words.isdisjoint(ARTICLE_NAMES):
+                found = max(found, BY_NAME)
     return found
 
 
@@ -247,11 +264,12 @@ def article_nodes(page: Page) -> list[Node]:
     while node.parent:
         node = node.parent
         path.append(node)
+    threshold = min(n.density for n in path)
+    page.drop_link_lists(threshold, path)
     for tag in ("article", "main"):
         around = [n for n in path if n.tag == tag]
         if around:
             return [around[-1]]
-    threshold = min(n.density for n in path)
     parts = [best]
     for child, parent in zip(path, path[1:]):
         parts += [n for n in parent.children if n is not child and n.density >= threshold and 2 * n.link_chars <= n.chars]

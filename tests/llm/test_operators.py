@@ -273,6 +273,30 @@ def test_layout_wrappers_keep_their_article(name, tag):
     assert page_text.page_text(page) == f"{story}\n{story}"
 
 
+STORY = "A long enough line of the story, with all that belongs to it."
+LINKS = "".join(f"<li><a href=/{k}>Another story {k}</a></li>" for k in range(5))
+
+
+@pytest.mark.parametrize("name", ["id=header", "class=siteHeader", "id=pageFooter", 'class="top header"'])
+@pytest.mark.parametrize("tag", ["main", "div", "body"])
+def test_headers_and_footers_are_left_out(name, tag):
+    page = f"<body><{tag}><div {name}>The Daily Site, since 1990</div>{f'<p>{STORY}</p>' * 20}</{tag}></body>"
+    assert page_text.page_text(page) == "\n".join([STORY] * 20)
+
+
+@pytest.mark.parametrize("tag", ["main", "article", "div"])
+def test_lists_of_links_are_left_out_by_density(tag):
+    page = f"<body><{tag}><p>{STORY}</p><p>{STORY}</p><div class=x1><b>More</b><ul>{LINKS}</ul></div><ul><li>an item</li></ul></{tag}></body>"
+    assert page_text.page_text(page) == f"{STORY}\n{STORY}\nan item"
+
+
+def test_an_article_keeps_its_own_header():
+    page = f"<main><div class=post-header>Headline</div><p>{STORY}</p></main>"
+    assert page_text.page_text(page) == f"Headline\n{STORY}"
+    page = f"<article><div class=header>Headline</div><p>{STORY} <a href=/>One link</a></p></article>"
+    assert page_text.page_text(page) == f"Headline\n{STORY} One link"
+
+
 def test_long_comments_are_not_the_article():
     said = "<li class=comment><article><p>A reader says very much about this story.</p></article></li>"
     page = f"<body><main><article><p>The story itself is short.</p></article><ol class=comments>{said * 5}</ol></main></body>"
