@@ -7,7 +7,8 @@ of the word fixes where the window must start, which bounds it against both
 ends of the text, and the words there are then compared one by one.
 
 The benchmark side is broadcast after a check of its row count, so documents
-are not moved; beyond the bound the same join is shuffled.
+are not moved.  Beyond the bound only places and words are shuffled, and the
+texts follow for the few places where a window can start.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.operators.joins import lookup_join
 from cadenza.sources.tables import read_table, small_enough, stored
 
 WINDOW = 13
@@ -63,6 +65,30 @@ def rarest_words(windows: DataFrame, docs: DataFrame, max_windows: int = MAX_WIN
     return stored(rarest.withColumn("key", F.xxhash64("token")), "windows")
 
 
+def _possible() -> Column:
+    """Whether a window with its rarest word at this place lies within the text."""
+    return (F.col("start") >= 0) & (F.col("start") + F.size("window_words") <= F.col("n"))
+
+
+def _starts_in_place(words: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Places where a window can start, with the text's words ``w``; place 0 stands for the document itself."""
+    placed = words.select("doc_id", "text_hash", "w", F.size("w").alias("n"), F.posexplode(F.concat(F.array(F.lit("")), "w")).alias("at", "word"))
+    near = placed.join(tokens, (F.xxhash64("word") == F.col("key")) & (F.col("word") == F.col("token")), "left")
+    return near.withColumn("start", F.col("at") - 1 - F.col("token_at")).where((F.col("at") == 0) | _possible())
+
+
+def _starts_by_word(words: DataFrame, tokens: DataFrame, max_windows: int) -> DataFrame:
+    """The same for more windows than can be broadcast: no row for a word holds more of its text than that word."""
+    counted = words.select("doc_id", "text_hash", F.size("w").alias("n"), "w")
+    placed = counted.select("doc_id", "text_hash", "n", F.posexplode("w").alias("at", "word")).withColumn("key", F.xxhash64("word"))
+    near = lookup_join(placed, tokens, "key", "inner", broadcast_max_rows=max_windows).where("word = token")
+    near = near.withColumns({"at": F.col("at") + 1, "start": F.col("at") - F.col("token_at")}).where(_possible())
+    texts = words.dropDuplicates(["doc_id", "text_hash"]).select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), "w")
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("text_hash") == F.col("__hash"))
+    near = near.select("doc_id", "text_hash", "n", "at", "start", "window_words", "items").join(texts, same)
+    return near.drop("__id", "__hash").unionByName(counted.withColumn("at", F.lit(0)), allowMissingColumns=True)
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_windows: int = MAX_WINDOWS) -> DataFrame:
     """``doc_id, text_hash, n_rows, n_words, n_hit, item_ids`` for each distinct document.
 
@@ -70,18 +96,15 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     are the items whose windows occur; ``n_rows`` is how often the row with
     this id and text is there.
     """
-    windows = benchmark_windows(benchmark, window)
-    tokens = small_enough(rarest_words(windows, docs, max_windows), max_windows)
+    tokens = rarest_words(benchmark_windows(benchmark, window), docs, max_windows)
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), word_list("text").alias("w"))
-    # Place 0 stands for the document itself, so that one without any window keeps a row.
-    placed = words.select("doc_id", "text_hash", "w", F.size("w").alias("n"), F.posexplode(F.concat(F.array(F.lit("")), "w")).alias("at", "word"))
-    near = placed.join(tokens, (F.xxhash64("word") == F.col("key")) & (F.col("word") == F.col("token")), "left")
-    start, length = F.col("at") - 1 - F.col("token_at"), F.size("window_words")
-    inside = (start >= 0) & (start + length <= F.col("n"))
-    found = F.col("token").isNotNull() & inside & (F.slice("w", F.greatest(start, F.lit(0)) + 1, length) == F.col("window_words"))
-    found = near.where((F.col("at") == 0) | found).select(
-        "doc_id", "text_hash", "n", "at", F.when(F.col("at") > 0, F.struct(start.alias("start"), length.alias("length"))).alias("run"), "items"
-    )
+    if tokens.limit(max_windows + 1).count() <= max_windows:
+        near = _starts_in_place(words, F.broadcast(tokens))
+    else:
+        near = _starts_by_word(words, tokens, max_windows)
+    found = near.where((F.col("at") == 0) | (F.slice("w", F.greatest("start", F.lit(0)) + 1, F.size("window_words")) == F.col("window_words")))
+    run = F.when(F.col("at") > 0, F.struct("start", F.size("window_words").alias("length")))
+    found = found.select("doc_id", "text_hash", "n", "at", run.alias("run"), "items")
     grouped = found.groupBy("doc_id", "text_hash").agg(
         F.count_if(F.col("at") == 0).alias("n_rows"),
         F.max("n").cast("long").alias("n_words"),

@@ -120,7 +120,9 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 def choose_cutoffs(good: DataFrame, stratum: str, risk: float, error: float) -> DataFrame:
     """``stratum`` and one column per rule: the strictest cutoff that passes, or NULL.
 
-    ``good`` holds the measures of documents labelled good.
+    ``good`` holds the measures of documents labelled good.  Each rule may take
+    an equal part of ``risk``, so all rules together reject at most that share
+    of a stratum's good documents, with certainty 1 - ``error`` for all strata.
     """
     tests = F.array(
         *(
@@ -136,7 +138,7 @@ def choose_cutoffs(good: DataFrame, stratum: str, risk: float, error: float) ->
     )
     strata = F.count_distinct(F.coalesce(F.col("stratum").cast("string"), F.lit("")))
     counts = counts.crossJoin(F.broadcast(counts.agg(strata.alias("strata"))))
-    worst = F.max(binomial_tail(F.col("k"), F.col("n"), risk)).over(Window.partitionBy("stratum", "rule").orderBy("step"))
+    worst = F.max(binomial_tail(F.col("k"), F.col("n"), risk / len(RULES))).over(Window.partitionBy("stratum", "rule").orderBy("step"))
     passed = counts.withColumn("p", worst).where(F.col("p") <= error / len(RULES) / F.col("strata"))
     return passed.groupBy("stratum").agg(*(F.min(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"cut_{r}") for r in RULES))
 

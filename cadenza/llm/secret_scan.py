@@ -85,27 +85,36 @@ def listed(column: str) -> Column:
     return F.array_join(F.transform(F.array_sort(column), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def owner_specific(found: DataFrame, max_owners: int) -> DataFrame:
-    """``value, n_owners, n_repositories`` of values that at most ``max_owners`` owners have.
-
-    ``found`` has ``value, owner, repository``.  Rows are combined per owner
-    and repository before they are counted by value, so an example copied
-    into very many texts reaches the last step as one row for each owner.
+def owner_specific(found: DataFrame, max_owners: int, max_repositories: int) -> DataFrame:
+    """``value, n_owners, n_repositories`` of values that few owners have, in few repositories.
+
+    ``found`` has ``value, owner, repository``.  A repository that several
+    owners hold is counted for the first of them only, so a mere copy of one
+    makes nothing common; an example that one owner repeats all over is.
+    Rows are combined per repository and per owner before they are counted by
+    value, so a much copied example reaches the last step as a few rows.
     """
-    by_repository = found.groupBy("value", "owner", "repository").agg(F.count(F.lit(1)).alias("n"))
+    by_repository = found.groupBy("value", "repository").agg(F.min("owner").alias("owner"))
     by_owner = by_repository.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("n"))
     counts = by_owner.groupBy("value").agg(F.count(F.lit(1)).alias("n_owners"), F.sum("n").alias("n_repositories"))
-    return counts.where(F.col("n_owners") <= max_owners)
+    return counts.where((F.col("n_owners") <= max_owners) & (F.col("n_repositories") <= max_repositories))
 
 
 def scan_secrets(
-    docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "doc_id", max_owners: int = 1
+    docs: DataFrame,
+    text: str = "text",
+    owner: str = "source",
+    repository: str | None = None,
+    max_owners: int = 1,
+    max_repositories: int = 10,
 ) -> DataFrame:
     """``doc_id, base, added, live`` for every row: arrays of spans.
 
     ``base`` holds all matches of the fixed patterns, ``added`` those of the
-    looser ones whose value belongs to at most ``max_owners`` owners and which
-    overlap no base span, and ``live`` all spans with such a value.
+    looser ones whose value belongs to at most ``max_owners`` owners and
+    ``max_repositories`` repositories and which overlap no base span, and
+    ``live`` all spans with such a value.  Without a column for the repository,
+    each distinct text is one.
 
     NULL and empty texts have no spans; a NULL owner counts as one owner;
     repeated rows are reported alike and count once.
@@ -115,7 +124,7 @@ def scan_secrets(
         "doc_id",
         F.xxhash64(F.col(text)).alias("text_hash"),
         F.col(owner).cast("string").alias("owner"),
-        F.col(repository).cast("string").alias("repository"),
+        (F.col(repository) if repository else F.xxhash64(F.col(text))).cast("string").alias("repository"),
         F.coalesce(F.col(text), F.lit("")).alias("__text"),
     )
     found = texts.select("doc_id", "text_hash", "owner", "repository", *(spans("__text", k, r).alias(k.name) for k, r in kinds))
@@ -132,7 +141,7 @@ def scan_secrets(
     each = found.where(F.size(every) > 0).select(
         "doc_id", "text_hash", F.coalesce("owner", F.lit("")).alias("owner"), F.coalesce("repository", F.lit("")).alias("repository"), F.explode(every).alias("span")
     )
-    values = owner_specific(each.select("span.value", "owner", "repository"), max_owners)
+    values = owner_specific(each.select("span.value", "owner", "repository"), max_owners, max_repositories)
     own = each.select("doc_id", "text_hash", F.col("span.value").alias("value")).distinct().join(values, "value")
     own = own.groupBy(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).agg(F.collect_set("value").alias("own"))
     joined = found.join(own, found["doc_id"].eqNullSafe(F.col("__id")) & found["text_hash"].eqNullSafe(F.col("__hash")), "left")

@@ -212,6 +212,13 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     return docs.mapInArrow(run, f"{schema}, score double, worst_sentence bigint, worst_score double")
 
 
+def drop_toxic_rows(docs: DataFrame, model: Model, threshold: float) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all their own columns as they are."""
+    own = {c: f"__own_{c}" for c in ("score", "worst_sentence", "worst_score") if c in docs.columns}
+    kept = score_toxicity(docs.withColumnsRenamed(own), model).where(F.col("score") < threshold)
+    return kept.select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns))
+
+
 def held_out() -> Column:
     """Whether a document's label is kept from training: one third, by checksum of the id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))

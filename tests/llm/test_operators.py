@@ -4,6 +4,8 @@ import base64
 import hashlib
 import math
 import random
+import re
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cadenza.llm import archives, decontamination, mixing, near_duplicates, page_text, quality_rules, repeated_text, secret_scan, sharding, toxicity
+from cadenza.sources.tables import stored
 
 random.seed(5)
 WORDS = ["".join(random.choices("abcdefgh", k=random.randint(2, 7))) for _ in range(400)]
@@ -183,7 +186,7 @@ def test_mixing_places_every_row_once(docs):
 def test_shards_are_read_in_mixed_order(spark, monkeypatch):
     monkeypatch.setattr(sharding, "ROWS_PER_RUN", 10)
     docs = spark.createDataFrame([(i, text(2000), "abc"[i % 7 % 3]) for i in range(600)], SCHEMA)
-    mixed = corpus_pipeline.mix(spark, docs, "").localCheckpoint()
+    mixed = stored(corpus_pipeline.mix(spark, docs, ""), "mixed")
     place = {r["doc_id"]: (r["mix_slot"], r["mix_order"]) for r in mixed.collect()}
     placed = corpus_pipeline.shard(spark, mixed, "")
     assert placed.columns == [*docs.columns, "shard", "slot"]
@@ -196,6 +199,22 @@ def test_shards_are_read_in_mixed_order(spark, monkeypatch):
         assert [at for _, at in rows] == sorted(at for _, at in rows)
 
 
+def test_whole_pipeline_keeps_clean_documents(spark, small_dir):
+    documents = spark.read.parquet(f"{small_dir}/documents.parquet")
+    out = corpus_pipeline.run(spark, small_dir)
+    assert out.columns == [*documents.columns, "shard", "slot"]
+    kept = {r["doc_id"]: r["text"] for r in out.collect()}
+    given = {r["doc_id"]: r["text"] for r in documents.collect()}
+    assert len(kept) > len(given) / 2 and kept.items() <= given.items()
+
+
+def test_toxicity_stage_leaves_other_columns_alone(spark, small_dir):
+    documents = spark.read.parquet(f"{small_dir}/documents.parquet").withColumns({"score": F.lit("own"), "worst_score": F.col("doc_id")})
+    kept = corpus_pipeline.drop_toxic(spark, documents, small_dir)
+    assert kept.columns == documents.columns and 0 < kept.count() < documents.count()
+    assert kept.where("score = 'own' AND worst_score = doc_id").count() == kept.count()
+
+
 def test_binomial_tail_is_exact(spark):
     cases = [(n, k) for n in (1, 20, 700) for k in (0, 1, 5, 12) if k <= n]
     rows = spark.createDataFrame(cases, "n int, k int").withColumn("p", quality_rules.binomial_tail(F.col("k"), F.col("n"), 0.02)).collect()
@@ -214,6 +233,35 @@ def test_rules_keep_good_documents_and_reject_junk(spark):
     assert quality_rules.apply_quality_rules(docs, labels.limit(0)).where("NOT kept").count() == 0
 
 
+def test_all_rules_together_keep_to_the_risk(spark):
+    # Invented texts, all good.  One in a hundred has many symbols, others many capitals or repeated lines.
+    def odd(i):
+        t = text(40)
+        return {0: t.replace(" ", " # "), 1: t.upper(), 2: "\n".join([t[:40]] * 2 + [t])}.get(i % 100, t)
+
+    docs = spark.createDataFrame([(i, odd(i), "en") for i in range(6000)], "doc_id bigint, text string, lang string")
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    judged = quality_rules.apply_quality_rules(docs, labels, risk=0.02)
+    assert judged.where("size(failed_rules) > 0").count() <= 0.02 * 6000
+
+
+def test_measures_match_brute_force(spark, docs):
+    def measures(t):
+        words = re.findall(r"[^\x20\x09-\x0D]+", t or "")
+        lines = [x for x in (t or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        windows = [tuple(words[k : k + 8]) for k in range(len(words) - 7)]
+        seen = Counter(windows)
+        repeated = {k + j for k, w in enumerate(windows) if seen[w] > 1 for j in range(8)}
+        return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", t or "")), len(lines) - len(set(lines)), len(repeated)
+
+    rng = random.Random(9)
+    extra = [(100 + k, "".join(rng.choices([*WORDS[:12], " ", " ", "\n", "\x0b", "#", "é|", "\n\n"], k=60)) * rng.randint(1, 2), "a") for k in range(80)]
+    rows = DOCS + extra
+    frame = spark.createDataFrame(rows, SCHEMA)
+    found = quality_rules.with_measures(frame).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").collect()
+    assert sorted(map(str, (tuple(r) for r in found))) == sorted(str((i, *measures(t))) for i, t, _ in rows)
+
+
 def test_contaminated_documents_are_found_and_dropped(spark, docs):
     passage = " ".join(BASE.split()[20:45])
     benchmark = spark.createDataFrame([(1, passage.upper()), (2, text(40)), (3, None), (4, "")], "item_id bigint, text string")
@@ -236,6 +284,71 @@ def test_copied_examples_are_told_from_owned_secrets(spark):
     assert not found[5]["base"]
 
 
+def test_owners_and_repositories_decide_together(spark):
+    # All credentials below are made up for this test.
+    own, sample = "Bearer zyxwVUTS87654321mine99", "Bearer abcdEFGH12345678sample"
+    rows = [(1, own, "a"), (2, own, "b"), *((k, f"Guide {k}: {sample}", "a") for k in range(10, 21))]
+    found = {r["doc_id"]: r["added"] for r in secret_scan.scan_secrets(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[1] and found[2], "a copy of the text at another source makes no example"
+    assert not any(found[k] for k in range(10, 21)), "one source repeats it in eleven texts"
+
+
+def base_spans(t):
+    """Matches of the fixed kinds in one text, letter by letter as their patterns say."""
+    patterns = [
+        ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", r"()(AKIA[A-Z0-9]+)", 2, 20),
+        ("hex", r"()([0-9a-f]+)", 2, 24),
+    ]
+    spans = [(m.start(), rank, name, m.end()) for rank, (name, p, g, least) in enumerate(patterns) for m in re.finditer(p, t or "") if len(m[g]) >= least]
+    return [(name, start, end) for start, _, name, end in sorted(spans)]
+
+
+def test_base_secrets_match_single_patterns(spark):
+    # Random text from pieces of the patterns; no credential in it is real.
+    rng = random.Random(6)
+    pieces = ["password", "Token", "api_key", "SECRET", '"', "'", " ", " = ", ":", "=", "AKIA", "ABCD1234", "0123456789abcdef", "ff", "é", "\n", "x.y-z"]
+    rows = [(k, "".join(rng.choices(pieces, k=rng.randint(0, 40))), "a") for k in range(400)] + [(400, None, None)]
+    found = secret_scan.scan_secrets(spark.createDataFrame(rows, SCHEMA)).collect()
+    want = {i: base_spans(t) for i, t, _ in rows}
+    assert sum(map(len, want.values())) > 150
+    for r in found:
+        assert sorted(((s["kind"], s["start"], s["end"]) for s in r["base"]), key=str) == sorted(want[r["doc_id"]], key=str)
+
+
+def benchmark_truth(t, items):
+    """(words, words inside windows, items found) of one text, window by window."""
+    def words(x):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), x or ""))
+
+    w, hit, found = words(t), set(), set()
+    for i, item in items:
+        v = words(item)
+        for k in range(max(1, len(v) - 12)) if v else ():
+            window = v[k : k + 13]
+            for at in range(len(w) - len(window) + 1):
+                if w[at : at + len(window)] == window:
+                    hit.update(range(at, at + len(window)))
+                    found.add(i)
+    return len(w), len(hit), sorted(found)
+
+
+@pytest.mark.parametrize("max_windows", [1, 2_000_000])
+def test_benchmark_words_match_brute_force(spark, max_windows):
+    rng = random.Random(7)
+    items = [(k, " ".join(rng.choices(WORDS[:40], k=n))) for k, n in enumerate([30, 13, 14, 5, 1, 0, 40])] + [(7, None), (8, "É é 9 ÀB")]
+    rows = [(1, None, "a"), (2, "", "a"), (3, items[0][1].upper(), "a"), (3, items[0][1].upper(), "a"), (None, items[3][1], "a"), (None, items[8][1], "a")]
+    for k in range(60):
+        parts = [" ".join(rng.choices(WORDS[:40], k=rng.randint(0, 30))) for _ in range(3)]
+        parts.insert(rng.randrange(4), " ".join((items[rng.randrange(7)][1] or "").split()[rng.randrange(3) :]))
+        rows.append((100 + k, ", ".join(parts), "a"))
+    docs, benchmark = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id bigint, text string")
+    hits = decontamination.benchmark_hits(docs, benchmark, max_windows=max_windows)
+    got = [(str(r["doc_id"]), r["n_words"], r["n_hit"], sorted(r["item_ids"])) for r in hits.collect() for _ in range(r["n_rows"])]
+    want = [(str(i), *benchmark_truth(t, items)) for i, t, _ in rows]
+    assert sorted(got) == sorted(want) and sum(n > 0 for _, _, n, _ in want) > 30
+
+
 def test_toxic_documents_and_sentences_are_found(spark):
     # Invented labels: documents with an invented bad word in one sentence are toxic.
     rows = []
