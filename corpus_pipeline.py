@@ -14,7 +14,7 @@ from cadenza.llm.decontamination import drop_contaminated
 from cadenza.llm.mixing import mix_sources
 from cadenza.llm.near_duplicates import keep_one_of_each
 from cadenza.llm.sharding import shard_by_bytes
-from cadenza.llm.toxicity import held_out, score_toxicity, train
+from cadenza.llm.toxicity import drop_toxic_rows, held_out, train
 from cadenza.sources.tables import read_table, stored
 
 TOXIC_FROM = 0.7
@@ -23,7 +23,7 @@ TOXIC_FROM = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity score is below ``TOXIC_FROM``."""
     model = train(docs, read_table(spark, tables_dir, "labels").where(~held_out()))
-    return score_toxicity(docs, model).where(f"score < {TOXIC_FROM}").select(docs.columns)
+    return drop_toxic_rows(docs, model, TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
