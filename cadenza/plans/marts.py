@@ -14,6 +14,7 @@ from cadenza.operators.joins import lookup_join
 from cadenza.operators.quality import valid_rows
 from cadenza.operators.ranking import paginate, with_positions
 from cadenza.operators.typed import cast_tracks
+from cadenza.operators.weekly import genre_ranking
 from cadenza.plans.quality import list_items_sql
 from cadenza.plans.silver import SILVER_CTE, rounded_mean_sql, silver_rows
 from cadenza.sources.catalog import write_table
@@ -385,3 +386,8 @@ FROM members m JOIN numbered USING (n) GROUP BY m.family
 def genre_family_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Genres rolled up to everything they are filed under: how popular each family is, and how it sounds."""
     return family_popularity(silver_rows(spark, tables_dir), read_table(spark, tables_dir, "genre_taxonomy"))
+
+
+def genre_ranking_by_week(spark: SparkSession, tables_dir: str, min_tracks: int = 50) -> DataFrame:
+    """Genres by popularity for every delivery week, on the catalogue as it stood then."""
+    return genre_ranking(read_table(spark, tables_dir, "tracks"), read_table(spark, tables_dir, "artists"), min_tracks)

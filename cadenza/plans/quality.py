@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.functions.dates import delivery_date
 from cadenza.operators import credits as credit_ops
 from cadenza.operators import quality as quality_ops
+from cadenza.operators.drift import measure_drift
 from cadenza.operators.typed import TYPED_COLUMNS, cast_tracks
 from cadenza.sources.tables import CATALOGUE_TABLES, read_table, scratch_path
 
@@ -286,3 +288,9 @@ def duplicate_artist_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .where(F.col("nb_rows") >= 2)
     )
+
+
+def delivery_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery date and measure, how far the values depart from all earlier deliveries, to notice a faulty source."""
+    typed = cast_tracks(quality_ops.valid_rows(read_table(spark, tables_dir, "tracks"))).withColumn("delivery_date", delivery_date())
+    return measure_drift(typed, ("popularity", "duration_ms", "danceability", "energy", "tempo"))
