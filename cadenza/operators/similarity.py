@@ -14,13 +14,20 @@ several values per band keeps buckets far smaller than single-hash buckets,
 so a common genre does not gather most sets into one bucket.  Candidates are
 then checked with their exact Jaccard similarity, so every reported pair is
 truly similar; hashing only costs recall.
+
+:func:`similar_artists` turns set pairs into artists: every set carries its
+first few artist ids, as many as one artist's list can need, so a popular set
+is never paired out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.operators.ranking import top_n_per_group
+from cadenza.sources.tables import stored
+
 
 def genre_sets(tokens: DataFrame) -> DataFrame:
     """``genre_set`` (sorted distinct genres joined by '|'), ``genres`` and ``nb_artists`` per distinct set."""
@@ -38,16 +45,49 @@ def _seeded_hash(seed: int):
 
 
 def minhash_bands(sets: DataFrame, bands: int = 24, rows: int = 2) -> DataFrame:
-    """``genre_set, band, bucket``: one row per set and band."""
+    """``genres, band, bucket``: one row per set and band."""
     signature = F.array(*[F.array_min(F.transform("genres", _seeded_hash(seed))) for seed in range(bands * rows)])
-    keyed = sets.select("genre_set", signature.alias("sig"))
+    keyed = sets.select("genres", signature.alias("sig"))
     per_band = F.array(
         *[
             F.struct(F.lit(b).alias("band"), F.xxhash64(F.slice("sig", b * rows + 1, rows)).alias("bucket"))
             for b in range(bands)
         ]
     )
-    return keyed.select("genre_set", F.explode(per_band).alias("b")).select("genre_set", "b.band", "b.bucket")
+    return keyed.select("genres", F.explode(per_band).alias("b")).select("genres", "b.band", "b.bucket")
+
+
+def set_pairs(sets: DataFrame, min_similarity: float, bands: int = 24, rows: int = 2) -> DataFrame:
+    """``a, b, similarity``: pairs of different genre arrays with Jaccard similarity of at least ``min_similarity``."""
+    keys = minhash_bands(sets.where(F.size("genres") > 0), bands, rows)
+    a_keys, b_keys = (keys.withColumnRenamed("genres", side) for side in "ab")
+    candidates = a_keys.join(b_keys, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    shared = F.size(F.array_intersect("a", "b"))
+    similarity = shared / (F.size("a") + F.size("b") - shared)
+    return candidates.withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity)
+
+
+def similar_artists(tokens: DataFrame, min_similarity: float = 0.5, n: int = 10) -> DataFrame:
+    """``artist_id, position, similar_id, similarity``: for each artist, up to ``n`` others with the most similar genres.
+
+    ``tokens`` has distinct ``id, genre``.  Ties go to the least id.  Artists
+    with the same genres have similarity 1.
+    """
+    artists = stored(tokens.groupBy("id").agg(F.array_sort(F.collect_set("genre")).alias("genres")), "artist-genres")
+    first = artists.withColumn("k", F.row_number().over(Window.partitionBy("genres").orderBy("id"))).where(F.col("k") <= n + 1)
+    first = stored(first.groupBy("genres").agg(F.array_sort(F.collect_list("id")).alias("ids")), "genre-sets")
+    pairs = stored(set_pairs(first, min_similarity), "similar-sets")
+    own = first.select(F.col("genres").alias("a"), F.col("genres").alias("b"), F.lit(1.0).alias("similarity"))
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "similarity")).unionByName(own)
+    # The least id decides between sets that are equally similar, as it does between artists.
+    both = both.join(first.select(F.col("genres").alias("b"), "ids"), "b")
+    near = top_n_per_group(both, "a", [F.col("similarity").desc(), F.col("ids").asc()], n + 1)
+    each = near.select("a", F.explode("ids").alias("similar_id"), (-F.col("similarity")).alias("apart"))
+    lists = each.groupBy("a").agg(F.slice(F.array_sort(F.collect_list(F.struct("apart", "similar_id"))), 1, n + 1).alias("near"))
+    joined = artists.join(lists.withColumnRenamed("a", "genres"), "genres")
+    chosen = F.slice(F.filter("near", lambda x: x["similar_id"] != F.col("id")), 1, n)
+    exploded = joined.select(F.col("id").alias("artist_id"), F.posexplode(chosen).alias("position", "x"))
+    return exploded.select("artist_id", (F.col("position") + 1).alias("position"), "x.similar_id", (-F.col("x.apart")).alias("similarity"))
 
 
 def similar_sets(sets: DataFrame, min_similarity: float = 0.5, bands: int = 24, rows: int = 2) -> DataFrame:
@@ -56,22 +96,10 @@ def similar_sets(sets: DataFrame, min_similarity: float = 0.5, bands: int = 24,
     Also reports each set held by two or more artists as a pair with itself
     (similarity 1).  ``artist_pairs`` counts the artist pairs a row stands for.
     """
-    keys = minhash_bands(sets.where(F.size("genres") > 0), bands, rows)
-    a_keys = keys.select(F.col("genre_set").alias("a"), "band", "bucket")
-    b_keys = keys.select(F.col("genre_set").alias("b"), "band", "bucket")
-    candidates = a_keys.join(b_keys, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    left = sets.select(F.col("genre_set").alias("a"), F.col("genres").alias("ga"), F.col("nb_artists").alias("artists_a"))
-    right = sets.select(F.col("genre_set").alias("b"), F.col("genres").alias("gb"), F.col("nb_artists").alias("artists_b"))
-    scored = candidates.join(left, "a").join(right, "b")
-    inter = F.size(F.array_intersect("ga", "gb"))
-    union = F.size(F.array_union("ga", "gb"))
-    pairs = scored.select(
-        F.col("a").alias("genre_set_a"),
-        F.col("b").alias("genre_set_b"),
-        (inter / union).alias("similarity"),
-        "artists_a",
-        "artists_b",
-    ).where(F.col("similarity") >= min_similarity)
+    left = sets.select(F.col("genres").alias("a"), F.col("genre_set").alias("genre_set_a"), F.col("nb_artists").alias("artists_a"))
+    right = sets.select(F.col("genres").alias("b"), F.col("genre_set").alias("genre_set_b"), F.col("nb_artists").alias("artists_b"))
+    pairs = set_pairs(sets, min_similarity, bands, rows).join(left, "a").join(right, "b")
+    pairs = pairs.select("genre_set_a", "genre_set_b", "similarity", "artists_a", "artists_b")
     pairs = pairs.withColumn("artist_pairs", F.col("artists_a") * F.col("artists_b"))
     same = sets.where(F.col("nb_artists") >= 2).select(
         F.col("genre_set").alias("genre_set_a"),

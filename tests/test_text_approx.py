@@ -6,6 +6,7 @@ from collections import defaultdict
 
 from cadenza.operators.credits import quoted_items
 from cadenza.operators.quality import valid_rows
+from cadenza.operators.similarity import genre_sets, similar_sets
 from cadenza.plans import approx, text
 from cadenza.sources.tables import read_table
 from tests.conftest import assert_same_rows
@@ -119,7 +120,8 @@ def test_similar_artist_sets_against_brute_force(spark, sf_dir, duck):
             b = set(keys[y].split("|"))
             if len(a & b) / len(a | b) >= 0.5:
                 true_pairs.add((keys[x], keys[y]))
-    got = text.approx_similar_artists(spark, sf_dir).collect()
+    tokens = text.genre_tokens(read_table(spark, sf_dir, "artists")).select("id", "genre").distinct()
+    got = similar_sets(genre_sets(tokens)).collect()
     found = {(r["genre_set_a"], r["genre_set_b"]) for r in got if r["genre_set_a"] != r["genre_set_b"]}
     assert found <= true_pairs
     assert len(found) >= 0.9 * len(true_pairs)
@@ -127,6 +129,24 @@ def test_similar_artist_sets_against_brute_force(spark, sf_dir, duck):
     assert same == {k: n * (n - 1) // 2 for k, n in sets.items() if n >= 2}
 
 
+def test_similar_artists_against_brute_force(spark, sf_dir):
+    genres = defaultdict(set)
+    for r in text.genre_tokens(read_table(spark, sf_dir, "artists")).collect():
+        genres[r["id"]].add(r["genre"])
+    found = defaultdict(list)
+    for r in text.approx_similar_artists(spark, sf_dir).collect():
+        found[r["artist_id"]].append((r["position"], r["similar_id"], r["similarity"]))
+    hits = total = 0
+    for a, own in genres.items():
+        true = sorted((-len(own & g) / len(own | g), b) for b, g in genres.items() if b != a and 2 * len(own & g) >= len(own | g))
+        got = sorted(found.pop(a, []))
+        assert [p for p, _, _ in got] == list(range(1, len(got) + 1)) and len({b for _, b, _ in got}) == len(got)
+        assert all(abs(s - len(own & genres[b]) / len(own | genres[b])) < 1e-12 and s >= 0.5 and b != a for _, b, s in got)
+        hits += len({b for _, b in true[:10]} & {b for _, b, _ in got})
+        total += len(true[:10])
+    assert not found and total > 100 and hits >= 0.9 * total
+
+
 def test_unmatched_credits_find_artists_by_name(spark, odd_dir):
     def items(text):
         found = re.findall(r"""'[^']*'|"[^"]*\"""", text or "")
