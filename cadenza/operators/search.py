@@ -44,10 +44,10 @@ def search_index(tracks: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def write_index(index: DataFrame, root: str) -> None:
-    """Store an index so that one word is read without the rest: dealt to folders by word, and sorted in each."""
+    """Store an index in the new folder ``root`` so that one word is read without the rest: dealt to folders by word, and sorted in each."""
     bucket = F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).cast("int")
     dealt = index.withColumn("bucket", bucket).repartitionByRange("bucket", "word", "position").sortWithinPartitions("bucket", "word", "position")
-    dealt.write.mode("overwrite").partitionBy("bucket").parquet(root)
+    dealt.write.partitionBy("bucket").parquet(root)
 
 
 def find_word(spark: SparkSession, root: str, word: str) -> DataFrame:
