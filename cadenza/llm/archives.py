@@ -1,10 +1,11 @@
 """Web pages as WARC records in ZIP packages, written in parallel and read by byte range.
 
-A package holds one WARC file, stored without further compression, and an
+A package holds one WARC file, stored without further compression, and a CDXJ
 index of its records.  Each record is a gzip member of its own.  A reader
 therefore needs the end of the package (its central directory, with the ZIP64
 fields of large packages), the index, and then only the bytes of the records
-it wants; nothing is extracted.
+it wants; nothing is extracted.  Packages of other tools are read the same way,
+with several WARC files, gzipped indexes and all types of records.
 
 Packages go to a folder that all executors share, through Arrow's file
 systems (local paths, ``hdfs://``, ``s3://`` and others).  Every task attempt
@@ -15,24 +16,32 @@ count, so repeated or abandoned attempts do no harm.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
+import re
 import struct
 import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
 from itertools import chain
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.sources.tables import read_table, scratch_path, stored
+from cadenza.sources.tables import read_table, scratch_path, small_enough, stored
 
 PACKAGE_BYTES = 64 << 20
+# Neighbouring records are read in one range, of about this many bytes and records at most.
+RANGE_BYTES, RANGE_RECORDS = 16 << 20, 500
+# Digests of repeated payloads that are broadcast; beyond that the pages are shuffled to them.
+MAX_REPEATED = 500_000
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+DATE = "1970-01-01T00:00:00Z"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -48,7 +57,7 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, s
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: <urn:page:{'none' if page_id is None else page_id}>",
-        "WARC-Date: 1970-01-01T00:00:00Z",
+        f"WARC-Date: {DATE}",
         f"WARC-Payload-Digest: sha1:{digest}",
         "Content-Type: application/http;msgtype=response",
         f"Content-Length: {len(block)}",
@@ -61,29 +70,41 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, s
     return pack.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + pack.flush()
 
 
-def _write_package(records: Iterator[bytes], system: fs.FileSystem, path: str, limit: int) -> int:
-    """Write records until the package is full or they end; returns how many."""
+def index_key(url: str | None) -> str:
+    """The sort key of a URL in an index: its host from right to left, then the path, all in lower case."""
+    try:
+        parts = urlsplit("".join((url or "").split()).lower())
+        host = ",".join(reversed((parts.hostname or "").removeprefix("www.").split(".")))
+        port = f":{parts.port}" if parts.port else ""
+    except ValueError:  # not a valid URL
+        return "".join(url.split())
+    return f"{host}{port}){parts.path or '/'}" + (f"?{parts.query}" if parts.query else "")
+
+
+def _write_package(records: Iterator[tuple[str | None, bytes]], system: fs.FileSystem, path: str, limit: int) -> int:
+    """Write (URL, record) pairs until the package is full or they end; returns how many."""
     index, at = [], 0
     with system.open_output_stream(path) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
         with package.open(DATA, "w", force_zip64=True) as data:
-            for record in records:
+            for url, record in records:
                 data.write(record)
-                index.append(json.dumps({"offset": at, "length": len(record)}))
+                place = {"url": url, "filename": DATA.rpartition("/")[2], "offset": str(at), "length": str(len(record))}
+                index.append(f"{index_key(url)} {re.sub('[^0-9]', '', DATE)} {json.dumps(place)}")
                 at += len(record)
                 if at >= limit:
                     break
-        package.writestr(INDEX, "\n".join(index))
+        package.writestr(INDEX, "\n".join(sorted(index)))
     return len(index)
 
 
 def _writer(folder: str, limit: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> Iterator[bytes]:
+        def rows() -> Iterator[tuple[str | None, bytes]]:
             for batch in batches:
                 for page_id, url, html, size, digest, refers_to in zip(*(batch[c] for c in ("page_id", "url", "html", "size", "sha1", "refers_to"))):
                     payload = (html.as_py() or "").encode()
                     name = base64.b32encode(bytes.fromhex(digest.as_py())).decode()
-                    yield _record(page_id.as_py(), url.as_py(), payload, name, size.as_py(), refers_to.as_py())
+                    yield url.as_py(), _record(page_id.as_py(), url.as_py(), payload, name, size.as_py(), refers_to.as_py())
 
         system, root = fs.FileSystem.from_uri(folder)
         system.create_dir(root, recursive=True)
@@ -103,12 +124,13 @@ def write_packages(pages: DataFrame, folder: str, revisit_from: int = 0, package
     with the least id is written as a response and the others as revisits of
     it.  A NULL ``html`` is an empty payload.  Rows that repeat that least id
     are responses too, and so are pages without an id if none of their copies
-    has one.
+    has one.  Only digests are shuffled, and page bodies stay where they are read,
+    up to ``MAX_REPEATED`` different payloads that occur more than once.
     """
     whole = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     whole = whole.withColumns({"size": F.octet_length("html").cast("long"), "sha1": F.sha1(F.col("html").cast("binary"))})
     first = whole.where(F.col("size") >= revisit_from).groupBy("sha1").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
-    first = first.where("n > 1 AND first IS NOT NULL").select("sha1", "first")
+    first = small_enough(stored(first.where("n > 1 AND first IS NOT NULL").select("sha1", "first"), "repeated-payloads"), MAX_REPEATED)
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
     known = whole.join(first, "sha1", "left").withColumn("refers_to", refers)
     known = known.withColumn("html", F.when(F.col("refers_to").isNull(), F.col("html")))
@@ -152,25 +174,77 @@ def members(source: pa.NativeFile) -> dict[str, tuple[int, int]]:
     return found
 
 
+def index_entries(source: pa.NativeFile, inside: dict[str, tuple[int, int]]) -> list[tuple[str, int, int]]:
+    """(archive member, offset, length) of every record in the indexes of a package, as they follow on each other."""
+    found = set()
+    for name, (start, length) in inside.items():
+        if not re.fullmatch(r"indexes/.*\.cdxj?(\.gz)?", name):
+            continue
+        data = source.read_at(length, start)
+        for line in (gzip.decompress(data) if name.endswith(".gz") else data).decode().split("\n"):
+            if line.strip() and not line.startswith("!"):
+                entry = json.loads(line.split(" ", 2)[2])
+                found.add(("archive/" + entry["filename"].removeprefix("archive/"), int(entry["offset"]), int(entry["length"])))
+    return sorted(found)
+
+
+def _headers(head: bytes) -> dict[str, str]:
+    """Header fields by their names in lower case, without the first line."""
+    lines = re.sub(r"\r?\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\n")[1:]
+    return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a body sent in chunks; a body that is not in chunks stays as it is."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n").match(body, at):
+        n = int(size[1], 16)
+        if not n:
+            return b"".join(parts)
+        parts.append(body[size.end() : size.end() + n])
+        at = size.end() + n + 2
+    return body
+
+
 def parse_record(member: bytes) -> dict:
-    """Fields of one gzipped WARC record; the payload's length and digest come from the payload where it is there."""
-    head, _, block = zlib.decompress(member, 31).partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda x: None if x is None or x.endswith(":none>") else int(x.rpartition(":")[2][:-1])
-    revisit = fields["WARC-Type"] == "revisit"
-    stated = int(next(x for x in http.decode().split("\r\n") if x.startswith("Content-Length: "))[16:])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    if not revisit and (len(payload) != stated or _digest(payload) != digest):
-        raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
+    """Fields of one WARC record, gzipped or not.
+
+    ``page_id`` and ``refers_to`` are the numbers in ids that this module
+    writes, and None for others; ``record_id`` and ``refers_to_id`` hold every
+    id as it is.  The payload is the body of an HTTP message, with chunks joined,
+    or else the whole block; its length and digest are its own.  A revisit has no
+    payload, and has the length and digest that it states.  A record that is
+    cut off or does not match a SHA-1 digest it states raises a ValueError.
+    """
+    head, _, block = (zlib.decompress(member, 31) if member[:2] == b"\x1f\x8b" else member).partition(b"\r\n\r\n")
+    fields, http = _headers(head), {}
+    size = int(fields["content-length"])
+    payload = raw = block[:size]
+    if fields.get("content-type", "").startswith("application/http"):
+        head, _, payload = raw.partition(b"\r\n\r\n")
+        http, raw = _headers(head), payload
+        if "chunked" in http.get("transfer-encoding", "").lower():
+            payload = _joined_chunks(raw)
+    revisit = fields["warc-type"] == "revisit"
+    kind, _, stated = fields.get("warc-payload-digest", "").partition(":")
+    stated = stated.upper() if kind.lower() == "sha1" and len(stated) == 32 else None
+    digest = stated if revisit else _digest(payload)
+    # Some tools take the digest before the chunks are joined.
+    if len(block) < size or not revisit and stated not in (None, digest) and stated != _digest(raw):
+        raise ValueError(f"damaged record {fields.get('warc-record-id')}")
+    length = http.get("content-length", "") if revisit else len(payload)
+    ids = {name: fields.get(name, "").strip("<>") or None for name in ("warc-record-id", "warc-refers-to", "warc-target-uri")}
+    numbers = {name: re.fullmatch(r"urn:page:(-?\d+)", ids[name] or "") for name in ids}
     return {
-        "page_id": number(fields["WARC-Record-ID"]),
-        "url": fields.get("WARC-Target-URI"),
-        "record_type": fields["WARC-Type"],
-        "payload_bytes": stated,
+        "page_id": int(numbers["warc-record-id"][1]) if numbers["warc-record-id"] else None,
+        "url": ids["warc-target-uri"],
+        "record_type": fields["warc-type"],
+        "payload_bytes": int(length) if str(length).isdecimal() else None,
         "payload_digest": digest,
-        "refers_to": number(fields.get("WARC-Refers-To")),
+        "refers_to": int(numbers["warc-refers-to"][1]) if numbers["warc-refers-to"] else None,
         "payload": None if revisit else payload,
+        "record_id": ids["warc-record-id"],
+        "refers_to_id": ids["warc-refers-to"],
     }
 
 
@@ -183,26 +257,35 @@ RECORD = pa.schema(
         ("payload_digest", pa.string()),
         ("refers_to", pa.int64()),
         ("payload", pa.binary()),
+        ("record_id", pa.string()),
+        ("refers_to_id", pa.string()),
     ]
 )
 
 
-def _reader(columns: list[str], records_at_once: int = 500):
+def _ranges(entries: list[tuple[str, int, int]]) -> Iterator[list[tuple[str, int, int]]]:
+    """The entries in stretches of one archive member that are short enough to be read at once."""
+    part: list[tuple[str, int, int]] = []
+    for name, at, length in entries:
+        if part and (name != part[0][0] or at + length - part[0][1] > RANGE_BYTES or len(part) == RANGE_RECORDS):
+            yield part
+            part = []
+        part.append((name, at, length))
+    if part:
+        yield part
+
+
+def _reader(columns: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([RECORD.field(c) for c in columns])
         for path in (p.as_py() for batch in batches for p in batch["path"]):
             system, name = fs.FileSystem.from_uri(path)
             with system.open_input_file(name) as source:
                 inside = members(source)
-                start, length = inside[INDEX]
-                entries = [json.loads(x) for x in source.read_at(length, start).decode().splitlines()]
-                start = inside[DATA][0]
-                for at in range(0, len(entries), records_at_once):
-                    part = entries[at : at + records_at_once]
-                    # Neighbouring records are read in one range.
-                    first = part[0]["offset"]
-                    data = source.read_at(part[-1]["offset"] + part[-1]["length"] - first, start + first)
-                    rows = [parse_record(data[e["offset"] - first : e["offset"] - first + e["length"]]) for e in part]
+                for part in _ranges(index_entries(source, inside)):
+                    member, first, _ = part[0]
+                    data = source.read_at(part[-1][1] + part[-1][2] - first, inside[member][0] + first)
+                    rows = [parse_record(data[at - first : at - first + length]) for _, at, length in part]
                     yield pa.RecordBatch.from_pylist([{c: r[c] for c in columns} for r in rows], schema)
 
     return run
@@ -212,9 +295,9 @@ def read_packages(packages: DataFrame, columns: list[str] | None = None) -> Data
     """The records of the packages named in ``path``, one task for each package where there are executors enough.
 
     ``columns`` are some of ``page_id, url, record_type, payload_bytes,
-    payload_digest, refers_to, payload``.  Every payload is checked against
-    its digest, and a damaged record raises an error.  ``payload`` is NULL for
-    revisits.
+    payload_digest, refers_to, payload, record_id, refers_to_id``, as
+    ``parse_record`` gives them.  Every payload is checked against its digest,
+    and a damaged record raises an error.  ``payload`` is NULL for revisits.
     """
     columns = columns or RECORD.names
     kinds = {pa.int64(): "bigint", pa.string(): "string", pa.binary(): "binary"}

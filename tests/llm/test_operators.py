@@ -1,10 +1,12 @@
 """The training-text operators on small invented rows, against brute force, round trips and held-out labels."""
 
 import base64
+import gzip
 import hashlib
 import math
 import random
 import re
+import zipfile
 from collections import Counter
 from fractions import Fraction
 
@@ -447,3 +449,51 @@ def test_archives_round_trip(spark, tmp_path):
             assert r["record_type"] == "response" and bytes(r["payload"]) == payload
     assert (got[2]["record_type"], got[2]["refers_to"]) == ("revisit", 1)
     assert base64.b32decode(got[3]["payload_digest"]) == hashlib.sha1(b"").digest()
+
+
+def test_packages_of_other_tools_are_read(spark, tmp_path):
+    def record(kind, number, block, *more, content="application/http;msgtype=response"):
+        head = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{number}>", f"Content-Type: {content}", f"Content-Length: {len(block)}", *more]
+        return "\r\n".join(["WARC/1.0", *head]).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    # Invented records: no HTTP length, a body in chunks, a request, a revisit, and one in a file without compression.
+    body = b"<p>Invented page</p>"
+    chunks = b"5\r\n<p>In\r\nF;x=1\r\nvented page</p>\r\n0\r\n\r\n"
+    sha1 = base64.b32encode(hashlib.sha1(chunks).digest()).decode()
+    first = [
+        record("warcinfo", 1, b"software: invented\r\n", content="application/warc-fields"),
+        record("request", 2, b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", content="application/http;msgtype=request"),
+        record("response", 3, b"HTTP/1.1 200 OK\r\ncontent-type: text/html\r\n\r\n" + body, "WARC-Target-URI: http://a/"),
+        record("response", 4, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunks, f"WARC-Payload-Digest: sha1:{sha1}"),
+        record("revisit", 5, b"HTTP/1.1 200 OK\r\n\r\n", "WARC-Refers-To: <urn:uuid:3>"),
+    ]
+    files = {"one.warc.gz": [gzip.compress(r) for r in first], "two.warc": [record("resource", 6, body, content="text/html")]}
+    lines = []
+    for name, records in files.items():
+        at = 0
+        for r in records:
+            lines.append(f'a)/ 20200101000000 {{"url": "http://a/", "filename": "{name}", "offset": "{at}", "length": "{len(r)}"}}')
+            at += len(r)
+    with zipfile.ZipFile(tmp_path / "other.wacz", "w") as package:
+        for name, records in files.items():
+            package.writestr(f"archive/{name}", b"".join(records))
+        package.writestr("indexes/index.cdx.gz", gzip.compress("\n".join(["!meta {}", *reversed(lines)]).encode()))
+    packages = spark.createDataFrame([(str(tmp_path / "other.wacz"),)], "path string")
+    got = {r["record_id"]: r for r in archives.read_packages(packages).collect()}
+    assert [got[f"urn:uuid:{n}"]["record_type"] for n in range(1, 7)] == ["warcinfo", "request", "response", "response", "revisit", "resource"]
+    for n in (3, 4, 6):
+        r = got[f"urn:uuid:{n}"]
+        assert (bytes(r["payload"]), r["payload_bytes"], r["payload_digest"]) == (body, len(body), archives._digest(body))
+    assert (got["urn:uuid:5"]["refers_to_id"], got["urn:uuid:5"]["payload"], got["urn:uuid:5"]["payload_bytes"]) == ("urn:uuid:3", None, None)
+    damaged = first[2].replace(b"Content-Length", b"WARC-Payload-Digest: sha1:" + b"A" * 32 + b"\r\nContent-Length")
+    with pytest.raises(ValueError, match="damaged"):
+        archives.parse_record(damaged)
+
+
+def test_index_lines_are_sorted_by_reversed_host(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://b.example/x y?Q", "b"), (2, "https://www.A.example:8080", "a"), (3, "http://[", "c")], "page_id bigint, url string, html string")
+    package = archives.write_packages(pages.coalesce(1), str(tmp_path / "w")).first()["path"]
+    with zipfile.ZipFile(package) as p:
+        lines = p.read(archives.INDEX).decode().split("\n")
+    assert [line.split(" ")[0] for line in lines] == ["example,a:8080)/", "example,b)/xy?q", "http://["]
+    assert {line.split(" ")[1] for line in lines} == {"19700101000000"}
