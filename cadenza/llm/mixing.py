@@ -8,14 +8,17 @@ the blocks to within less than one block.
 
 Shares are exact ratios of the weights, never rounded, so nothing drifts however
 long the input or however many the sources.  The schedule needs the number of
-blocks of each source only, and takes one step for each block; documents are
-joined to their block's slot on the executors.
+blocks of each source only, and takes one step for each block.  It is worked out
+in stretches, each stored before the next one starts, so its memory depends on
+the number of sources and not on the input.  Documents are joined to their
+block's slot on the executors.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from array import array
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
 
 import numpy as np
@@ -24,49 +27,72 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.sharding import text_bytes
-from cadenza.sources.tables import read_table
+from cadenza.sources.tables import read_table, scratch_path
 
 BLOCK_BYTES = 1 << 18
 # Documents of one source whose sizes are summed in one task, on average.
 ROWS_PER_RUN = 5_000
-# Blocks up to which the schedule is broadcast.
-BROADCAST_BLOCKS = 1_000_000
+# Blocks that are scheduled at once.  A schedule of one stretch is broadcast.
+STRETCH_BLOCKS = 1_000_000
 
 
-def fair_slots(weights: Mapping[str | None, float], blocks: Mapping[str | None, int]) -> dict[str | None, np.ndarray]:
-    """The slot of each of the ``blocks`` of every source, earliest deadline first.
+def fair_schedule(
+    weights: Mapping[str | None, float], blocks: Mapping[str | None, int], stretch: int = STRETCH_BLOCKS
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(source number in ``blocks``, its block, slot) of all blocks by slot, earliest deadline first, ``stretch`` at a time.
 
     Sources of weight 0 have no share while others last: they follow after
     them, in equal parts.
     """
-    names = sorted((k for k in blocks if weights.get(k, 0) > 0), key=str)
+    numbers = {k: n for n, k in enumerate(blocks)}
+    named = sorted((k for k in blocks if weights.get(k, 0) > 0), key=str)
     later = [k for k in blocks if weights.get(k, 0) <= 0]
-    exact = [Fraction(weights[k]) for k in names]
-    total = sum(exact)
-    per_block = [(total / w).as_integer_ratio() for w in exact]  # slots for each block
-    slots = [np.zeros(blocks[k], dtype=np.int64) for k in names]
-    placed = [0] * len(names)
-    waiting = [(0, n) for n in range(len(names)) if len(slots[n])]  # (release of the next block, source number)
-    ready: list[tuple[int, int]] = []  # (deadline, source number)
-    slot = 0
-    while waiting or ready:
-        if not ready:
-            slot = max(slot, waiting[0][0])
-        while waiting and waiting[0][0] <= slot:
-            _, n = heapq.heappop(waiting)
-            up, down = per_block[n]
-            heapq.heappush(ready, (-(-(placed[n] + 1) * up // down), n))
-        _, n = heapq.heappop(ready)
-        slots[n][placed[n]] = slot
-        placed[n] += 1
-        slot += 1
-        if placed[n] < len(slots[n]):
-            up, down = per_block[n]
-            heapq.heappush(waiting, (max(slot, placed[n] * up // down), n))
-    out = dict(zip(names, slots))
-    if later:
-        out |= {k: slot + s for k, s in fair_slots(dict.fromkeys(later, 1), {k: blocks[k] for k in later}).items()}
-    return out
+    rows, slot = array("q"), 0
+    for names, shares in ((named, [Fraction(weights[k]) for k in named]), (later, [Fraction(1)] * len(later))):
+        total, start = sum(shares), slot
+        per_block = [(total / w).as_integer_ratio() for w in shares]  # slots for each block
+        placed = [0] * len(names)
+        waiting = [(start, n) for n, k in enumerate(names) if blocks[k]]  # (release of the next block, source)
+        ready: list[tuple[int, int]] = []  # (deadline, source)
+        while waiting or ready:
+            if not ready:
+                slot = max(slot, waiting[0][0])
+            while waiting and waiting[0][0] <= slot:
+                _, n = heapq.heappop(waiting)
+                up, down = per_block[n]
+                heapq.heappush(ready, (start - (-(placed[n] + 1) * up // down), n))
+            _, n = heapq.heappop(ready)
+            rows.extend((numbers[names[n]], placed[n], slot))
+            placed[n] += 1
+            slot += 1
+            if placed[n] < blocks[names[n]]:
+                up, down = per_block[n]
+                heapq.heappush(waiting, (max(slot, start + placed[n] * up // down), n))
+            if len(rows) == 3 * stretch:
+                yield tuple(np.array(rows).reshape(-1, 3).T)
+                rows = array("q")
+    if rows:
+        yield tuple(np.array(rows).reshape(-1, 3).T)
+
+
+def fair_slots(weights: Mapping[str | None, float], blocks: Mapping[str | None, int]) -> dict[str | None, np.ndarray]:
+    """The slot of each of the ``blocks`` of every source, as ``fair_schedule`` gives them."""
+    parts = [np.zeros((3, 0), dtype=np.int64), *map(np.stack, fair_schedule(weights, blocks))]
+    number, _, slot = np.concatenate(parts, axis=1)
+    return {k: slot[number == n] for n, k in enumerate(blocks)}
+
+
+def _stored_schedule(spark: SparkSession, weights: Mapping[str | None, float], blocks: Mapping[str | None, int]) -> DataFrame:
+    """``__number, mix_block, mix_slot`` of all blocks: broadcast if it is one stretch, else a table in the shared folder."""
+    schema = "__number bigint, mix_block bigint, mix_slot bigint"
+    names = [part.split()[0] for part in schema.split(", ")]
+    total, path = sum(blocks.values()), scratch_path(spark, "schedule")
+    for n, columns in enumerate(fair_schedule(weights, blocks, max(1, min(total, STRETCH_BLOCKS)))):
+        part = spark.createDataFrame(pa.table(dict(zip(names, columns))), schema)
+        if total <= STRETCH_BLOCKS:
+            return F.broadcast(part)
+        part.write.parquet(f"{path}/stretch={n}")
+    return spark.read.schema(schema).parquet(path) if total else spark.createDataFrame([], schema)
 
 
 def tempered(totals: Mapping[str | None, int], exponent: float) -> dict[str | None, float]:
@@ -95,9 +121,8 @@ def mix_sources(
     long documents do not add up to a drift.  A NULL source is a source; NULL
     texts count one byte.  Existing columns of the three names are replaced.
 
-    The schedule has one row for each block, and is broadcast up to
-    ``BROADCAST_BLOCKS`` of them.  A source may hold most of the rows: its running sums are taken over many runs of about
-    ``ROWS_PER_RUN`` documents in parallel.
+    A source may hold most of the rows: its running sums are taken over many
+    runs of about ``ROWS_PER_RUN`` documents in parallel.
     """
     spark = docs.sparkSession
     docs = docs.drop("mix_block", "mix_slot", "mix_order")
@@ -107,20 +132,12 @@ def mix_sources(
 
     totals = {r[0]: (r[1], r[2]) for r in placed.groupBy("source").agg(F.sum("__size"), F.count(F.lit(1))).collect()}
     chosen = tempered({k: v[0] for k, v in totals.items()}, exponent) if weights is None else {k: weights.get(k, 0) for k in totals}
-    slots = fair_slots(chosen, {k: v[0] // block_bytes + 1 for k, v in totals.items()})
+    schedule = _stored_schedule(spark, chosen, {k: v[0] // block_bytes + 1 for k, v in totals.items()})
     runs = {k: max(1, round(n / ROWS_PER_RUN)) for k, (_, n) in totals.items()}
     plan = spark.createDataFrame(
-        [(n, k, runs[k]) for n, k in enumerate(slots)],
-        "__number int, __source string, __runs int",
+        [(n, k, runs[k]) for n, k in enumerate(totals)],
+        "__number bigint, __source string, __runs int",
     )
-    columns = {
-        "__number": np.repeat(np.arange(len(slots), dtype=np.int32), [len(x) for x in slots.values()]),
-        "mix_block": np.concatenate([np.zeros(0, dtype=np.int64), *(np.arange(len(x)) for x in slots.values())]),
-        "mix_slot": np.concatenate([np.zeros(0, dtype=np.int64), *slots.values()]),
-    }
-    schedule = spark.createDataFrame(pa.table(columns), "__number int, mix_block bigint, mix_slot bigint")
-    if len(columns["mix_slot"]) <= BROADCAST_BLOCKS:
-        schedule = F.broadcast(schedule)
     placed = placed.join(F.broadcast(plan), placed["source"].cast("string").eqNullSafe(F.col("__source")))
     # Runs are ranges of mix_order, so running sums go on from one to the next.
     run = F.floor((F.shiftrightunsigned("mix_order", 33).cast("double") / 2**31) * F.col("__runs")).cast("int")

@@ -167,6 +167,18 @@ def test_schedule_stays_within_one_block(weights):
             assert abs(int(before[t]) - share * t) < 1
 
 
+def test_schedule_in_stretches_is_the_same(docs, monkeypatch):
+    weights, blocks = {"a": 5, "b": 2, "c": 0, None: 1, "d": 0}, {"c": 7, "a": 40, None: 9, "b": 0, "d": 3}
+    whole = np.concatenate([np.stack(part) for part in mixing.fair_schedule(weights, blocks)], axis=1)
+    parts = [np.stack(part) for part in mixing.fair_schedule(weights, blocks, 8)]
+    assert [part.shape[1] for part in parts] == [8] * 7 + [3] and (np.concatenate(parts, axis=1) == whole).all()
+    assert (np.diff(whole[2]) > 0).all() and set(whole[0][-10:]) == {0, 4}
+    rows = lambda: sorted(map(str, mixing.mix_sources(docs, block_bytes=500).collect()))
+    at_once = rows()
+    monkeypatch.setattr(mixing, "STRETCH_BLOCKS", 5)
+    assert rows() == at_once and len(at_once) == len(DOCS)
+
+
 def test_weights_hold_among_very_many_sources(spark):
     rows = [(i, "x" * 9, "big" if i < 300 else f"s{i}") for i in range(1500)]
     weights = {s: 1 if s == "big" else 1 / 1200 for _, _, s in rows}
