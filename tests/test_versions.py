@@ -123,3 +123,23 @@ def test_tied_newest_versions_give_one_of_them(spark, odd_dir):
 def test_lost_tracks_and_release_lags(spark, untied_dir, name):
     sql = getattr(versions, f"{name.upper()}_SQL")
     assert_same_rows(getattr(versions, name)(spark, untied_dir), duck_for(untied_dir), sql)
+
+
+def test_a_merge_reads_only_its_own_delivery(spark, tmp_path, monkeypatch):
+    # Made-up tracks for the test.
+    rows = spark.range(300).selectExpr(
+        "concat('t', id % 40) AS id", "'5' AS popularity", "'[]' AS id_artists", "'2001' AS release_date",
+        "timestamp_seconds(id) AS exported_at", "2026 AS year", "9 AS month", "int(id % 3 + 1) AS day",
+    )
+    rows.write.parquet(str(tmp_path / "tracks.parquet"))
+    merge, read = versions.merge_delivery, []
+
+    def spy(session, day_rows, root, day):
+        read.append((day, set(day_rows.inputFiles()), day_rows.count()))
+        return merge(session, day_rows, root, day)
+
+    monkeypatch.setattr(versions, "merge_delivery", spy)
+    got = {r["id"]: r["exported_at"].timestamp() for r in versions.merge_delivery_into_current(spark, str(tmp_path)).collect()}
+    assert [(day, n) for day, _, n in read] == [(f"2026-09-0{d}", 100) for d in (1, 2, 3)]
+    assert not read[0][1] & read[1][1] and not read[1][1] & read[2][1]
+    assert len(got) == 40 and sorted(got.values()) == list(range(260, 300))
