@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from cadenza.operators.credits import quoted_items
 from cadenza.operators.quality import valid_rows
-from cadenza.operators.similarity import genre_sets, similar_sets
+from cadenza.operators.similarity import genre_sets, similar_artists, similar_sets
 from cadenza.plans import approx, text
 from cadenza.sources.tables import read_table
 from tests.conftest import assert_same_rows
@@ -147,6 +147,18 @@ def test_similar_artists_against_brute_force(spark, sf_dir):
     assert not found and total > 100 and hits >= 0.9 * total
 
 
+def test_similar_artists_are_exact_where_many_share_a_genre(spark):
+    # Made-up genres: all artists have g0, so all their sets meet in it.
+    genres = {f"a{i:03}": {"g0", f"g{i % 7}", f"g{i % 11 + 5}", f"g{i % 5 + 14}"} - {None if i % 3 else "g0"} for i in range(240)}
+    tokens = spark.createDataFrame([(i, g) for i, own in genres.items() for g in own], "id string, genre string")
+    found = defaultdict(list)
+    for r in similar_artists(tokens).orderBy("artist_id", "position").collect():
+        found[r["artist_id"]].append((-r["similarity"], r["similar_id"]))
+    for a, own in genres.items():
+        true = sorted((-len(own & g) / len(own | g), b) for b, g in genres.items() if b != a and 2 * len(own & g) >= len(own | g))
+        assert found[a] == true[:10]
+
+
 def test_unmatched_credits_find_artists_by_name(spark, odd_dir):
     def items(text):
         found = re.findall(r"""'[^']*'|"[^"]*\"""", text or "")
