@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.text import normalised
 from cadenza.operators.graph import artist_set
 from cadenza.operators.joins import lookup_join
+from cadenza.sources.tables import stored
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # Folders that the index is dealt to by word.
@@ -33,14 +34,16 @@ def search_index(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     names = text_words(artists.where("name IS NOT NULL").select(F.col("id").alias("artist_id"), F.col("name").alias("text"))).distinct()
     credits = tracks.select("id", "popularity", F.explode(artist_set()).alias("artist_id"))
     credited = lookup_join(credits, names, "artist_id", "inner").drop("artist_id").withColumns({"in_title": F.lit(False), "in_artist": F.lit(True)})
-    found = titles.unionByName(credited).groupBy("word", "popularity", "id").agg(F.max("in_title").alias("in_title"), F.max("in_artist").alias("in_artist"))
+    # Dealt by word and popularity at once, tracks are found and numbered in one pass.
+    found = titles.unionByName(credited).repartition("word", "popularity").groupBy("word", "popularity", "id")
+    found = found.agg(F.max("in_title").alias("in_title"), F.max("in_artist").alias("in_artist"))
+    place = F.row_number().over(Window.partitionBy("word", "popularity").orderBy("id"))
+    numbered = stored(found.withColumn("place", place), "numbered-words")
 
-    sizes = found.groupBy("word", "popularity").agg(F.count(F.lit(1)).alias("n"))
+    sizes = numbered.groupBy("word", "popularity").agg(F.max("place").alias("n"))
     higher = Window.partitionBy("word").orderBy(F.col("popularity").desc()).rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("word", "popularity", F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("before"))
-    place = F.row_number().over(Window.partitionBy("word", "popularity").orderBy("id"))
-    numbered = found.withColumn("place", place).join(sizes, ["word", "popularity"])
-    return numbered.select("word", (F.col("before") + F.col("place")).alias("position"), "id", "in_title", "in_artist")
+    return numbered.join(sizes, ["word", "popularity"]).select("word", (F.col("before") + F.col("place")).alias("position"), "id", "in_title", "in_artist")
 
 
 def write_index(index: DataFrame, root: str) -> None:

@@ -11,7 +11,7 @@ from cadenza.operators.credits import artist_lookup, attach_artists, track_credi
 from cadenza.operators.joins import hot_keys, lookup_join
 from cadenza.operators.quality import valid_rows
 from cadenza.operators.ranking import rank_within
-from cadenza.plans import marts, silver, versions
+from cadenza.plans import artists, marts, recommend, silver, versions
 from cadenza.sources.tables import read_table
 
 
@@ -113,3 +113,22 @@ def test_lookup_join_broadcasts_within_the_bound_and_salts_beyond(spark, sf_dir)
     assert "BroadcastHashJoin" in small and "__salt" not in small
     large = plan_of(attach_artists(credits, artists, broadcast_max_rows=0, hot_share=0.01, sample_fraction=1.0))
     assert "__salt" in large
+
+
+def _tracks_given_to(monkeypatch, module, step, job) -> str:
+    """The plan of the tracks that ``job`` gives to its ``step``."""
+    plans = []
+
+    def stop(tracks, *rest):
+        plans.append(plan_of(tracks))
+        raise InterruptedError
+
+    monkeypatch.setattr(module, step, stop)
+    with contextlib.suppress(InterruptedError):
+        job()
+    return plans[0]
+
+
+def test_search_index_reads_current_tracks_once_worked_out(spark, small_dir, monkeypatch):
+    plan = _tracks_given_to(monkeypatch, recommend, "search_index", lambda: recommend.track_search_index(spark, small_dir))
+    assert "Aggregate" not in plan and "Exchange" not in plan
