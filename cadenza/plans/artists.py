@@ -9,7 +9,7 @@ from cadenza.plans.changes import apply_artist_changes
 from cadenza.plans.quality import list_items_sql
 from cadenza.plans.versions import CURRENT_VALID_CTE, current_valid
 from cadenza.sources.catalog import write_table
-from cadenza.sources.tables import read_table
+from cadenza.sources.tables import read_table, stored
 
 ARTIST_TRACK_RECORD_SQL = f"""
 WITH {CURRENT_VALID_CTE.strip()},
@@ -41,6 +41,6 @@ def artist_track_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def artist_pages(spark: SparkSession, tables_dir: str, database: str = "cadenza_pages", folder: str | None = None) -> DataFrame:
     """The table ``artist_pages``, replaced whole: one record for each credited artist, with its latest profile."""
-    tracks = current_valid(read_table(spark, tables_dir, "tracks"), ("id", "popularity", "id_artists"))
+    tracks = stored(current_valid(read_table(spark, tables_dir, "tracks"), ("id", "popularity", "id_artists")), "current-tracks")
     pages = artist_ops.artist_pages(tracks, apply_artist_changes(spark, tables_dir))
     return write_table(pages, database, "artist_pages", folder)

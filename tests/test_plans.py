@@ -132,3 +132,8 @@ def _tracks_given_to(monkeypatch, module, step, job) -> str:
 def test_search_index_reads_current_tracks_once_worked_out(spark, small_dir, monkeypatch):
     plan = _tracks_given_to(monkeypatch, recommend, "search_index", lambda: recommend.track_search_index(spark, small_dir))
     assert "Aggregate" not in plan and "Exchange" not in plan
+
+
+def test_artist_pages_read_current_tracks_once_worked_out(spark, small_dir, monkeypatch):
+    plan = _tracks_given_to(monkeypatch, artists.artist_ops, "artist_pages", lambda: artists.artist_pages(spark, small_dir))
+    assert "Aggregate" not in plan and "Exchange" not in plan
