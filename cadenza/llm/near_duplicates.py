@@ -193,6 +193,28 @@ def _link(tile: pd.DataFrame, similarity: float) -> pd.DataFrame:
     return pd.DataFrame({"class": names, "other": names[least_linked(linked)], "links": links.astype(np.int64)})
 
 
+def _present(keys: DataFrame, columns: list[str], n: int):
+    """A filter for Arrow batches that keeps the rows whose ``columns`` are among the ``n`` rows of ``keys``, and a few others.
+
+    The hashes of ``keys`` are bits of a table of 16 MB at most.  Rows whose hash
+    meets a set bit by chance pass too, so an exact join has to follow.
+    """
+    size = 2 ** min(27, max(15, (16 * n).bit_length()))
+    at = F.pmod(F.xxhash64(*columns), F.lit(size)) + 1
+    marked = keys.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    bits = np.zeros((size // 2**15, 2**12), dtype=np.uint8)
+    for row in marked.toLocalIterator():
+        bits[row["bucket"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    bits = bits.ravel()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bit = batch["at"].to_numpy()
+            yield batch.drop_columns(["at"]).filter(pa.array((bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)))
+
+    return run, F.pmod(F.xxhash64(*columns), F.lit(size)).alias("at")
+
+
 def _link_tiles(similarity: float):
     def run(tiles: pd.DataFrame) -> pd.DataFrame:
         return pd.concat([_link(t, similarity) for _, t in tiles.groupby(["group", "tile_a", "tile_b"], sort=False)])
@@ -235,15 +257,20 @@ def _similar(docs: DataFrame, similarity: float, ngram: int = 5, recall: float =
     sizes = members.groupBy("group").agg(F.sum("n_grams").alias("grams"), F.count(F.lit(1)).alias("texts"))
     parts = F.ceil(F.greatest(F.col("grams") / PART_GRAMS, F.col("texts") / PART_TEXTS)).cast("int")
     members = stored(members.join(sizes.select("group", parts.alias("parts")), "group"), "candidates")
-    bins = max(1, math.ceil((members.agg(F.sum("n_grams")).first()[0] or 0) / PART_GRAMS)) * 4
+    n_grams, n_texts = members.agg(F.sum("n_grams"), F.count(F.lit(1))).first()
+    bins = max(1, math.ceil((n_grams or 0) / PART_GRAMS)) * 4
     members = members.withColumn("part", F.pmod(F.xxhash64("class"), F.col("parts")).cast("int"))
 
     named = members.withColumnsRenamed({"class": "__class", "copy_id": "__copy"})
     columns = {"class": "string", "group": "string", "n_rows": "bigint", "parts": "int", "part": "int"}
     types = ", ".join(f"{k} {v}" for k, v in columns.items()) + ", grams binary"
 
+    # Most texts are like no other, and leave before the texts are shuffled.
+    keep, at = _present(members.select("class", F.col("copy_id").alias("doc_id")), ["class", "doc_id"], n_texts)
+    candidates = stored(whole.select("*", at).mapInArrow(keep, whole.schema), "candidate-texts")
+
     def sets_of(members: DataFrame) -> DataFrame:
-        texts = whole.join(members, (F.col("class") == F.col("__class")) & F.col("doc_id").eqNullSafe(F.col("__copy")))
+        texts = candidates.join(members, (F.col("class") == F.col("__class")) & F.col("doc_id").eqNullSafe(F.col("__copy")))
         return texts.select(*columns, "text").mapInArrow(_sets(ngram), types)
 
     small = sets_of(named.where("parts = 1"))

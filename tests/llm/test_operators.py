@@ -509,3 +509,11 @@ def test_index_lines_are_sorted_by_reversed_host(spark, tmp_path):
         lines = p.read(archives.INDEX).decode().split("\n")
     assert [line.split(" ")[0] for line in lines] == ["example,a:8080)/", "example,b)/xy?q", "http://["]
     assert {line.split(" ")[1] for line in lines} == {"19700101000000"}
+
+
+def test_only_candidates_pass_before_texts_are_shuffled(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "doc_id").withColumn("class", F.md5(F.col("doc_id").cast("string")))
+    wanted = rows.where("doc_id % 50 = 0")
+    keep, at = near_duplicates._present(wanted, ["class", "doc_id"], wanted.count())
+    passed = {r["doc_id"] for r in rows.select("*", at).mapInArrow(keep, rows.schema).collect()}
+    assert passed >= set(range(0, 20_000, 50)) and len(passed) < 3_000
