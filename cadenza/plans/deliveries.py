@@ -61,9 +61,8 @@ def _follow(standing: DataFrame, ids: DataFrame, artists: DataFrame, root: str,
     fresh = enrich(versions, artists, rank=False)
     others = read_layer(spark, f"{root}/silver", schema=fresh.schema).join(ids, "id", "left_anti").select(*fresh.columns)
     rows = stored(others.unionByName(fresh).drop("rank_in_decade"), "silver-rows")
-    rows = rank_within(rows, "decade", "popularity", "rank_in_decade")
-    rows = stored(rows.select(*(c for c in SILVER_COLUMNS if c in rows.columns)), "silver-standing")
-    write_layer(rows, f"{root}/silver", replace="all")
+    ranked = rank_within(rows, "decade", "popularity", "rank_in_decade")
+    write_layer(ranked.select(*(c for c in SILVER_COLUMNS if c in ranked.columns)), f"{root}/silver", replace="all")
     publish(rows, database, f"{root}/marts")
 
 

@@ -64,3 +64,16 @@ def test_withdrawn_delivery_leaves_no_trace_and_can_come_again(spark, request, t
 
     deliveries.deliver(tracks.where(delivery_date() == F.lit(date)), artists, root, DATABASE, date)
     assert contents(spark, root) == rebuilt(tracks, artists)
+
+
+def test_withdrawing_stores_silver_once_before_it_replaces_the_layer(spark, small_dir, monkeypatch):
+    purposes = []
+
+    def stored(df, purpose):
+        purposes.append(purpose)
+        return store(df, purpose)
+
+    store = deliveries.stored
+    monkeypatch.setattr(deliveries, "stored", stored)
+    deliveries.withdraw_delivery(spark, small_dir, database="silver_once")
+    assert [p for p in purposes if p.startswith("silver")] == ["silver-rows"]
