@@ -4,6 +4,7 @@ import re
 import unicodedata
 from collections import defaultdict
 
+from cadenza.operators import credits
 from cadenza.operators.credits import quoted_items
 from cadenza.operators.quality import valid_rows
 from cadenza.operators.similarity import genre_sets, similar_artists, similar_sets
@@ -196,3 +197,22 @@ def test_quoted_lists_are_read_or_refused(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(quoted_items("t")).collect()]
     assert got == [["a", "b's, c"], [], [""], None, None, None, None, None, None, None, ["x", "y"], None]
+
+
+def test_tracks_are_counted_before_artists_of_one_name_meet(spark, monkeypatch):
+    # Made-up credits: u1 is unknown, and credited under two names that k0 has both.
+    sizes = {}
+
+    def stored(df, purpose):
+        kept = store(df, purpose)
+        sizes[purpose] = kept.count()
+        return kept
+
+    store = credits.stored
+    monkeypatch.setattr(credits, "stored", stored)
+    rows = [(f"t{i}", "['Same Name']", "['u1']") for i in range(50)] + [("t0", "['Other']", "['u1']"), ("t99", "['Other']", "['u1']")]
+    known = [(f"k{i}", "same  name") for i in range(20)] + [("k0", "OTHER")]
+    tracks = spark.createDataFrame(rows, "id string, artists string, id_artists string")
+    found = credits.candidates_by_name(tracks, spark.createDataFrame(known, "id string, name string"))
+    assert {tuple(r) for r in found.collect()} == {("u1", f"k{i}", 50) for i in range(1, 20)} | {("u1", "k0", 51)}
+    assert sizes["name-matches"] == 21
