@@ -270,6 +270,13 @@ MART_BUILDERS = {
 }
 
 
+# What the marts read of silver.
+MART_INPUTS = (
+    "artist_followers", "artist_genres", "artist_name", "artist_popularity", "danceability", "decade", "duration_ms",
+    "energy", "id", "name", "popularity", "release_date", "tempo",
+)
+
+
 def publish(silver: DataFrame, database: str, folder: str | None = None) -> DataFrame:
     """Compute the four marts from one cached silver and replace them as tables of ``database``.
 
@@ -277,11 +284,7 @@ def publish(silver: DataFrame, database: str, folder: str | None = None) -> Data
     holds only what the marts read; it is released after the writes.
     """
     spark = silver.sparkSession
-    needed = sorted(
-        {"id", "name", "popularity", "danceability", "energy", "tempo", "duration_ms", "decade", "artist_name",
-         "artist_followers", "artist_popularity", "artist_genres", "release_date"}
-    )
-    cached = silver.select(*needed).persist()
+    cached = silver.select(*MART_INPUTS).persist()
     log.info("silver rows: %d", cached.count())
     counts = []
     try:

@@ -13,7 +13,7 @@ from cadenza.operators.differences import row_changes
 from cadenza.operators.joins import lookup_join
 from cadenza.operators.ranking import rank_within
 from cadenza.plans.changes import APPLY_ARTIST_CHANGES_SQL, apply_artist_changes
-from cadenza.plans.marts import MART_BUILDERS
+from cadenza.plans.marts import MART_BUILDERS, MART_INPUTS
 from cadenza.plans.silver import SILVER_COLUMNS, SILVER_CTE, enrich, refine
 from cadenza.sources.layers import read_layer, write_layer
 from cadenza.sources.tables import read_table, scratch_path, stored
@@ -84,9 +84,8 @@ def refresh_silver_after_artist_changes(spark: SparkSession, tables_dir: str, ro
     return read_layer(spark, f"{root}/silver", schema=schema).select(*REFRESHED_COLUMNS)
 
 
-def store_marts(tracks: DataFrame, artists: DataFrame, folder: str) -> None:
-    """The four marts over the given tracks as Parquet datasets in ``folder``."""
-    silver = stored(enrich(tracks, artists, rank=False), "silver-for-marts")
+def store_marts(silver: DataFrame, folder: str) -> None:
+    """The four marts over the given silver rows as Parquet datasets in ``folder``."""
     for name, build in MART_BUILDERS.items():
         build(silver).write.parquet(f"{folder}/{name}")
 
@@ -104,8 +103,12 @@ def mart_run_diff(
     tracks, artists = (read_table(spark, tables_dir, name) for name in ("tracks", "artists"))
     latest = [r[0] for r in tracks.select(delivery_date().alias("d")).distinct().orderBy(F.col("d").desc()).limit(2).collect()]
     dates = {"before": before or (latest[1] if len(latest) > 1 else None), "after": after or (latest[0] if latest else None)}
+    # Each silver row comes from one delivered row, so both publishes take theirs from the same silver.
+    last = max((d for d in dates.values() if d), default=None)
+    silver = enrich(tracks.where(delivery_date() <= F.lit(last).cast("date")), artists, run_date=None, rank=False)
+    silver = stored(silver.select(*MART_INPUTS, delivery_date().alias("delivered")), "silver-for-marts")
     for run, date in dates.items():
-        store_marts(tracks.where(delivery_date() <= F.lit(date).cast("date")), artists, f"{root}/{run}")
+        store_marts(silver.where(F.col("delivered") <= F.lit(date).cast("date")).drop("delivered"), f"{root}/{run}")
     counts = []
     for name in MART_BUILDERS:
         old, new = (spark.read.parquet(f"{root}/{run}/{name}") for run in dates)

@@ -50,3 +50,16 @@ def test_repeated_rows_differ_by_their_number(spark):
     before = spark.createDataFrame([(1, None), (1, None), (1, None), (2, "x")], "a int, b string")
     after = spark.createDataFrame([(None, 1), ("x", 2), ("x", 2)], "b string, a int")
     assert bag(row_changes(before, after)) == Counter({(None, 1, False): 2, ("x", 2, True): 1})
+
+
+def test_two_publishes_take_their_rows_from_one_silver(spark, small_dir, monkeypatch):
+    built = []
+
+    def enrich(*args, **options):
+        built.append(options)
+        return silver_enrich(*args, **options)
+
+    silver_enrich = refresh.enrich
+    monkeypatch.setattr(refresh, "enrich", enrich)
+    assert refresh.mart_run_diff(spark, small_dir).count() == 4
+    assert len(built) == 1
