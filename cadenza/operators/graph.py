@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -137,6 +139,38 @@ def collaboration_rank(
     return result
 
 
+# Distinct hub sets of one tile, on average; tiles are compared in pairs, a task each.
+TILE_SETS = 8_000
+# Two-step pairs that one task lists, on average.
+TASK_PAIRS = 2_000_000
+
+
+def _members_sharing(sets: DataFrame) -> DataFrame:
+    """``key, behind``: for each distinct hub set, the members of all sets that share a hub with it.
+
+    Every two sets have to be compared, so they meet in tiles of about
+    ``TILE_SETS``, as rows of bits: no pair of sets is a row anywhere.
+    """
+    tiles = -(-sets.count() // TILE_SETS) or 1
+    tiled = sets.withColumn("tile", F.pmod(F.xxhash64("key"), F.lit(tiles)).cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
+    asked = tiled.select("key", "hubs", "tile", every.alias("other"))
+    held = tiled.select("members", "hubs", F.col("tile").alias("other"), every.alias("tile"))
+
+    def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        if asked.empty or held.empty:
+            return pd.DataFrame({"key": [], "behind": []})
+        hubs, row = np.unique(np.concatenate(held["hubs"].to_list()), return_inverse=True)
+        holds = np.zeros((len(hubs), len(held)), dtype=bool)
+        holds[row, np.repeat(np.arange(len(held)), held["hubs"].map(len))] = True
+        members = held["members"].to_numpy()
+        behind = [members[holds[np.isin(hubs, own, assume_unique=True)].any(axis=0)].sum() for own in asked["hubs"]]
+        return pd.DataFrame({"key": asked["key"], "behind": behind})
+
+    pairs = asked.groupBy("tile", "other").cogroup(held.groupBy("tile", "other"))
+    return pairs.applyInPandas(compare, "key string, behind bigint").groupBy("key").agg(F.sum("behind").alias("behind"))
+
+
 def two_hop_counts(edges: DataFrame, hub_degree: int = 256, **join_options) -> DataFrame:
     """``artist_id, nb_direct, nb_within_two``: distinct neighbours and distinct artists within two steps.
 
@@ -155,47 +189,43 @@ def two_hop_counts(edges: DataFrame, hub_degree: int = 256, **join_options) -> D
     """
     from cadenza.operators.joins import lookup_join
 
-    arcs = both_ways(edges).persist()
-    degree = arcs.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("nb_direct")).persist()
-    hubs = degree.where(F.col("nb_direct") >= hub_degree).select(F.col("v").alias("dst"))
-    light = degree.where(F.col("nb_direct") < hub_degree).select(F.col("v").alias("src"))
-
-    hub_arcs = lookup_join(arcs, hubs, "dst", "left_semi", **join_options)
-    hubsets = hub_arcs.groupBy(F.col("src").alias("v")).agg(F.array_sort(F.collect_set("dst")).alias("hs")).persist()
-
-    # Vertices behind each distinct hub set: sum, over distinct hub sets K of other vertices,
-    # of how many vertices hold K, when K shares a hub with S.
-    held = hubsets.groupBy("hs").agg(F.count(F.lit(1)).alias("c"))
-    s_hubs = held.select(F.col("hs").alias("s"), F.explode("hs").alias("h"))
-    k_hubs = held.select(F.col("hs").alias("k"), "c", F.explode("hs").alias("h"))
-    behind = (
-        s_hubs.join(k_hubs, "h").select("s", "k", "c").distinct().groupBy("s").agg(F.sum("c").alias("behind"))
-    )
-
-    # Listed pairs: direct neighbours and two-step pairs through light centres.
-    from_light = lookup_join(arcs, light, "src", "left_semi", **join_options)
-    wedges = from_light.alias("x").join(from_light.alias("y"), "src").select(
-        F.col("x.dst").alias("v"), F.col("y.dst").alias("w")
-    )
-    listed = wedges.unionByName(arcs.select(F.col("src").alias("v"), F.col("dst").alias("w")))
-    listed = listed.where(F.col("v") != F.col("w")).distinct()
-    hs_v = hubsets.select("v", F.col("hs").alias("hs_v"))
-    hs_w = hubsets.select(F.col("v").alias("w"), F.col("hs").alias("hs_w"))
-    tagged = lookup_join(lookup_join(listed, hs_v, "v", "left", **join_options), hs_w, "w", "left", **join_options)
-    outside = F.coalesce(~F.arrays_overlap("hs_v", "hs_w"), F.lit(True))
-    extra = tagged.where(outside).groupBy("v").agg(F.count(F.lit(1)).alias("extra"))
-
-    per_vertex = degree.join(hubsets, "v", "left").join(behind.withColumnRenamed("s", "hs"), "hs", "left")
-    result = per_vertex.join(extra, "v", "left").select(
-        F.col("v").alias("artist_id"),
-        "nb_direct",
-        (
-            F.coalesce("behind", F.lit(0))
-            - F.when(F.col("hs").isNotNull(), 1).otherwise(0)
-            + F.coalesce("extra", F.lit(0))
-        ).cast("bigint").alias("nb_within_two"),
-    )
-    return result
+    edges = stored(edges.select("artist_a", "artist_b"), "edges")
+    degree = both_ways(edges).groupBy(F.col("src").alias("artist_id")).agg(F.count(F.lit(1)).alias("nb_direct"))
+    vertices = stored(degree.select(F.monotonically_increasing_id().alias("v"), "*"), "vertices")
+    ends = vertices.select("artist_id", "v", (F.col("nb_direct") >= hub_degree).alias("hub"))
+    half = lookup_join(edges.withColumnRenamed("artist_a", "artist_id"), ends, "artist_id", "inner", **join_options)
+    half = half.select(F.col("artist_b").alias("artist_id"), F.col("v").alias("u"), F.col("hub").alias("u_hub"))
+    whole = lookup_join(half, ends, "artist_id", "inner", **join_options).select("u", "u_hub", "v", F.col("hub").alias("v_hub"))
+    back = whole.select(F.col("v").alias("u"), F.col("v_hub").alias("u_hub"), F.col("u").alias("v"), F.col("u_hub").alias("v_hub"))
+    arcs = stored(whole.unionByName(back), "arcs")
+
+    hubsets = arcs.where("v_hub").groupBy(F.col("u").alias("v"), F.col("u_hub").alias("hub")).agg(F.array_sort(F.collect_set("v")).alias("hubs"))
+    hubsets = stored(hubsets.withColumn("key", F.array_join(F.col("hubs").cast("array<string>"), " ")), "hub-sets")
+    sets = stored(hubsets.groupBy("key").agg(F.first("hubs").alias("hubs"), F.count(F.lit(1)).alias("members")), "distinct-hub-sets")
+    behind = lookup_join(hubsets.select("v", "key"), stored(_members_sharing(sets), "behind-hubs"), "key", "inner", **join_options)
+
+    # Each light centre with its neighbours and itself: any two of them are at most two steps apart.
+    light = vertices.where(F.col("nb_direct") < hub_degree)
+    size = light.agg(F.sum(F.col("nb_direct") * F.col("nb_direct"))).first()[0] or 0
+    tasks = size // TASK_PAIRS + 1
+    near = arcs.where("NOT u_hub").select("u", "v").unionByName(light.select(F.col("v").alias("u"), "v"))
+    near = lookup_join(near, hubsets.where("NOT hub").select("v", "hubs"), "v", "left", **join_options).repartition(tasks, "u")
+    listed = near.alias("x").join(near.alias("y"), "u").where("x.v < y.v").selectExpr("x.v", "x.hubs AS v_hubs", "y.v AS w", "y.hubs AS w_hubs")
+    none = F.lit(None).cast("array<bigint>")
+    between_hubs = arcs.where("u_hub AND v_hub AND u < v").select(F.col("u").alias("v"), none.alias("v_hubs"), F.col("v").alias("w"), none.alias("w_hubs"))
+    listed = listed.unionByName(between_hubs)
+    # Hubs may have long sets themselves, so these join the pairs only where they are compared.
+    of_hubs = hubsets.where("hub")
+    for end in ("v", "w"):
+        listed = lookup_join(listed, of_hubs.select(F.col("v").alias(end), F.col("hubs").alias(f"{end}_own")), end, "left", **join_options)
+    shared = F.arrays_overlap(F.coalesce("v_hubs", "v_own"), F.coalesce("w_hubs", "w_own"))
+    outside = listed.where(~F.coalesce(shared, F.lit(False))).select("v", "w").repartition(tasks, "v", "w").distinct()
+    extra = outside.select(F.explode(F.array("v", "w")).alias("v")).groupBy("v").agg(F.count(F.lit(1)).alias("extra"))
+
+    # A vertex is itself behind each of its hubs.
+    reached = F.coalesce(F.col("behind") - 1, F.lit(0)) + F.coalesce("extra", F.lit(0))
+    counted = vertices.join(behind.select("v", "behind"), "v", "left").join(extra, "v", "left")
+    return counted.select("artist_id", "nb_direct", reached.cast("bigint").alias("nb_within_two"))
 
 
 def spread_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:

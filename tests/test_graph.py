@@ -1,6 +1,7 @@
 """Collaboration graph: edges against SQL, components and rank against brute force."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 from cadenza.operators import graph as graph_ops
@@ -78,6 +79,19 @@ def test_two_hop_matches_brute_force(spark, sf_dir, hub_degree):
     assert max(d for d, _ in want.values()) >= 3, "some artists have several collaborators"
 
 
+def test_two_hop_compares_hub_sets_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(graph_ops, "TILE_SETS", 7)
+    monkeypatch.setattr(graph_ops, "TASK_PAIRS", 50)
+    rng = random.Random(3)
+    pairs = {tuple(sorted((f"h{rng.randrange(12):02}", f"v{rng.randrange(90):02}"))) for _ in range(300)}
+    pairs |= {tuple(sorted(rng.sample([f"v{n:02}" for n in range(90)], 2))) for _ in range(60)} | {("h00", "h01"), ("h02", "h03")}
+    edges = spark.createDataFrame(sorted(pairs), "artist_a string, artist_b string")
+    adj = _adjacency(edges.collect())
+    want = {v: (len(ns), len(set().union(ns, *(adj[u] for u in ns)) - {v})) for v, ns in adj.items()}
+    counts = graph_ops.two_hop_counts(edges, hub_degree=10, broadcast_max_rows=0)
+    assert {r["artist_id"]: (r["nb_direct"], r["nb_within_two"]) for r in counts.collect()} == want
+
+
 def test_hub_spread_gives_the_same_ranks(spark, sf_dir):
     from cadenza.operators.graph import collaboration_rank
 
