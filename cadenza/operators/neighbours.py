@@ -3,7 +3,9 @@
 The space is cut into cells by a split tree, fitted on a bounded sample, and
 every cell is searched by one task.  A row's nearest within its own cell bound
 how far better ones can be, so it is then sent only to those other cells that
-this distance reaches: a few, whatever the number of rows.  The result is exact.
+this distance reaches: a few, whatever the number of rows.  Only what these
+find comes back; the own cell is searched again to complete the result, which
+costs less than keeping all near rows in between.  The result is exact.
 
 Rows with equal features are one point that carries its first ids, as many as
 anybody can need, so a crowd of equal rows costs no more than one.
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.sources.tables import stored
+from cadenza.sources.tables import small_enough, stored
 
 # Points of one cell, on average, while there are fewer than MAX_CELLS.
 CELL_POINTS = 2_000
@@ -103,7 +105,8 @@ def nearest_neighbours(df: DataFrame, features: Sequence[str], k: int = 10) -> D
 
     first_ids = Window.partitionBy(*features).orderBy("id")
     points = rows.withColumn("n", F.row_number().over(first_ids)).where(F.col("n") <= k + 1)
-    points = stored(points.groupBy(*features).agg(F.collect_list("id").alias("ids")), "feature-points")
+    points = points.groupBy(*features).agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    points = stored(points.select(F.monotonically_increasing_id().alias("point"), *features, "ids"), "feature-points")
     total = points.count()
     levels = max(0, min(total // CELL_POINTS, MAX_CELLS) - 1).bit_length()
     wanted = SAMPLE_PER_CELL * 2**levels
@@ -118,42 +121,63 @@ def nearest_neighbours(df: DataFrame, features: Sequence[str], k: int = 10) -> D
             _, cells = cells_within(tree, table, np.zeros(len(table)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells)], [*batch.schema.names, "cell"])
 
-    placed = stored(points.mapInArrow(place, f"{columns}, ids array<string>, cell bigint"), "feature-cells")
+    placed = points.mapInArrow(place, f"point bigint, {columns}, ids array<string>, cell bigint")
+    sized = points.withColumn("ids", F.size("ids")).mapInArrow(place, f"point bigint, {columns}, ids int, cell bigint")
 
-    def search(cell: pd.DataFrame, searched: pd.DataFrame) -> pd.DataFrame:
-        """Near points of one cell for each searched row, with the distance that ``k`` other ids are within."""
-        if cell.empty or searched.empty:
-            return pd.DataFrame(columns=[*features, "distance", "ids", "reach"])
-        ids, counts = cell["ids"].to_numpy(), cell["ids"].map(len).to_numpy()
-        bound = searched["reach"].to_numpy() if "reach" in searched else np.full(len(searched), np.inf)
-        parts = []
-        for at, places, distances in nearest_points(scaled(cell), scaled(searched), k + 1):
+    def measure(cell: pd.DataFrame) -> pd.DataFrame:
+        """For each point of a cell, the distance that ``k`` other ids of the cell are within."""
+        table, counts, reach = scaled(cell), cell["ids"].to_numpy(), np.full(len(cell), np.inf)
+        for at, places, distances in nearest_points(table, table, k + 1):
             enough = np.cumsum(counts[places], axis=1) > k
-            reach = np.where(enough[:, -1], distances[np.arange(len(places)), enough.argmax(axis=1)], np.inf)
-            row, column = np.nonzero(distances < bound[at : at + len(places), None])
-            part = searched[features].iloc[at + row].reset_index(drop=True)
-            parts.append(part.assign(distance=distances[row, column], ids=ids[places[row, column]], reach=reach[row]))
-        return pd.concat(parts)
+            bound = distances[np.arange(len(places)), enough.argmax(axis=1)]
+            reach[at : at + len(places)] = np.where(enough[:, -1], bound, np.inf)
+        return cell[["point", *features]].assign(home=cell["cell"], reach=reach)
 
-    found_columns = f"{columns}, distance double, ids array<string>, reach double"
-    own = stored(placed.groupBy("cell").applyInPandas(lambda cell: search(cell, cell), found_columns), "near-points")
+    measured = stored(sized.groupBy("cell").applyInPandas(measure, f"point bigint, {columns}, home bigint, reach double"), "feature-reach")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = scaled(batch)
-            _, home = cells_within(tree, table, np.zeros(len(table)))
-            at, cells = cells_within(tree, table, batch["reach"].to_numpy())
-            away = cells != home[at]
+            at, cells = cells_within(tree, scaled(batch), batch["reach"].to_numpy())
+            away = cells != batch["home"].to_numpy()[at]
             sent = batch.take(pa.array(at[away]))
             yield pa.RecordBatch.from_arrays([*sent.columns, pa.array(cells[away])], [*sent.schema.names, "cell"])
 
-    # Each point stands once among its own near points, as the one with distance 0.
-    abroad = own.where("distance = 0").select(*features, "reach").mapInArrow(send, f"{columns}, reach double, cell bigint")
-    others = placed.groupBy("cell").cogroup(abroad.groupBy("cell")).applyInPandas(search, found_columns)
-
-    near = own.unionByName(others).groupBy(*features).agg(F.array_sort(F.collect_set(F.struct("distance", "ids"))).alias("near"))
-    pairs = F.flatten(F.transform(F.slice("near", 1, k + 1), lambda p: F.transform(p["ids"], lambda i: F.struct(p["distance"].alias("distance"), i.alias("similar_id")))))
-    joined = rows.join(near.select(*features, pairs.alias("near")), features)
-    chosen = F.slice(F.filter("near", lambda p: p["similar_id"] != F.col("id")), 1, k)
-    exploded = joined.select("id", F.posexplode(chosen).alias("position", "p"))
-    return exploded.select("id", (F.col("position") + 1).alias("position"), "p.similar_id", "p.distance")
+    abroad = measured.mapInArrow(send, f"point bigint, {columns}, home bigint, reach double, cell bigint")
+
+    def answer(cell: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        """What a cell holds within the reach of points of other cells."""
+        found = []
+        if len(cell) and len(asked):
+            ids, points, homes, reach = cell["ids"].to_numpy(), *(asked[c].to_numpy() for c in ("point", "home", "reach"))
+            for at, places, distances in nearest_points(scaled(cell), scaled(asked), k + 1):
+                within = (distances < reach[at : at + len(places), None]).sum(axis=1)
+                for row in np.flatnonzero(within):
+                    near = [(d, i) for d, p in zip(distances[row, : within[row]], places[row]) for i in ids[p]][: k + 1]
+                    found.append((points[at + row], homes[at + row], *map(list, zip(*near))))
+        return pd.DataFrame(found, columns=["point", "home", "distances", "others"])
+
+    answers = placed.groupBy("cell").cogroup(abroad.groupBy("cell")).applyInPandas(
+        answer, "point bigint, home bigint, distances array<double>, others array<string>"
+    )
+
+    def complete(cell: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        """The nearest ids of every id that the points of a cell carry."""
+        foreign = {}
+        for point, distances, others in zip(answers["point"], answers["distances"], answers["others"]):
+            foreign.setdefault(point, []).extend(zip(distances, others))
+        table, ids, points, found = scaled(cell), cell["ids"].to_numpy(), cell["point"].to_numpy(), []
+        for at, places, distances in nearest_points(table, table, k + 1):
+            for row, (near, far) in enumerate(zip(places, distances), at):
+                pairs = sorted([(d, i) for d, p in zip(far, near) for i in ids[p]] + foreign.get(points[row], []))
+                for own in ids[row]:
+                    chosen = [pair for pair in pairs if pair[1] != own][:k]
+                    found.append((own, [d for d, _ in chosen], [i for _, i in chosen]))
+        return pd.DataFrame(found, columns=["id", "distances", "others"])
+
+    near = placed.groupBy("cell").cogroup(answers.groupBy("home")).applyInPandas(complete, "id string, distances array<double>, others array<string>")
+    # Rows that their point does not carry have more than k equal ones, the first of which are their nearest.
+    crowds = small_enough(points.where(F.size("ids") > k).select(*features, "ids"), 100_000)
+    crowded = rows.join(crowds, features).where(~F.array_contains("ids", F.col("id")))
+    crowded = crowded.select("id", F.array_repeat(F.lit(0.0), k).alias("distances"), F.slice("ids", 1, k).alias("others"))
+    pairs = near.unionByName(crowded).select("id", F.posexplode(F.arrays_zip("distances", "others")).alias("position", "p"))
+    return pairs.select("id", (F.col("position") + 1).alias("position"), F.col("p.others").alias("similar_id"), F.col("p.distances").alias("distance"))

@@ -49,6 +49,20 @@ def test_neighbours_are_the_nearest(spark, monkeypatch, cell_points):
         check(neighbours.nearest_neighbours(df.where(df.id.isin(*few, "nan")), "abcd").collect(), few)
 
 
+def test_near_rows_are_not_stored_in_between(spark, monkeypatch):
+    sizes, store = [], neighbours.stored
+
+    def counted(df, purpose):
+        table = store(df, purpose)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(neighbours, "stored", counted)
+    df = spark.range(100).selectExpr("string(id) AS id", "double(id * id) AS a", "double(id % 7) AS b")
+    assert neighbours.nearest_neighbours(df, "ab").count() == 1000
+    assert max(sizes) == 100
+
+
 def test_similar_tracks(spark, small_dir):
     tracks = current_valid(read_table(spark, small_dir, "tracks"), ("id", *recommend.SOUND_FEATURES)).collect()
     table = {r[0]: list(r[1:]) for r in tracks if None not in tuple(r) and all(map(math.isfinite, r[1:]))}
